@@ -1,9 +1,10 @@
 """Session helpers and the shared folders jobs write to.
 
-Jobs that materialise tables (published outputs, quarantines, streaming
-checkpoints) write below a shared root.  On a cluster that root is the
-folder named by ``spark.checkpoint.dir`` (or an explicit
-``metrolens.output.dir``); it must be visible to every executor.  The
+Published tables and quarantines are written below ``metrolens.output.dir``
+when set, else below the session's warehouse folder
+(``spark.sql.warehouse.dir``), where managed tables live.  Streaming
+checkpoints and lineage cuts go below the folder named by
+``spark.checkpoint.dir``.  Both must be visible to every executor.  The
 library never invents a machine-local folder: callers such as tests set the
 checkpoint folder themselves when the cluster has not.
 """
@@ -33,6 +34,7 @@ def build_session(app_name: str = "metrolens", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -66,9 +68,14 @@ def output_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(OUTPUT_DIR_KEY, None)
     if explicit:
         return explicit.rstrip("/")
-    return checkpoint_root(spark) + "/tables"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/metrolens"
 
 
 def table_path(spark: SparkSession, name: str) -> str:
     """Location of the named output table."""
     return f"{output_root(spark)}/{name}"
+
+
+def checkpoint_path(spark: SparkSession, name: str) -> str:
+    """Checkpoint folder of the named streaming job."""
+    return f"{checkpoint_root(spark)}/{name}"
