@@ -1,6 +1,6 @@
 """Session helpers and the shared folders jobs write to.
 
-Published tables and quarantines are written below ``metrolens.output.dir``
+Published tables and quarantines are written below ``spark.metrolens.output.dir``
 when set, else below the session's warehouse folder
 (``spark.sql.warehouse.dir``), where managed tables live.  Streaming
 checkpoints and lineage cuts go below the folder named by
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_KEY = "metrolens.output.dir"
+OUTPUT_DIR_KEY = "spark.metrolens.output.dir"
 
 
 def build_session(app_name: str = "metrolens", master: str | None = None,
@@ -79,3 +79,9 @@ def table_path(spark: SparkSession, name: str) -> str:
 def checkpoint_path(spark: SparkSession, name: str) -> str:
     """Checkpoint folder of the named streaming job."""
     return f"{checkpoint_root(spark)}/{name}"
+
+
+def stream_name(name: str, source: str) -> str:
+    """Per-source name of a streaming job, so each landing folder keeps its own state."""
+    import hashlib
+    return f"{name}-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
