@@ -101,19 +101,19 @@ def test_intensity_includes_all_ages_unless_corrected(spark):
     assert fixed["YF_K_INT"] == pytest.approx(25.0)
 
 
-@pytest.mark.parametrize("size,year,reference,corrected,ref_year", [
+@pytest.mark.parametrize("size,year,published,corrected,ref_year", [
     ("LARGE", 2021, 13.0, 12.6, 2022),
     ("LARGE", 2022, 12.0, 10.5, 2022),
     ("LARGE", 2020, 13.0, 13.86, 2022),
     ("SMALL", 2021, 10.5, 10.5, 2021),
     ("LARGE", 2023, 10.5, 10.5, 2023),
 ])
-def test_projection_cases(spark, size, year, reference, corrected, ref_year):
+def test_projection_cases(spark, size, year, published, corrected, ref_year):
     trend = spark.createDataFrame([(2020, None), (2021, 0.1), (2022, 0.2)], "year int, trend double")
     row = spark.createDataFrame([(size, year, 10.5)], "MetroSize string, year int, v double")
     ref = project_by_trend(row, trend, "v", inclusive=True, truncate=True).collect()[0]
     fix = project_by_trend(row, trend, "v", inclusive=False, truncate=False).collect()[0]
-    assert ref["v"] == pytest.approx(reference) and ref["year"] == ref_year
+    assert ref["v"] == pytest.approx(published) and ref["year"] == ref_year
     assert fix["v"] == pytest.approx(corrected)
 
 
