@@ -42,11 +42,21 @@ def rejection_reason(df: DataFrame) -> Column:
                   F.lit("unknown education label")))
 
 
+def is_valid_row() -> Column:
+    """Validity as a plain conjunction, so the simple terms reach the Parquet reader."""
+    return (F.col("geography").isNotNull() & (F.length("geography") == 7)
+            & F.col("geography").rlike("^[0-9]{7}$")
+            & F.col("year").isNotNull()
+            & (F.col("quarter") >= 1) & (F.col("quarter") <= 4)
+            & F.col("firmage_label").isin(*FIRM_AGES)
+            & F.col("education_label").isin(*EDUCATION_LABELS))
+
+
 def split_valid(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantined rows with a ``reason`` column)."""
-    tagged = extract.withColumn("reason", rejection_reason(extract))
-    return (tagged.filter(F.col("reason").isNull()).drop("reason"),
-            tagged.filter(F.col("reason").isNotNull()))
+    rejected = extract.filter(~F.coalesce(is_valid_row(), F.lit(False)))
+    return (extract.filter(is_valid_row()),
+            rejected.withColumn("reason", rejection_reason(rejected)))
 
 
 def current_panel(extract: DataFrame) -> DataFrame:
