@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrolens.functions.columns import truncate_toward_zero
+from metrolens.session import checkpoint_root
 
 
 def growth(current: Column, previous: Column) -> Column:
@@ -33,29 +34,43 @@ def period_change(df: DataFrame, keys: list[str], time: str, value: str,
     return df.withColumn(out or f"{value}_{kind}", expr)
 
 
-def zscore(df: DataFrame, value: str, out: str = "zscore") -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used before a table is read twice (rows and their moments), so the plan
+    that produced it runs once and the lineage is cut.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def zscore(df: DataFrame, value: str, out: str = "zscore", materialized: bool = False) -> DataFrame:
     """``(x - mean) / sample standard deviation`` over all rows of ``df``.
 
-    The two moments come from one global partial aggregation, read back as
-    a scalar subquery; no single-partition window over the rows is needed.
-    A single row (no deviation) or a zero deviation gives NULL.
+    The moments come from one global partial aggregation, read back as a
+    single scalar subquery staged into a column; no single-partition window
+    over the rows is needed.  ``df`` is materialised first (unless the
+    caller already did), so its plan is not recomputed for the moments.  A
+    single row (no deviation) or a zero deviation gives NULL.
     """
-    moments = df.agg(F.struct(F.avg(value).alias("mean"),
-                              F.stddev_samp(value).alias("sd")).alias("m")).scalar()
-    return df.withColumn(out, F.try_divide(F.col(value) - moments.getField("mean"),
-                                           moments.getField("sd")))
+    rows = df if materialized else materialize(df)
+    moments = rows.agg(F.struct(F.avg(value).alias("mean"),
+                                F.stddev_samp(value).alias("sd")).alias("m")).scalar()
+    staged = rows.withColumn("_moments", moments)
+    return staged.withColumn(out, F.try_divide(F.col(value) - F.col("_moments.mean"),
+                                               F.col("_moments.sd"))).drop("_moments")
 
 
-def trend_steps(trend: DataFrame, year: str = "year", rate: str = "trend") -> tuple[Column, Column]:
-    """(year-sorted array of ``(year, rate)``, last year) of a yearly trend table.
+def trend_steps(trend: DataFrame, year: str = "year", rate: str = "trend") -> Column:
+    """Scalar subquery of a yearly trend table: ``steps`` (year-sorted ``(year, rate)``) and ``last``.
 
-    A NULL rate counts as no growth.  Both are scalar subqueries: the trend
-    table has one row per year, so the array is small by construction.
+    A NULL rate counts as no growth.  The trend table has one row per year,
+    so the array is small by construction.
     """
-    steps = trend.select(F.array_sort(F.collect_list(F.struct(
-        F.col(year).alias("year"), F.coalesce(F.col(rate), F.lit(0.0)).alias("rate"))))).scalar()
-    last = trend.select(F.max(year)).scalar()
-    return steps, last
+    return trend.select(F.struct(
+        F.array_sort(F.collect_list(F.struct(
+            F.col(year).alias("year"), F.coalesce(F.col(rate), F.lit(0.0)).alias("rate")))).alias("steps"),
+        F.max(year).alias("last"))).scalar()
 
 
 def project_by_trend(df: DataFrame, trend: DataFrame, value: str, year: str = "year",
@@ -71,19 +86,18 @@ def project_by_trend(df: DataFrame, trend: DataFrame, value: str, year: str = "y
     with the last trend year (into ``out_year`` if given).  Other rows and
     NULL values pass unchanged.
     """
-    steps, last = trend_steps(trend, rate=rate)
-    # Subqueries may not appear inside a lambda, so project them first.
-    staged = df.withColumn("_steps", steps).withColumn("_last", last)
-    y, last_year = F.col(year), F.col("_last")
+    # One subquery, staged into a column: subqueries may not appear inside a lambda.
+    staged = df.withColumn("_trend", trend_steps(trend, rate=rate))
+    y, last_year = F.col(year), F.col("_trend.last")
     eligible = (F.col(size) != F.lit("SMALL")) & ((y <= last_year) if inclusive else (y < last_year))
-    applicable = F.filter("_steps", (lambda t: t["year"] >= y) if inclusive else (lambda t: t["year"] > y))
+    applicable = F.filter("_trend.steps", (lambda t: t["year"] >= y) if inclusive else (lambda t: t["year"] > y))
     projected = F.aggregate(applicable, F.col(value).cast("double"),
                             lambda acc, t: acc * (F.lit(1.0) + t["rate"]))
     if truncate:
         projected = truncate_toward_zero(F.round(projected, 9))
     return (staged.withColumn(value, F.when(eligible, projected).otherwise(F.col(value)))
             .withColumn(out_year or year, F.when(eligible, last_year).otherwise(y))
-            .drop("_steps", "_last"))
+            .drop("_trend"))
 
 
 def asof_prior(df: DataFrame, key: str, time: str, value: str,

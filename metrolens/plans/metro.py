@@ -16,7 +16,7 @@ from metrolens.functions.columns import area_code, state_code
 from metrolens.operators.joins import bounded_broadcast, broadcast_if_small
 from metrolens.operators.reshape import pivot_first, pivot_sum
 from metrolens.operators.timeseries import (
-    asof_prior, compound_percent, period_change, project_by_trend,
+    asof_prior, compound_percent, materialize, period_change, project_by_trend,
 )
 from metrolens.plans.workforce import (
     Inputs, emp0, intensity_index_corrected, is_all_ages, is_all_education, is_young,
@@ -177,12 +177,12 @@ def multi_vintage_metros(panel: DataFrame, periods: DataFrame) -> DataFrame:
 def vintage_cohorts(panel: DataFrame, periods: DataFrame) -> DataFrame:
     """Area ids grouped by their state's vintage, with the overall vintage span."""
     g = geography_vintages(panel, periods).filter(F.col("vintage").isNotNull())
-    cohorts = g.groupBy("vintage").agg(F.array_sort(F.collect_list("geography")).alias("geo_ids"),
-                                       F.count(F.lit(1)).alias("areas"))
+    cohorts = materialize(g.groupBy("vintage").agg(
+        F.array_sort(F.collect_list("geography")).alias("geo_ids"), F.count(F.lit(1)).alias("areas")))
     span = cohorts.agg(F.struct(F.min("vintage").alias("lo"), F.max("vintage").alias("hi"))).scalar()
-    return cohorts.select("vintage", "geo_ids", "areas",
-                          span.getField("lo").alias("first_vintage"),
-                          span.getField("hi").alias("last_vintage"))
+    return cohorts.withColumn("_span", span).select(
+        "vintage", "geo_ids", "areas", F.col("_span.lo").alias("first_vintage"),
+        F.col("_span.hi").alias("last_vintage"))
 
 
 def unmatched_geographies(panel: DataFrame, population: DataFrame, sizes: DataFrame) -> DataFrame:
