@@ -2,7 +2,10 @@
 
 Every job writes with ``mode('overwrite')`` so a rerun replaces its table
 instead of appending to it.  Panels are partitioned by year so readers
-prune to the years they need.
+prune to the years they need.  Partitioned writes go through a
+``rebalance`` on the partition columns: adaptive execution then sizes the
+write tasks, splitting a large year over several tasks and merging small
+ones, instead of every shuffle partition writing a small file per year.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> None:
     """Overwrite ``path`` with ``df`` as Parquet, or as headered CSV."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
