@@ -110,3 +110,10 @@ def period_label(year: ColumnOrName, period_name: ColumnOrName) -> Column:
 def period_date(label: ColumnOrName) -> Column:
     """Parse a ``2017-March`` label to the first day of that month (NULL if not a month)."""
     return F.try_to_timestamp(_col(label), F.lit("yyyy-MMMM")).cast("date")
+
+
+def recode(column: ColumnOrName, mapping: dict, keep_unmapped: bool = False) -> Column:
+    """Map values through ``mapping``; unmapped values become NULL, or stay with ``keep_unmapped``."""
+    lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    mapped = F.try_element_at(lookup, _col(column))
+    return F.coalesce(mapped, _col(column)) if keep_unmapped else mapped

@@ -100,3 +100,13 @@ MEDIUM_LIMIT = 1_000_000
 # Cell key of the workforce panel.
 CELL = ["geography", "year", "quarter", "firmage_label", "education_label"]
 NATIONAL_CELL = ["year", "quarter", "firmage_label", "education_label"]
+
+# Codes behind the labels, as they appear side by side in the extracts.
+FIRM_AGE_CODES = {"All Firm Ages": "0", "0-1 Years": "1", "2-3 Years": "2", "4-5 Years": "3"}
+EDUCATION_CODES = {
+    "All Education Categories": "E0",
+    "Less than high school": "E1",
+    "High school or equivalent, no college": "E2",
+    "Some college or Associate degree": "E3",
+    "Bachelor's degree or advanced degree": "E4",
+}

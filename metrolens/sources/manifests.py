@@ -8,7 +8,7 @@ not matter, list order does, and the education total code is spelled both
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,3 +64,17 @@ def parse_manifests(files: DataFrame) -> DataFrame:
         F.col("m.worker_attributes.attr2").alias("education"),
         years.alias("years"),
     )
+
+
+def scan_manifests(spark: SparkSession, folder: str, folder_name: str = "current",
+                   skip_prefix: str = "USA") -> DataFrame:
+    """Read request files of a folder as ``(folder, file_name, saved_at, body)`` rows.
+
+    Each file is one pretty-printed JSON document, read whole; the national
+    request (files starting with ``skip_prefix``) is skipped.
+    """
+    files = spark.read.text(folder, wholetext=True).select(
+        F.lit(folder_name).alias("folder"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("saved_at"),
+        F.col("value").alias("body"))
+    return files.filter(~F.col("file_name").startswith(skip_prefix))

@@ -278,3 +278,33 @@ def test_manifest_fingerprint_ignores_key_order_and_total_spelling(spark):
     df = spark.createDataFrame([(a,), (b,), (c,), ("not json",)], "body string")
     fp = [r[0] for r in df.select(content_fingerprint(F.col("body"))).collect()]
     assert fp[0] == fp[1] and fp[1] != fp[2] and fp[3] is None
+
+
+def test_small_reshaping_helpers(spark, tmp_path):
+    from metrolens.functions import recode
+    from metrolens.operators.reshape import (
+        conform_columns, distinct_keys, filter_members, group_mean, group_sum, select_matching, sort_rows,
+    )
+    from metrolens.schemas import FIRM_AGE_CODES
+    df = spark.createDataFrame([("a", "0-1 Years", 1.0, 2), ("a", None, float("nan"), None),
+                                (None, "Old", 3.0, 4)], "k string, label string, v double, n int")
+    codes = [r[0] for r in df.select(recode("label", FIRM_AGE_CODES)).collect()]
+    kept = [r[0] for r in df.select(recode("label", FIRM_AGE_CODES, keep_unmapped=True)).collect()]
+    assert codes == ["1", None, None] and kept == ["1", None, "Old"]
+    assert conform_columns(df, ["k", "v"], {"v": "value"}, ["value", "k"]).columns == ["value", "k"]
+    assert select_matching(df, "^[vn]$", keep=["k"]).columns == ["k", "v", "n"]
+    assert filter_members(df, "label", exclude=["Old"]).count() == 2
+    assert group_sum(df, ["k"], ["n"]).collect()[0]["n"] == 2
+    assert group_mean(df, ["k"], "v").filter("k = 'a'").collect()[0]["v"] == pytest.approx(1.0)
+    assert [r["k"] for r in sort_rows(df, ["k"], 2).collect()] == ["a", "a"]
+    assert distinct_keys(df, ["k"]).count() == 2
+
+
+def test_scan_manifests_reads_whole_files(spark, tmp_path):
+    from metrolens.sources.manifests import parse_manifests, scan_manifests
+    (tmp_path / "output_2020.qwi").write_text('{\n "quarters": ["2020.1", "2020.2"],\n "worker_attributes": {"attr2": ["EO"]}\n}')
+    (tmp_path / "USA_DATA.qwi").write_text('{"quarters": ["1995.1"]}')
+    files = scan_manifests(spark, str(tmp_path))
+    rows = parse_manifests(files).collect()
+    assert [r["file_name"] for r in rows] == ["output_2020.qwi"]
+    assert list(rows[0]["education"]) == ["E0"] and list(rows[0]["years"]) == [2020]
