@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from metrolens.plans.workforce import share_history
@@ -21,10 +22,6 @@ from metrolens.streaming.workforce import WorkforceStream, delivery_stream
 from tests.oracle import assert_same_rows
 
 
-def land(df, folder: str, name: str, parts: list) -> None:
-    df.filter(parts).write.mode("overwrite").parquet(f"{folder}/{name}")
-
-
 def test_panel_and_shares_stream_equal_batch(spark, odd):
     extract = read_table(spark, odd, "qwi_extract")
     landing = tempfile.mkdtemp(prefix="landing-")
@@ -32,7 +29,7 @@ def test_panel_and_shares_stream_equal_batch(spark, odd):
     ckpt = tempfile.mkdtemp(prefix="stream-ckpt-")
     sizes = pop_source.metro_size_class(read_table(spark, odd, "cbsa_population"))
     # Later deliveries land first; one delivery file lands twice.
-    by_time = F.dense_rank().over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("loaded_at"))
+    by_time = F.dense_rank().over(Window.orderBy("loaded_at"))
     ranked = extract.withColumn("_k", by_time % 4)
     first = [3, 1]
     second = [0, 2]

@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from metrolens.functions import shares_substring, size_class
