@@ -51,6 +51,7 @@ def synced_current_set(files: DataFrame, status: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def extract_manifests_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed records of every stored request file whose body is JSON."""
     return parse_manifests(read_table(spark, source_dir, "qwi_manifests"))
 
 

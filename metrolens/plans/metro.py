@@ -200,31 +200,37 @@ def unmatched_geographies(panel: DataFrame, population: DataFrame, sizes: DataFr
 # ---------------------------------------------------------------- jobs
 
 def share_change_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean quarterly young-firm share per geography (state part) and year, and its change in points."""
     return share_change(Inputs(spark, source_dir).panel())
 
 
 def metro_employment_growth_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average quarterly total employment per metro and year, with growth over the previous observed year."""
     inp = Inputs(spark, source_dir)
     return employment_growth(inp.panel(), inp.sizes())
 
 
 def prior_year_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each metro-year share with the same metro's latest earlier year and its share."""
     return prior_year_share(wf.metro_share_history_job(spark, source_dir))
 
 
 def projected_share_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every metro-year share projected by the national trend as the published index projects it."""
     inp = Inputs(spark, source_dir)
     return projected_share_history(share_history(inp.panel(), inp.sizes()),
                                    national_share_trend(inp.national()))
 
 
 def share_gap_to_nation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Metro share, national share and their gap in percentage points, per metro and year."""
     inp = Inputs(spark, source_dir)
     return share_gap_to_nation(share_history(inp.panel(), inp.sizes()),
                                national_share_trend(inp.national()))
 
 
 def top_young_firm_metros_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten highest published young-firm shares in each size class, ranked."""
     inp = Inputs(spark, source_dir)
     panel = inp.panel()
     index = share_index(panel, inp.periods(panel), inp.sizes(), national_share_trend(inp.national()))
@@ -232,19 +238,23 @@ def top_young_firm_metros_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def approx_share_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quartiles (and exact count) of the yearly young-firm share per size class."""
     return share_quantiles(wf.metro_share_history_job(spark, source_dir))
 
 
 def education_mix_wide_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All-ages employment per metro and year by education level, zero-filled, one column per level."""
     inp = Inputs(spark, source_dir)
     return education_mix(inp.panel(), inp.sizes())
 
 
 def national_firm_age_wide_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National employment per quarter with one column per firm age (first available education row)."""
     return national_firm_age_wide(Inputs(spark, source_dir).national())
 
 
 def metro_indicator_panel_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both corrected indicators and their z-scores side by side, one row per metro."""
     inp = Inputs(spark, source_dir)
     panel = inp.panel()
     periods, sizes, national = inp.periods(panel), inp.sizes(), inp.national()
@@ -254,23 +264,27 @@ def metro_indicator_panel_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def area_roll_forward_job(spark: SparkSession, source_dir: str, target_year: int = 2023) -> DataFrame:
+    """Each metro's last observed share before the target year, compounded by its own yearly percent rates."""
     inp = Inputs(spark, source_dir)
     return roll_forward(share_history(inp.panel(), inp.sizes()), inp.table("area_trend_rates"),
                         target_year)
 
 
 def multi_vintage_metros_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Metros whose state parts carry different vintages, with those vintages and the number of parts."""
     inp = Inputs(spark, source_dir)
     panel = inp.panel()
     return multi_vintage_metros(panel, inp.periods(panel))
 
 
 def vintage_cohorts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Area ids grouped by their state's vintage, with the overall first and last vintage."""
     inp = Inputs(spark, source_dir)
     panel = inp.panel()
     return vintage_cohorts(panel, inp.periods(panel))
 
 
 def unmatched_geographies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Panel geographies the size join drops, marked micropolitan or missing from the population file."""
     inp = Inputs(spark, source_dir)
     return unmatched_geographies(inp.panel(), inp.table("cbsa_population"), inp.sizes())

@@ -104,29 +104,36 @@ def requested_not_delivered(manifests: DataFrame, panel: DataFrame) -> DataFrame
 # ---------------------------------------------------------------- jobs
 
 def conflicting_deliveries_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cells loaded at the same time with two or more distinct values."""
     return conflicting_deliveries(read_table(spark, source_dir, "qwi_extract"))
 
 
 def delivery_revisions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cells whose value changed between consecutive deliveries, with counts and first and latest values."""
     return delivery_revisions(read_table(spark, source_dir, "qwi_extract"))
 
 
 def extract_file_inventory_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per extract file: deliveries, load times, rows, areas, vintage in the name and whether it is used."""
     return file_inventory(read_table(spark, source_dir, "qwi_extract"))
 
 
 def approx_areas_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact rows and approximate distinct areas per state over all deliveries."""
     return areas_by_state(read_table(spark, source_dir, "qwi_extract"))
 
 
 def withheld_share_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of panel cells with withheld or unavailable employment per state and year."""
     return withheld_share(Inputs(spark, source_dir).panel())
 
 
 def quarter_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarters inside each geography's observed span that have no panel row."""
     return quarter_gaps(Inputs(spark, source_dir).panel())
 
 
 def requested_not_delivered_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Area-quarters requested by saved manifests that the panel does not hold."""
     inp = Inputs(spark, source_dir)
     return requested_not_delivered(inp.table("qwi_manifests"), inp.panel())

@@ -43,6 +43,7 @@ def name_pairs(merged: DataFrame) -> DataFrame:
 
 
 def filled_ranks(merged: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Merged names with missing ranks filled from their substring matches."""
     return linkage.fill_from_matches(merged.select("name", *RANKS), pairs, RANKS)
 
 
@@ -99,33 +100,40 @@ def _merged(spark: SparkSession, source_dir: str, with_presence: bool = False) -
 
 
 def ranking_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Name and rank rows of each edition's ranking table."""
     return _tables(spark, source_dir)
 
 
 def merge_editions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per exact printed name with its rank in each edition."""
     return _merged(spark, source_dir)
 
 
 def metro_name_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ranked name with its state part, the block used for linking."""
     return name_states(_merged(spark, source_dir))
 
 
 def substring_pairs_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ordered same-state name pairs sharing a run longer than half of the second name."""
     return name_pairs(_merged(spark, source_dir))
 
 
 def fill_from_matches_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ranks filled from matching names in one pass over the original values."""
     merged = _merged(spark, source_dir)
     return filled_ranks(merged, name_pairs(merged))
 
 
 def drop_donors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Filled rows without the names that donated a rank."""
     merged = _merged(spark, source_dir)
     pairs = name_pairs(merged)
     return linkage.drop_donors(filled_ranks(merged, pairs), merged, pairs, RANKS)
 
 
 def name_link_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ranked name with the smallest name of its connected group."""
     merged = _merged(spark, source_dir)
     return linkage.connected_groups(merged, name_pairs(merged))
 
@@ -142,6 +150,7 @@ def ranking_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def closest_match_job(spark: SparkSession, source_dir: str, edition: int = 2021,
                       candidate_edition: int = 2020) -> DataFrame:
+    """For each name of one edition, the best partial-similarity name of another edition, unless it exists there."""
     tables = _tables(spark, source_dir)
     names = tables.filter(F.col("edition") == edition)
     cands = tables.filter(F.col("edition") == candidate_edition)
@@ -149,6 +158,7 @@ def closest_match_job(spark: SparkSession, source_dir: str, edition: int = 2021,
 
 
 def fuzzy_join_editions_job(spark: SparkSession, source_dir: str, threshold: float = 90.0) -> DataFrame:
+    """Each newer-edition name with the best older-edition name at or above the cutoff, and both ranks."""
     merged = _merged(spark, source_dir)
     left = merged.filter(F.col("rank_2021").isNotNull()).select("name", "rank_2021")
     right = merged.filter(F.col("rank_2020").isNotNull()).select("name", "rank_2020")
@@ -159,4 +169,5 @@ def fuzzy_join_editions_job(spark: SparkSession, source_dir: str, threshold: flo
 
 
 def ranking_metro_codes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Metro code of each ranked name, matched exactly or by similarity within its state."""
     return metro_codes(_merged(spark, source_dir), read_table(spark, source_dir, "cbsa_population"))

@@ -60,14 +60,17 @@ def regional_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def regional_growth_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Numeric real GDP per metro and year with growth over the preceding present year."""
     return regional_growth(src.observations(read_table(spark, source_dir, "regional_responses")))
 
 
 def gdp_per_worker_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Real GDP per average worker for each metro and year present in both sources."""
     inp = Inputs(spark, source_dir)
     growth_rows = regional_growth(src.observations(inp.table("regional_responses")))
     return gdp_per_worker(growth_rows, employment_growth(inp.panel(), inp.sizes()))
 
 
 def parameter_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allowed values (key and description) of each regional-accounts request parameter."""
     return src.parameter_values(read_table(spark, source_dir, "bea_parameter_values"))

@@ -40,22 +40,27 @@ def emp0() -> Column:
 
 
 def is_young() -> Column:
+    """Rows of the three young firm-age bands."""
     return F.col("firmage_label").isin(*YOUNG_FIRM_AGES)
 
 
 def is_all_ages() -> Column:
+    """Rows of the all-ages total."""
     return F.col("firmage_label") == ALL_FIRM_AGES
 
 
 def is_level() -> Column:
+    """Rows of the four education levels."""
     return F.col("education_label").isin(*EDUCATION_LEVELS)
 
 
 def is_bachelors() -> Column:
+    """Rows of the bachelor's-or-higher level."""
     return F.col("education_label") == BACHELORS
 
 
 def is_all_education() -> Column:
+    """Rows of the education total."""
     return F.col("education_label") == ALL_EDUCATION
 
 
@@ -270,10 +275,12 @@ def current_national_panel_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def population_areas_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Metropolitan and micropolitan area rows: code, 2022 population and area type."""
     return pop_source.population_areas(read_table(spark, source_dir, "cbsa_population"))
 
 
 def metro_size_class_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size class of every metropolitan area from its 2022 population."""
     return Inputs(spark, source_dir).sizes()
 
 
@@ -287,11 +294,13 @@ def size_class_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def metro_share_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pooled young-firm share for every metro and year, before projection or vintage selection."""
     inp = Inputs(spark, source_dir)
     return share_history(inp.panel(), inp.sizes())
 
 
 def latest_complete_period_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each state's latest year with all four quarters in the panel."""
     return Inputs(spark, source_dir).periods()
 
 
@@ -302,11 +311,13 @@ def national_share_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def national_intensity_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National knowledge-intensity ratio per year with lag and growth, written as a table."""
     trend = national_intensity_trend(Inputs(spark, source_dir).national())
     return write_and_read(trend, table_path(spark, "national_intensity_trend"))
 
 
 def total_growth_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Growth of yearly total national employment, the first year 0."""
     return total_growth(Inputs(spark, source_dir).national())
 
 
@@ -324,18 +335,21 @@ def young_firm_share_index_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def young_firm_share_index_corrected_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The corrected share index, written (overwriting) as its indicator table."""
     panel, periods, sizes, national = _index_inputs(spark, source_dir)
     out = share_index_corrected(panel, periods, sizes, national_share_trend(national))
     return write_and_read(out, table_path(spark, "young_firm_share_index_corrected"))
 
 
 def knowledge_intensity_index_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published knowledge-intensity index, written (overwriting) as its indicator table."""
     panel, periods, sizes, national = _index_inputs(spark, source_dir)
     out = intensity_index(panel, periods, sizes, national_intensity_trend(national))
     return write_and_read(out, table_path(spark, "knowledge_intensity_index"))
 
 
 def knowledge_intensity_index_corrected_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The corrected knowledge-intensity index, written (overwriting) as its indicator table."""
     panel, periods, sizes, national = _index_inputs(spark, source_dir)
     out = intensity_index_corrected(panel, periods, sizes, national_intensity_trend(national))
     return write_and_read(out, table_path(spark, "knowledge_intensity_index_corrected"))
