@@ -31,18 +31,21 @@ class LogUpsert:
     def columns(self) -> list[str]:
         return [*self.keys, *self.values, *self.order]
 
-    def apply(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def apply(self, rows: DataFrame, batch_id: int) -> list:
         """Log ``rows`` under ``batch_id`` and rebuild the touched partitions.
 
-        Returns the distinct partition values the batch touched.
+        Returns the distinct partition values the batch touched (a handful of years).
         """
         spark = rows.sparkSession
         batch_latest = latest_by(rows, self.keys, self.order, self.values).withColumn(BATCH, F.lit(batch_id))
         write_partitions(batch_latest, self.log_path, [self.partition, BATCH])
-        touched = rows.select(self.partition).distinct()
-        log = spark.read.parquet(self.log_path)
-        scope = log.join(F.broadcast(touched), log[self.partition].eqNullSafe(touched[self.partition]),
-                         "left_semi")
+        # A handful of years: a literal list gives the log scan static partition pruning.
+        touched = [r[0] for r in rows.select(self.partition).distinct().collect()]
+        part = F.col(self.partition)
+        in_scope = part.isin(*[v for v in touched if v is not None])
+        if None in touched:
+            in_scope = in_scope | part.isNull()
+        scope = spark.read.parquet(self.log_path).filter(in_scope)
         current = latest_by(scope, self.keys, self.order, self.values)
         write_partitions(current.select(*self.columns()), self.table_path, [self.partition])
         return touched

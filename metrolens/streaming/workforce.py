@@ -47,7 +47,8 @@ class WorkforceStream:
                              f"{self.output_dir}/quarantine", [BATCH])
             touched = self.panel.apply(valid, batch_id)
             if self.sizes is not None:
-                panel = self.panel.read(batch.sparkSession).join(F.broadcast(touched), "year", "left_semi")
+                years = [y for y in touched if y is not None]
+                panel = self.panel.read(batch.sparkSession).filter(F.col("year").isin(*years))
                 shares = share_history(panel, self.sizes).select(*SHARE_COLUMNS)
                 write_partitions(shares, f"{self.output_dir}/shares", ["year"])
         finally:
