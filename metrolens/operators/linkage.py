@@ -14,9 +14,10 @@
   most ``k``, one of ``k + 1`` disjoint segments of the right key occurs
   verbatim in the left key, so an equi-join on segment text finds every
   pair that can reach the cutoff.
-* ``closest_match`` scores partial similarity with no positive cutoff,
-  where no filter can rule a candidate out; it requires the candidate list
-  to pass a size check and broadcasts it.
+* ``closest_match`` finds the best partial-similarity match with no
+  positive cutoff by lowering the cutoff level by level: at each level the
+  same partition filter finds every pair reaching it, names settled there
+  drop out, and only names unlike every candidate reach the last level.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.functions.similarity import levenshtein_ratio, partial_ratio, shares_substring
-from metrolens.operators.joins import fits
 
 GRAM = 5
 
@@ -153,27 +153,83 @@ def fuzzy_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     return left.join(best, left_key, "left")
 
 
+def _segment_rows(names: DataFrame, key: str, edits: F.Column) -> DataFrame:
+    """``(key, seg, seg_len)``: ``edits + 1`` disjoint segments of each key (at most one per character)."""
+    pieces = F.least(edits + 1, F.greatest(F.char_length(key), F.lit(1)))
+    segs = names.select(key, F.explode(F.array_distinct(_segments(F.col(key), pieces))).alias("seg"))
+    segs = segs.withColumn("seg_len", F.char_length("seg"))
+    return segs.filter(F.col("seg_len") > 0)
+
+
+def _substring_rows(names: DataFrame, key: str, lengths: list[int]) -> DataFrame:
+    """``(key, seg, seg_len)``: every substring of each key with a length in ``lengths``."""
+    arr = F.array(*[F.lit(n) for n in lengths]) if lengths else F.array().cast("array<int>")
+    subs = names.select(key, F.explode(F.filter(arr, lambda n: n <= F.char_length(key))).alias("seg_len"))
+    subs = subs.select(key, "seg_len", F.explode(
+        F.sequence(F.lit(1), F.char_length(key) - F.col("seg_len") + 1)).alias("i"))
+    return subs.select(key, "seg_len", F.expr(f"substring(`{key}`, i, seg_len)").alias("seg")).distinct()
+
+
+def _pairs_within(left: DataFrame, right: DataFrame, edits_of) -> DataFrame:
+    """``(l, r)`` pairs whose shorter key lies within ``edits_of(shorter length)`` edits of a run of the longer.
+
+    Partition filter: the shorter key split into ``k + 1`` segments keeps one
+    segment intact inside the matching run, so it occurs verbatim in the
+    longer key.  Both roles are tried, since either side may be shorter.
+    """
+    found = []
+    for short, long_, s_key, l_key in ((left, right, "l", "r"), (right, left, "r", "l")):
+        segs = _segment_rows(short, s_key, edits_of(F.char_length(s_key)))
+        lengths = sorted({r[0] for r in segs.select("seg_len").distinct().collect()})
+        subs = _substring_rows(long_, l_key, lengths)
+        pairs = segs.join(subs, ["seg", "seg_len"]).select("l", "r")
+        found.append(pairs.filter(F.char_length(s_key) <= F.char_length(l_key)))
+    return found[0].unionByName(found[1]).distinct()
+
+
+# Score levels tried from the top; a name whose best match is found at a
+# level is settled there, the rest move down.
+PARTIAL_LEVELS = (90.0, 70.0, 50.0, 30.0)
+
+
 def closest_match(names: DataFrame, candidates: DataFrame, name: str = "name",
-                  threshold: float = 0.0, max_candidates: int = 100_000) -> DataFrame:
+                  threshold: float = 0.0, levels: tuple[float, ...] = PARTIAL_LEVELS) -> DataFrame:
     """``(name, match, score)``: best ``partial_ratio`` candidate strictly above ``threshold``.
 
-    Names that exist among the candidates get no match.  Ties go to the
-    smallest candidate.  With no positive cutoff every candidate can win,
-    so the distinct candidate list is broadcast after a size check.
+    Names that exist among the candidates get no match; ties go to the
+    smallest candidate.  Exact without scoring every pair: at a level ``S``
+    every pair scoring at least ``S`` is found by the partition filter, so a
+    name with any such pair has its best match among them and is settled;
+    only unsettled names go on to lower levels, and the last level (any
+    score above ``threshold``) sees just the names unlike every candidate.
     """
-    cands = candidates.select(F.col(name).alias("c")).where(F.col("c").isNotNull()).distinct()
-    if not fits(cands, max_candidates):
-        raise ValueError(f"more than {max_candidates} candidates: pass a block key and match per block")
-    left = names.select(F.col(name)).where(F.col(name).isNotNull()).distinct()
-    exact = left.join(cands, left[name] == cands["c"], "left_semi")
-    open_names = left.join(cands, left[name] == cands["c"], "left_anti")
-    scored = (open_names.join(F.broadcast(cands), F.lit(True))
-              .withColumn("score", partial_ratio(F.col(name), F.col("c")))
-              .filter(F.col("score") > threshold))
-    best = scored.groupBy(name).agg(F.min_by(F.struct("c", "score"),
-                                             F.struct(-F.col("score"), F.col("c"))).alias("m"))
-    matched = open_names.join(best, name, "left").select(
-        name, F.col("m.c").alias("match"), F.col("m.score").alias("score"))
-    unmatched = exact.select(name, F.lit(None).cast("string").alias("match"),
-                             F.lit(None).cast("double").alias("score"))
-    return matched.unionByName(unmatched)
+    cands = candidates.select(F.col(name).alias("r")).where(F.col("r").isNotNull()).distinct().checkpoint()
+    left = names.select(F.col(name).alias("l")).where(F.col("l").isNotNull()).distinct()
+    exact = left.join(cands, left["l"] == cands["r"], "left_semi")
+    open_names = left.join(cands, left["l"] == cands["r"], "left_anti").checkpoint()
+    settled = []
+    for level in [lv for lv in levels if lv > threshold] + [None]:
+        if open_names.isEmpty():
+            break
+        if level is None:
+            # Strictly above the threshold: fewer than (1 - t/100) * n edits.
+            edits_of = (lambda n: F.ceil(F.lit(1.0 - threshold / 100.0) * n).cast("int") - 1)
+            keep = F.col("score") > threshold
+        else:
+            edits_of = (lambda n, lv=level: F.floor(F.lit(100.0 - lv) * n / 100.0).cast("int"))
+            keep = F.col("score") >= level
+        pairs = _pairs_within(open_names, cands, edits_of)
+        scored = pairs.withColumn("score", partial_ratio("l", "r")).filter(keep)
+        best = scored.groupBy("l").agg(F.min_by(F.struct("r", "score"),
+                                                F.struct(-F.col("score"), F.col("r"))).alias("m"))
+        best = best.select("l", F.col("m.r").alias("match"), F.col("m.score").alias("score")).checkpoint()
+        settled.append(best)
+        open_names = open_names.join(best, "l", "left_anti").checkpoint()
+    unmatched = open_names.select("l", F.lit(None).cast("string").alias("match"),
+                                  F.lit(None).cast("double").alias("score"))
+    exact_rows = exact.select("l", F.lit(None).cast("string").alias("match"),
+                              F.lit(None).cast("double").alias("score"))
+    out = exact_rows.unionByName(unmatched)
+    for best in settled:
+        out = out.unionByName(best)
+    return out.withColumnRenamed("l", name)

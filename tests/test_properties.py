@@ -138,7 +138,8 @@ def test_approx_areas_within_five_percent(spark, sf001):
 
 PLAN_JOBS = [workforce.young_firm_share_index_job, workforce.knowledge_intensity_index_corrected_job,
              metro.metro_indicator_panel_job, quality.delivery_revisions_job,
-             rankings.substring_pairs_job, rankings.fuzzy_join_editions_job, rankings.fill_from_matches_job]
+             rankings.substring_pairs_job, rankings.fuzzy_join_editions_job, rankings.fill_from_matches_job,
+             rankings.closest_match_job]
 
 
 @pytest.mark.parametrize("job", PLAN_JOBS, ids=lambda j: j.__name__)
