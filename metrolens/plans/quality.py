@@ -36,7 +36,10 @@ def delivery_revisions(extract: DataFrame) -> DataFrame:
     delivery count once.  A NULL next to a number is a change, two NULLs
     are not.
     """
-    deliveries = extract.groupBy(*CELL, "loaded_at", "file_name").agg(F.max("emp").alias("emp"))
+    # One shuffle on the cell key serves both the per-delivery dedup and the
+    # window; repeated rows are few, so a map-side combine would save little.
+    deliveries = (extract.repartition(*CELL)
+                  .groupBy(*CELL, "loaded_at", "file_name").agg(F.max("emp").alias("emp")))
     w = Window.partitionBy(*CELL).orderBy("loaded_at", "file_name")
     flagged = deliveries.withColumn("_prev_exists", F.lag(F.lit(True)).over(w)).withColumn(
         "_changed", F.col("_prev_exists") & ~F.lag("emp").over(w).eqNullSafe(F.col("emp")))
