@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrolens.functions.columns import state_code
-from metrolens.operators.timeseries import quarter_spine
+from metrolens.operators.timeseries import quarter_index
 from metrolens.plans.workforce import Inputs
 from metrolens.schemas import CELL
 from metrolens.sources.manifests import parse_manifests
@@ -84,10 +84,20 @@ def withheld_share(panel: DataFrame) -> DataFrame:
 
 
 def quarter_gaps(panel: DataFrame) -> DataFrame:
-    """Quarters inside each geography's observed span with no panel row."""
-    present = panel.select("geography", "year", "quarter").distinct()
-    spine = quarter_spine(present, ["geography"])
-    return spine.join(present, ["geography", "year", "quarter"], "left_anti")
+    """Quarters inside each geography's observed span with no panel row.
+
+    The distinct (geography, quarter) pairs are combined map-side, so even a
+    geography present in every file shuffles one row per quarter; a lag over
+    each geography's quarters then yields only the missing runs, with no
+    full calendar spine to build and anti-join.
+    """
+    idx = quarter_index(F.col("year"), F.col("quarter"))
+    present = panel.select("geography", idx.alias("q")).distinct()
+    prev = F.lag("q").over(Window.partitionBy("geography").orderBy("q"))
+    runs = present.withColumn("prev", prev).filter(F.col("q") - F.col("prev") > 1)
+    missing = runs.select("geography", F.explode(F.sequence(F.col("prev") + 1, F.col("q") - 1)).alias("q"))
+    return missing.select("geography", F.floor(F.col("q") / 4).cast("int").alias("year"),
+                          (F.col("q") % 4 + 1).cast("int").alias("quarter"))
 
 
 def requested_not_delivered(manifests: DataFrame, panel: DataFrame) -> DataFrame:

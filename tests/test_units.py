@@ -307,3 +307,10 @@ def test_scan_manifests_reads_whole_files(spark, tmp_path):
     rows = parse_manifests(files).collect()
     assert [r["file_name"] for r in rows] == ["output_2020.qwi"]
     assert list(rows[0]["education"]) == ["E0"] and list(rows[0]["years"]) == [2020]
+
+
+def test_quarter_spine_spans_each_entity(spark):
+    from metrolens.operators.timeseries import quarter_spine
+    df = spark.createDataFrame([("a", 2020, 3), ("a", 2021, 2), ("b", 2019, 4)], "g string, year int, quarter int")
+    got = sorted((r["g"], r["year"], r["quarter"]) for r in quarter_spine(df, ["g"]).collect())
+    assert got == [("a", 2020, 3), ("a", 2020, 4), ("a", 2021, 1), ("a", 2021, 2), ("b", 2019, 4)]
