@@ -153,3 +153,20 @@ def test_extract_scan_prunes_columns(spark, sf001):
     plan = workforce.metro_share_history_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "ReadSchema" in line and "qwi_extract" in line]
     assert scan and "earn_s" not in scan[0] and "geography_label" not in scan[0]
+
+
+def test_results_ignore_row_order_and_partitioning(spark, sf001):
+    from metrolens.sources import population as pop_source
+    from metrolens.sources.workforce import current_panel
+    extract = read_table(spark, sf001, "qwi_extract")
+    sizes = pop_source.metro_size_class(read_table(spark, sf001, "cbsa_population"))
+    shuffled = extract.repartition(7).orderBy(F.rand(seed=3))
+    a = workforce.share_history(current_panel(extract), sizes)
+    b = workforce.share_history(current_panel(shuffled), sizes)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_zscores_are_standardised(spark, sf001):
+    index = workforce.young_firm_share_index_job(spark, sf001)
+    stats = index.agg(F.avg("zscore").alias("m"), F.stddev_samp("zscore").alias("s")).collect()[0]
+    assert stats["m"] == pytest.approx(0.0, abs=1e-9) and stats["s"] == pytest.approx(1.0)

@@ -157,6 +157,7 @@ def test_pivot_first_skips_missing(spark):
 
 
 def labor_response(request_id, series, values, status="REQUEST_SUCCEEDED", at=T0):
+    """A made-up API response row for the test, not a real stored response."""
     months = ["January", "February", "March", "April", "May", "June", "July", "August",
               "September", "October", "November", "December"]
     data = [{"year": "2019", "period": f"M{m + 1:02d}", "periodName": months[m], "value": v}
@@ -184,6 +185,7 @@ def test_annual_mean_divides_by_twelve(spark):
 def test_failed_and_unparsable_responses_are_rejected(spark):
     responses = spark.createDataFrame([
         labor_response(1, "ENU0100110010", [(0, "1")], status="REQUEST_NOT_PROCESSED"),
+        # Deliberately broken body, made up for the test.
         (2, T0, "employment", ["ENU0100110010"], 2017, 2023, 503, "<html>busy</html>"),
         labor_response(3, "ENU0100110010", [(0, "7")], at=T0 + dt.timedelta(days=1)),
         labor_response(4, "ENU0100110010", [(0, "9")])], LABOR_SCHEMA)
