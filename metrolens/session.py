@@ -11,6 +11,8 @@ checkpoint folder themselves when the cluster has not.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "spark.metrolens.output.dir"
@@ -83,5 +85,4 @@ def checkpoint_path(spark: SparkSession, name: str) -> str:
 
 def stream_name(name: str, source: str) -> str:
     """Per-source name of a streaming job, so each landing folder keeps its own state."""
-    import hashlib
     return f"{name}-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
