@@ -6,9 +6,9 @@
   contains one of the (at most five) 5-grams of ``b`` that cover it.  The
   join is on (block, 5-gram); the exact test then runs on the candidates.
 * ``connected_groups`` labels each node with the smallest node reachable
-  through the edges, by min-label propagation; each round's labels are
-  checkpointed to the shared checkpoint folder so the lineage stays short
-  and a lost executor only recomputes one round.
+  through the edges, by min-label propagation with pointer jumping; each
+  round's labels are checkpointed to the shared checkpoint folder so the
+  lineage stays short and a lost executor only recomputes one round.
 * ``fuzzy_join`` attaches the best whole-string match at or above a cutoff.
   Its candidates come from the partition filter: if the edit distance is at
   most ``k``, one of ``k + 1`` disjoint segments of the right key occurs
@@ -94,7 +94,10 @@ def connected_groups(nodes: DataFrame, edges: DataFrame, node: str = "name",
                      src: str = "a", dst: str = "b") -> DataFrame:
     """``(node, group_id)``: the smallest node connected to each node (edges undirected).
 
-    Rounds run until no label changes; every round is checkpointed.
+    Each round every node takes the smallest label among itself and its
+    neighbours, then jumps to its label's label (still a member of its
+    group), which shortens long chains quickly.  Rounds run until no label
+    changes; every round is checkpointed.
     """
     undirected = (edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
                   .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v")))
@@ -102,8 +105,11 @@ def connected_groups(nodes: DataFrame, edges: DataFrame, node: str = "name",
     labels = nodes.select(F.col(node).alias("u")).distinct().withColumn("g", F.col("u")).checkpoint()
     while True:
         offers = undirected.join(labels, "u").select(F.col("v").alias("u"), "g")
-        updated = (labels.unionByName(offers).groupBy("u").agg(F.min("g").alias("g"))
-                   .join(labels.select("u"), "u", "left_semi").checkpoint())
+        spread = (labels.unionByName(offers).groupBy("u").agg(F.min("g").alias("g"))
+                  .join(labels.select("u"), "u", "left_semi"))
+        hop = spread.select(F.col("u").alias("g"), F.col("g").alias("g2"))
+        updated = (spread.join(hop, "g", "left")
+                   .select("u", F.least("g", F.coalesce("g2", "g")).alias("g")).checkpoint())
         changed = updated.join(labels.withColumnRenamed("g", "old"), "u").filter(
             F.col("g") != F.col("old")).limit(1).count()
         labels = updated

@@ -170,3 +170,26 @@ def test_zscores_are_standardised(spark, sf001):
     index = workforce.young_firm_share_index_job(spark, sf001)
     stats = index.agg(F.avg("zscore").alias("m"), F.stddev_samp("zscore").alias("s")).collect()[0]
     assert stats["m"] == pytest.approx(0.0, abs=1e-9) and stats["s"] == pytest.approx(1.0)
+
+
+def test_connected_groups_equal_brute_force(spark):
+    rng = random.Random(11)
+    nodes = [f"n{i:03d}" for i in range(120)]
+    edges = {(rng.choice(nodes), rng.choice(nodes)) for _ in range(90)}
+    chain = [(nodes[i], nodes[i + 1]) for i in range(60, 100)]
+    edges |= set(chain)
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    want = {n: min(m for m in nodes if find(m) == find(n)) for n in nodes}
+    got = {r["name"]: r["group_id"] for r in linkage.connected_groups(
+        spark.createDataFrame([(n,) for n in nodes], "name string"),
+        spark.createDataFrame(sorted(edges), "a string, b string")).collect()}
+    assert got == want
