@@ -19,8 +19,8 @@ from metrolens.operators.timeseries import (
     asof_prior, compound_percent, materialize, period_change, project_by_trend,
 )
 from metrolens.plans.workforce import (
-    Inputs, emp0, intensity_index_corrected, is_all_ages, is_all_education, is_young,
-    national_share_trend, share_history, share_index, share_index_corrected,
+    Inputs, emp0, is_all_ages, is_all_education, is_young, national_share_trend, share_history,
+    share_index,
 )
 from metrolens.plans import workforce as wf
 from metrolens.schemas import EDUCATION_LABELS, FIRM_AGES, MICRO_AREA
@@ -257,9 +257,11 @@ def metro_indicator_panel_job(spark: SparkSession, source_dir: str) -> DataFrame
     """Both corrected indicators and their z-scores side by side, one row per metro."""
     inp = Inputs(spark, source_dir)
     panel = inp.panel()
-    periods, sizes, national = inp.periods(panel), inp.sizes(), inp.national()
-    share = share_index_corrected(panel, periods, sizes, national_share_trend(national))
-    intensity = intensity_index_corrected(panel, periods, sizes, wf.national_intensity_trend(national))
+    # One pass over the panel feeds both indicators; the sums are small.
+    sums = materialize(wf.metro_quarter_sums(panel, inp.periods(panel)))
+    sizes, national = inp.sizes(), inp.national()
+    share = wf.share_index_corrected_from_sums(sums, sizes, national_share_trend(national))
+    intensity = wf.intensity_index_corrected_from_sums(sums, sizes, wf.national_intensity_trend(national))
     return indicator_panel(share, intensity)
 
 

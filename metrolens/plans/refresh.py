@@ -2,8 +2,9 @@
 
 Each job writes its table (overwriting) and is isolated from the others:
 a failing job is recorded with a NULL row count and the later jobs still
-run.  The workforce panel is deduplicated once, written, and read back by
-both indicator jobs, so the largest table is scanned and shuffled once.
+run.  The workforce panel is deduplicated once, written, and read back; one
+pass over it builds the metro-quarter sums both indicator jobs derive
+from, so the largest table is scanned and shuffled once.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from metrolens.operators.timeseries import materialize
 from metrolens.plans import labor, regional, workforce
 from metrolens.schemas import CELL
 from metrolens.session import table_path
@@ -55,9 +57,12 @@ class Refresh:
         return self._shared("national", lambda: wf_source.current_national_panel(self.table("qwi_national")))
 
     def index_inputs(self):
-        panel = self.panel()
-        sizes = workforce.Inputs(self.spark, self.source_dir).sizes()
-        return panel, workforce.latest_complete_period(panel), sizes
+        """Metro-quarter sums of the written panel (one pass feeds both indexes) and sizes."""
+        def build():
+            panel = self.panel()
+            return materialize(workforce.metro_quarter_sums(panel, workforce.latest_complete_period(panel)))
+        sums = self._shared("sums", build)
+        return sums, workforce.Inputs(self.spark, self.source_dir).sizes()
 
     def jobs(self) -> list[tuple[str, Callable[[], DataFrame]]]:
         def regional_table():
@@ -82,13 +87,13 @@ class Refresh:
                 table_path(self.spark, "national_intensity_trend")))
 
         def share_index():
-            panel, periods, sizes = self.index_inputs()
-            return write_and_read(workforce.share_index(panel, periods, sizes, share_trend()),
+            sums, sizes = self.index_inputs()
+            return write_and_read(workforce.share_index_from_sums(sums, sizes, share_trend()),
                                   table_path(self.spark, "young_firm_share_index"))
 
         def intensity_index():
-            panel, periods, sizes = self.index_inputs()
-            return write_and_read(workforce.intensity_index(panel, periods, sizes, intensity_trend()),
+            sums, sizes = self.index_inputs()
+            return write_and_read(workforce.intensity_index_from_sums(sums, sizes, intensity_trend()),
                                   table_path(self.spark, "knowledge_intensity_index"))
 
         return [("regional_table", regional_table), ("employment_table", employment_table),

@@ -148,6 +148,76 @@ def total_growth(national: DataFrame) -> DataFrame:
     return out.select("year", trend.alias("trend"))
 
 
+def metro_quarter_sums(panel: DataFrame, periods: DataFrame) -> DataFrame:
+    """Every sum the four indexes need, per metro, vintage year and quarter, in one pass.
+
+    Conditional sums over the vintage rows (withheld cells count 0):
+
+    * ``young_any``, ``all_any``: young and all-ages employment over every
+      education row (published share);
+    * ``young_tot``, ``all_tot``: the same over education-total rows only
+      (corrected share);
+    * ``bach_any``, ``level_any``: bachelor's and four-level employment over
+      all four firm-age rows (published intensity);
+    * ``bach_young``, ``level_young``: the same over young bands only
+      (corrected intensity).
+
+    The table has one row per metro-quarter, so every index derived from it
+    avoids another scan and dedup of the panel.
+    """
+    young, every, tot = is_young(), is_all_ages(), is_all_education()
+    return vintage_rows(panel, periods).groupBy(
+        area_code("geography").alias("CBSACode"), "year", "quarter").agg(
+        sum0(emp0(), young).alias("young_any"), sum0(emp0(), every).alias("all_any"),
+        sum0(emp0(), young & tot).alias("young_tot"), sum0(emp0(), every & tot).alias("all_tot"),
+        sum0(emp0(), is_bachelors()).alias("bach_any"), sum0(emp0(), is_level()).alias("level_any"),
+        sum0(emp0(), young & is_bachelors()).alias("bach_young"),
+        sum0(emp0(), young & is_level()).alias("level_young"))
+
+
+def share_index_from_sums(sums: DataFrame, sizes: DataFrame, trend: DataFrame) -> DataFrame:
+    """Published share index from ``metro_quarter_sums`` (see ``share_index``)."""
+    yearly = sums.groupBy("CBSACode", "year").agg(
+        F.sum("young_any").alias("young"), F.sum("all_any").alias("all"))
+    rows = with_sizes(yearly, sizes).select(
+        "CBSACode", "MetroSize", "year",
+        F.try_divide(F.lit(100.0) * F.col("young"), F.col("all")).alias("YF_Emp_Share"))
+    projected = project_by_trend(rows, trend, "YF_Emp_Share", inclusive=True, truncate=True)
+    return zscore(projected, "YF_Emp_Share").select("CBSACode", "MetroSize", "YF_Emp_Share", "zscore")
+
+
+def share_index_corrected_from_sums(sums: DataFrame, sizes: DataFrame, trend: DataFrame) -> DataFrame:
+    """Corrected share index from ``metro_quarter_sums`` (see ``share_index_corrected``)."""
+    yearly = sums.groupBy("CBSACode", "year").agg(
+        F.sum("young_tot").alias("N"), F.sum("all_tot").alias("D"))
+    rows = with_sizes(yearly, sizes).filter(F.col("D") != 0).withColumn(
+        "value", F.lit(100.0) * F.col("N") / F.col("D"))
+    projected = project_by_trend(rows, trend, "value", inclusive=False, truncate=False)
+    merged = projected.groupBy("CBSACode", "MetroSize").agg(
+        (F.sum(F.col("value") * F.col("D")) / F.sum("D")).alias("YF_Emp_Share"))
+    return zscore(merged, "YF_Emp_Share").select("CBSACode", "MetroSize", "YF_Emp_Share", "zscore")
+
+
+def intensity_index_from_sums(sums: DataFrame, sizes: DataFrame, trend: DataFrame) -> DataFrame:
+    """Published intensity index from ``metro_quarter_sums`` (see ``intensity_index``)."""
+    r = F.try_divide(F.col("bach_any").cast("double"), F.col("level_any"))
+    yearly = sums.groupBy("CBSACode", "year").agg((F.lit(100.0) * F.avg(r)).alias("YF_K_INT"))
+    projected = project_by_trend(with_sizes(yearly, sizes), trend, "YF_K_INT", inclusive=True, truncate=True)
+    return zscore(projected, "YF_K_INT").select("CBSACode", "MetroSize", "YF_K_INT", "zscore")
+
+
+def intensity_index_corrected_from_sums(sums: DataFrame, sizes: DataFrame, trend: DataFrame) -> DataFrame:
+    """Corrected intensity index from ``metro_quarter_sums`` (see ``intensity_index_corrected``)."""
+    r = F.try_divide(F.col("bach_young").cast("double"), F.col("level_young"))
+    yearly = sums.groupBy("CBSACode", "year").agg(
+        (F.lit(100.0) * F.avg(r)).alias("value"), F.sum("level_young").alias("D"))
+    projected = project_by_trend(with_sizes(yearly, sizes), trend, "value", inclusive=False, truncate=False)
+    merged = projected.groupBy("CBSACode", "MetroSize").agg(F.try_divide(
+        F.sum(F.when(F.col("D") != 0, F.col("value") * F.col("D"))),
+        F.sum("D").cast("double")).alias("YF_K_INT"))
+    return zscore(merged, "YF_K_INT").select("CBSACode", "MetroSize", "YF_K_INT", "zscore")
+
+
 def share_index(panel: DataFrame, periods: DataFrame, sizes: DataFrame,
                 trend: DataFrame) -> DataFrame:
     """Published young-firm employment share index.
@@ -158,14 +228,7 @@ def share_index(panel: DataFrame, periods: DataFrame, sizes: DataFrame,
     and truncated; then standardised.  A metro whose state parts have
     different vintages keeps one row per vintage.
     """
-    sums = vintage_rows(panel, periods).groupBy(
-        area_code("geography").alias("CBSACode"), "year").agg(
-        sum0(emp0(), is_young()).alias("young"), sum0(emp0(), is_all_ages()).alias("all"))
-    rows = with_sizes(sums, sizes).select(
-        "CBSACode", "MetroSize", "year",
-        F.try_divide(F.lit(100.0) * F.col("young"), F.col("all")).alias("YF_Emp_Share"))
-    projected = project_by_trend(rows, trend, "YF_Emp_Share", inclusive=True, truncate=True)
-    return zscore(projected, "YF_Emp_Share").select("CBSACode", "MetroSize", "YF_Emp_Share", "zscore")
+    return share_index_from_sums(metro_quarter_sums(panel, periods), sizes, trend)
 
 
 def share_index_corrected(panel: DataFrame, periods: DataFrame, sizes: DataFrame,
@@ -176,22 +239,7 @@ def share_index_corrected(panel: DataFrame, periods: DataFrame, sizes: DataFrame
     a row's own and is not truncated; a metro's vintages are merged into one
     value weighted by their all-ages employment.
     """
-    sums = vintage_rows(panel, periods).filter(is_all_education()).groupBy(
-        area_code("geography").alias("CBSACode"), "year").agg(
-        sum0(emp0(), is_young()).alias("N"), sum0(emp0(), is_all_ages()).alias("D"))
-    rows = with_sizes(sums, sizes).filter(F.col("D") != 0).withColumn(
-        "value", F.lit(100.0) * F.col("N") / F.col("D"))
-    projected = project_by_trend(rows, trend, "value", inclusive=False, truncate=False)
-    merged = projected.groupBy("CBSACode", "MetroSize").agg(
-        (F.sum(F.col("value") * F.col("D")) / F.sum("D")).alias("YF_Emp_Share"))
-    return zscore(merged, "YF_Emp_Share").select("CBSACode", "MetroSize", "YF_Emp_Share", "zscore")
-
-
-def _quarterly_intensity(rows: DataFrame) -> DataFrame:
-    """Per metro, year and quarter: bachelor's share ``r`` and the four-level sum ``D``."""
-    q = rows.groupBy(area_code("geography").alias("CBSACode"), "year", "quarter").agg(
-        sum0(emp0(), is_bachelors()).alias("b"), sum0(emp0(), is_level()).alias("D"))
-    return q.withColumn("r", F.try_divide(F.col("b").cast("double"), F.col("D")))
+    return share_index_corrected_from_sums(metro_quarter_sums(panel, periods), sizes, trend)
 
 
 def intensity_index(panel: DataFrame, periods: DataFrame, sizes: DataFrame,
@@ -202,12 +250,7 @@ def intensity_index(panel: DataFrame, periods: DataFrame, sizes: DataFrame,
     quarterly bachelor's share; the value is 100 times its mean over
     quarters, projected (inclusive, truncated) and standardised.
     """
-    quarterly = _quarterly_intensity(vintage_rows(panel, periods))
-    yearly = quarterly.groupBy("CBSACode", "year").agg(
-        (F.lit(100.0) * F.avg("r")).alias("YF_K_INT"))
-    rows = with_sizes(yearly, sizes)
-    projected = project_by_trend(rows, trend, "YF_K_INT", inclusive=True, truncate=True)
-    return zscore(projected, "YF_K_INT").select("CBSACode", "MetroSize", "YF_K_INT", "zscore")
+    return intensity_index_from_sums(metro_quarter_sums(panel, periods), sizes, trend)
 
 
 def intensity_index_corrected(panel: DataFrame, periods: DataFrame, sizes: DataFrame,
@@ -217,15 +260,7 @@ def intensity_index_corrected(panel: DataFrame, periods: DataFrame, sizes: DataF
     Projection starts after the row's year without truncation; a metro's
     vintages are averaged weighted by their four-level employment.
     """
-    quarterly = _quarterly_intensity(vintage_rows(panel, periods).filter(is_young()))
-    yearly = quarterly.groupBy("CBSACode", "year").agg(
-        (F.lit(100.0) * F.avg("r")).alias("value"), F.sum("D").alias("D"))
-    projected = project_by_trend(with_sizes(yearly, sizes), trend, "value",
-                                 inclusive=False, truncate=False)
-    merged = projected.groupBy("CBSACode", "MetroSize").agg(F.try_divide(
-        F.sum(F.when(F.col("D") != 0, F.col("value") * F.col("D"))),
-        F.sum("D").cast("double")).alias("YF_K_INT"))
-    return zscore(merged, "YF_K_INT").select("CBSACode", "MetroSize", "YF_K_INT", "zscore")
+    return intensity_index_corrected_from_sums(metro_quarter_sums(panel, periods), sizes, trend)
 
 
 # ---------------------------------------------------------------- inputs of a run
