@@ -3,15 +3,20 @@
 Extract deliveries arrive as Parquet files; late, revised and repeated
 deliveries are all settled by the latest-delivery rule, which the log
 upsert applies across batches.  Invalid rows go to a quarantine folder per
-batch.  The share job additionally recomputes the metro-year shares of
-every year a batch touched, from the updated panel.
+batch.  The share job additionally recomputes the shares of the metro-years
+a batch touched, from the updated panel, and merges them into the share
+table.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metrolens.functions.columns import area_code
+from metrolens.operators.joins import broadcast_if_small
+from metrolens.operators.timeseries import materialize
 from metrolens.plans.workforce import share_history
 from metrolens.schemas import CELL, WORKFORCE_EXTRACT
 from metrolens.session import checkpoint_path, stream_name, table_path
@@ -47,13 +52,34 @@ class WorkforceStream:
                              f"{self.output_dir}/quarantine", [BATCH])
             touched = self.panel.apply(valid, batch_id)
             if self.sizes is not None:
-                years = [y for y in touched if y is not None]
-                panel = self.panel.read(batch.sparkSession).filter(F.col("year").isin(*years))
-                shares = share_history(panel, self.sizes).select(*SHARE_COLUMNS)
-                write_partitions(shares, f"{self.output_dir}/shares", ["year"])
+                self.update_shares(valid, [y for y in touched if y is not None])
         finally:
             batch.unpersist()
 
+    def update_shares(self, valid: DataFrame, years: list) -> None:
+        """Recompute the shares of the metro-years a batch touched and merge them in.
+
+        Only the affected metro-years are recomputed from the updated panel;
+        the rest of each touched year is carried over from the share table.
+        The merged years are checkpointed before they overwrite their
+        partitions, since they were read from the same table.
+        """
+        spark = valid.sparkSession
+        affected = broadcast_if_small(valid.select(
+            area_code("geography").alias("CBSACode"), "year").distinct())
+        panel = (self.panel.read(spark).filter(F.col("year").isin(*years))
+                 .withColumn("CBSACode", area_code("geography"))
+                 .join(affected, ["CBSACode", "year"], "left_semi").drop("CBSACode"))
+        fresh = share_history(panel, self.sizes).select(*SHARE_COLUMNS)
+        shares_path = f"{self.output_dir}/shares"
+        try:
+            kept = (spark.read.parquet(shares_path).filter(F.col("year").isin(*years))
+                    .join(affected, ["CBSACode", "year"], "left_anti").select(*SHARE_COLUMNS))
+            merged = materialize(kept.unionByName(fresh))
+        except AnalysisException:
+            merged = fresh
+        write_partitions(merged, shares_path, ["year"])
+
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         """Process everything available, then stop; a rerun resumes from ``checkpoint``."""
         query = (stream.writeStream.foreachBatch(self.process)
