@@ -53,3 +53,11 @@ def test_ranked_names_get_metro_codes(spark):
     got = {r["name"]: (r["CBSACode"], r["match_kind"]) for r in rankings.metro_codes(merged, population, 80.0).collect()}
     assert got == {"NorthfieldLakeside,YY": ("10000", "exact"), "Rivertown,ZZ": ("10001", "fuzzy"),
                    "Oakdale,ZZ": (None, None)}
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, tmp_path, capsys):
+    from metrolens.__main__ import jobs, main
+    assert {"young_firm_share_index", "refresh_all_outputs", "stream_labor_observations"} <= set(jobs())
+    assert main(["metro_size_class", sf001,
+                 "--write", str(tmp_path / "sizes"), "--format", "csv"]) == 0
+    assert spark.read.option("header", True).csv(str(tmp_path / "sizes")).count() > 0
