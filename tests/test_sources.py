@@ -61,3 +61,15 @@ def test_command_line_lists_and_runs_jobs(spark, sf001, tmp_path, capsys):
     assert main(["metro_size_class", sf001,
                  "--write", str(tmp_path / "sizes"), "--format", "csv"]) == 0
     assert spark.read.option("header", True).csv(str(tmp_path / "sizes")).count() > 0
+
+
+def test_refresh_continues_after_a_failed_job(spark, sf001, tmp_path):
+    from metrolens.plans.refresh import refresh_all_outputs_job
+    from metrolens.sources.tables import read_table
+    for name in ["qwi_extract", "qwi_national", "cbsa_population", "labor_responses"]:
+        read_table(spark, sf001, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    outcome = {r["job"]: r["rows"] for r in refresh_all_outputs_job(spark, str(tmp_path)).collect()}
+    assert list(outcome) == ["regional_table", "employment_table", "wage_table", "national_share_trend",
+                             "national_intensity_trend", "young_firm_share_index", "knowledge_intensity_index"]
+    assert outcome["regional_table"] is None
+    assert all(outcome[j] and outcome[j] > 0 for j in list(outcome)[1:])
