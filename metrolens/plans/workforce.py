@@ -33,7 +33,6 @@ from metrolens.sources.sinks import write_and_read, write_table
 from metrolens.sources.tables import read_table
 
 
-
 def emp0() -> Column:
     """Employment with a withheld (NULL) cell counted as 0."""
     return F.coalesce(F.col("emp"), F.lit(0))
