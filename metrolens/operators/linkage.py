@@ -22,7 +22,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.functions.similarity import levenshtein_ratio, partial_ratio, shares_substring
@@ -30,7 +30,7 @@ from metrolens.functions.similarity import levenshtein_ratio, partial_ratio, sha
 GRAM = 5
 
 
-def _grams(col: F.Column, q: int, starts: F.Column) -> F.Column:
+def _grams(col: Column, q: int, starts: Column) -> Column:
     return F.transform(starts, lambda i: F.substring(col, i, q))
 
 
@@ -118,7 +118,7 @@ def connected_groups(nodes: DataFrame, edges: DataFrame, node: str = "name",
     return labels.select(F.col("u").alias(node), F.col("g").alias("group_id"))
 
 
-def _segments(key: F.Column, pieces: F.Column) -> F.Column:
+def _segments(key: Column, pieces: Column) -> Column:
     """``pieces`` disjoint consecutive segments of ``key`` covering it."""
     n = F.char_length(key)
     return F.transform(F.sequence(F.lit(0), pieces - 1), lambda i: F.substring(
@@ -159,7 +159,7 @@ def fuzzy_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     return left.join(best, left_key, "left")
 
 
-def _segment_rows(names: DataFrame, key: str, edits: F.Column) -> DataFrame:
+def _segment_rows(names: DataFrame, key: str, edits: Column) -> DataFrame:
     """``(key, seg, seg_len)``: ``edits + 1`` disjoint segments of each key (at most one per character)."""
     pieces = F.least(edits + 1, F.greatest(F.char_length(key), F.lit(1)))
     segs = names.select(key, F.explode(F.array_distinct(_segments(F.col(key), pieces))).alias("seg"))

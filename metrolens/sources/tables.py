@@ -7,7 +7,7 @@ the Parquet reader and a drifted layout fails at the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,7 +37,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*columns) if columns else df
 
 
-def extract_file_included(file_name) -> F.Column:
+def extract_file_included(file_name) -> Column:
     """Whether an extract file feeds the metro indicators.
 
     Metro extracts are ``.csv`` files without ``YF`` in the name; national
