@@ -193,3 +193,10 @@ def test_connected_groups_equal_brute_force(spark):
         spark.createDataFrame([(n,) for n in nodes], "name string"),
         spark.createDataFrame(sorted(edges), "a string, b string")).collect()}
     assert got == want
+
+
+def test_panel_filters_reach_the_scan(spark, sf001):
+    panel = workforce.Inputs(spark, sf001).panel()
+    executed = panel._jdf.queryExecution().executedPlan().toString()
+    pushed = [line for line in executed.splitlines() if "PushedFilters" in line]
+    assert pushed and "GreaterThanOrEqual(quarter,1)" in pushed[0] and "In(firmage_label" in pushed[0]
