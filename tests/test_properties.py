@@ -195,8 +195,7 @@ def test_connected_groups_equal_brute_force(spark):
     assert got == want
 
 
-def test_panel_filters_reach_the_scan(spark, sf001):
-    panel = workforce.Inputs(spark, sf001).panel()
-    executed = panel._jdf.queryExecution().executedPlan().toString()
-    pushed = [line for line in executed.splitlines() if "PushedFilters" in line]
+def test_panel_filters_reach_the_scan(spark, sf001, capsys):
+    workforce.Inputs(spark, sf001).panel().explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
     assert pushed and "GreaterThanOrEqual(quarter,1)" in pushed[0] and "In(firmage_label" in pushed[0]
