@@ -149,10 +149,13 @@ def test_plans_stay_in_the_jvm(spark, sf001, job):
         assert banned not in plan
 
 
-def test_extract_scan_prunes_columns(spark, sf001):
-    plan = workforce.metro_share_history_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    scan = [line for line in plan.splitlines() if "ReadSchema" in line and "qwi_extract" in line]
-    assert scan and "earn_s" not in scan[0] and "geography_label" not in scan[0]
+def test_extract_scan_prunes_columns(spark, sf001, capsys):
+    workforce.metro_share_history_job(spark, sf001).explain("formatted")
+    schemas = [line for line in capsys.readouterr().out.splitlines()
+               if line.startswith("ReadSchema") and "geography" in line]
+    assert schemas
+    for line in schemas:
+        assert "earn_s" not in line and "geography_label" not in line and "hir_a" not in line
 
 
 def test_results_ignore_row_order_and_partitioning(spark, sf001):
