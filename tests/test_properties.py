@@ -143,8 +143,10 @@ PLAN_JOBS = [workforce.young_firm_share_index_job, workforce.knowledge_intensity
 
 
 @pytest.mark.parametrize("job", PLAN_JOBS, ids=lambda j: j.__name__)
-def test_plans_stay_in_the_jvm(spark, sf001, job):
-    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+def test_plans_stay_in_the_jvm(spark, sf001, job, capsys):
+    job(spark, sf001).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Scan" in plan
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan
 
