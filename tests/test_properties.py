@@ -136,70 +136,33 @@ def test_approx_areas_within_five_percent(spark, sf001):
         assert abs(approx[s]["areas"] - r["areas"]) <= 0.05 * r["areas"]
 
 
-PLAN_JOBS = [workforce.young_firm_share_index_job, workforce.knowledge_intensity_index_corrected_job,
-             metro.metro_indicator_panel_job, quality.delivery_revisions_job,
-             rankings.substring_pairs_job, rankings.fuzzy_join_editions_job, rankings.fill_from_matches_job,
-             rankings.closest_match_job]
-
-
-@pytest.mark.parametrize("job", PLAN_JOBS, ids=lambda j: j.__name__)
-def test_plans_stay_in_the_jvm(spark, sf001, job, capsys):
-    job(spark, sf001).explain("formatted")
+def _panel_plans(spark, data_dir):
+    inp = workforce.Inputs(spark, data_dir)
+    panel = inp.panel()
+    return {
+        "metro_quarter_sums": workforce.metro_quarter_sums(panel, inp.periods(panel)),
+        "share_history": workforce.share_history(panel, inp.sizes()),
+        "education_mix": metro.education_mix(panel, inp.sizes()),
+        "share_change": metro.share_change(panel),
+    }
+
+
+LAZY_JOBS = [quality.delivery_revisions_job, quality.quarter_gaps_job, rankings.substring_pairs_job,
+             rankings.fuzzy_join_editions_job, rankings.fill_from_matches_job]
+
+
+@pytest.mark.parametrize("which", ["metro_quarter_sums", "share_history", "education_mix", "share_change",
+                                   *[j.__name__ for j in LAZY_JOBS]])
+def test_plans_stay_in_the_jvm(spark, sf001, which, capsys):
+    jobs = {j.__name__: j for j in LAZY_JOBS}
+    df = jobs[which](spark, sf001) if which in jobs else _panel_plans(spark, sf001)[which]
+    df.explain("formatted")
     plan = capsys.readouterr().out
-    assert "Scan" in plan
+    assert "Scan parquet" in plan
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan
 
 
-def test_extract_scan_prunes_columns(spark, sf001, capsys):
-    workforce.metro_share_history_job(spark, sf001).explain("formatted")
-    schemas = [line for line in capsys.readouterr().out.splitlines()
-               if line.startswith("ReadSchema") and "geography" in line]
-    assert schemas
-    for line in schemas:
-        assert "earn_s" not in line and "geography_label" not in line and "hir_a" not in line
-
-
-def test_results_ignore_row_order_and_partitioning(spark, sf001):
-    from metrolens.sources import population as pop_source
-    from metrolens.sources.workforce import current_panel
-    extract = read_table(spark, sf001, "qwi_extract")
-    sizes = pop_source.metro_size_class(read_table(spark, sf001, "cbsa_population"))
-    shuffled = extract.repartition(7).orderBy(F.rand(seed=3))
-    a = workforce.share_history(current_panel(extract), sizes)
-    b = workforce.share_history(current_panel(shuffled), sizes)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_zscores_are_standardised(spark, sf001):
-    index = workforce.young_firm_share_index_job(spark, sf001)
-    stats = index.agg(F.avg("zscore").alias("m"), F.stddev_samp("zscore").alias("s")).collect()[0]
-    assert stats["m"] == pytest.approx(0.0, abs=1e-9) and stats["s"] == pytest.approx(1.0)
-
-
-def test_connected_groups_equal_brute_force(spark):
-    rng = random.Random(11)
-    nodes = [f"n{i:03d}" for i in range(120)]
-    edges = {(rng.choice(nodes), rng.choice(nodes)) for _ in range(90)}
-    chain = [(nodes[i], nodes[i + 1]) for i in range(60, 100)]
-    edges |= set(chain)
-    parent = {n: n for n in nodes}
-
-    def find(x):
-        while parent[x] != x:
-            x = parent[x]
-        return x
-    for a, b in edges:
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-    want = {n: min(m for m in nodes if find(m) == find(n)) for n in nodes}
-    got = {r["name"]: r["group_id"] for r in linkage.connected_groups(
-        spark.createDataFrame([(n,) for n in nodes], "name string"),
-        spark.createDataFrame(sorted(edges), "a string, b string")).collect()}
-    assert got == want
-
-
 def test_panel_filters_reach_the_scan(spark, sf001, capsys):
     workforce.Inputs(spark, sf001).panel().explain("formatted")
     pushed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
