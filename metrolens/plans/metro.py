@@ -197,6 +197,21 @@ def unmatched_geographies(panel: DataFrame, population: DataFrame, sizes: DataFr
     return flagged.select("geography", "CBSACode", reason.alias("reason"), "rows")
 
 
+def state_part_shares(panel: DataFrame, periods: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Pooled young-firm share of each metro's state part at its state's vintage year.
+
+    The parts a metro's published index rows are pooled from: a metro whose
+    parts carry different vintages shows one row per part and vintage.
+    """
+    sums = wf.vintage_rows(panel, periods).groupBy("geography", "year").agg(
+        wf.sum0(emp0(), is_young()).alias("young_emp"), wf.sum0(emp0(), is_all_ages()).alias("all_emp"))
+    rows = sums.withColumn("CBSACode", area_code("geography"))
+    share = F.try_divide(F.lit(100.0) * F.col("young_emp"), F.col("all_emp"))
+    return wf.with_sizes(rows, sizes).select(
+        "CBSACode", "geography", F.col("year").alias("vintage"), "MetroSize", "young_emp", "all_emp",
+        share.alias("YF_Emp_Share"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def share_change_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -290,3 +305,10 @@ def unmatched_geographies_job(spark: SparkSession, source_dir: str) -> DataFrame
     """Panel geographies the size join drops, marked micropolitan or missing from the population file."""
     inp = Inputs(spark, source_dir)
     return unmatched_geographies(inp.panel(), inp.table("cbsa_population"), inp.sizes())
+
+
+def state_part_shares_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pooled young-firm share of every metro state part at its state's vintage year."""
+    inp = Inputs(spark, source_dir)
+    panel = inp.panel()
+    return state_part_shares(panel, inp.periods(panel), inp.sizes())
