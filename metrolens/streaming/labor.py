@@ -42,7 +42,7 @@ class LaborStream:
 
 
 def response_stream(spark: SparkSession, landing_dir: str, glob: str = "labor_responses*.parquet",
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int = 50) -> DataFrame:
     """Stored labor responses landing in ``landing_dir`` as a stream, a few files per micro-batch."""
     return (spark.readStream.schema(LABOR_RESPONSES).option("pathGlobFilter", glob).option("recursiveFileLookup", True)
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))

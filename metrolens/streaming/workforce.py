@@ -29,7 +29,7 @@ SHARE_COLUMNS = ["CBSACode", "year", "MetroSize", "young_emp", "all_emp", "YF_Em
 
 
 def delivery_stream(spark: SparkSession, landing_dir: str, glob: str = "qwi_extract*.parquet",
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int = 50) -> DataFrame:
     """Extract deliveries in ``landing_dir`` as a stream, a few files per micro-batch."""
     return (spark.readStream.schema(WORKFORCE_EXTRACT).option("pathGlobFilter", glob).option("recursiveFileLookup", True)
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))

@@ -36,11 +36,11 @@ def test_panel_and_shares_stream_equal_batch(spark, odd):
     job = WorkforceStream(out, sizes)
     for k in first:
         ranked.filter(F.col("_k") == k).drop("_k").write.parquet(f"{landing}/qwi_extract_{k}.parquet")
-    job.run(delivery_stream(spark, landing, glob="*.parquet"), ckpt)
+    job.run(delivery_stream(spark, landing, glob="*.parquet", files_per_batch=1), ckpt)
     for k in second:
         ranked.filter(F.col("_k") == k).drop("_k").write.parquet(f"{landing}/qwi_extract_{k}.parquet")
     ranked.filter(F.col("_k") == 3).drop("_k").write.parquet(f"{landing}/qwi_extract_3_again.parquet")
-    job.run(delivery_stream(spark, landing, glob="*.parquet"), ckpt)
+    job.run(delivery_stream(spark, landing, glob="*.parquet", files_per_batch=1), ckpt)
 
     expected_panel = current_panel(extract).select(*job.read_panel(spark).columns)
     assert_same_rows(job.read_panel(spark), expected_panel.toPandas())
@@ -55,5 +55,5 @@ def test_labor_stream_equals_batch(spark, sf001):
     ids = sorted(r.request_id for r in responses.select("request_id").collect())
     for i in reversed(ids):
         responses.filter(F.col("request_id") == i).write.parquet(f"{landing}/labor_responses_{i}.parquet")
-        job.run(response_stream(spark, landing, glob="*.parquet"), ckpt)
+        job.run(response_stream(spark, landing, glob="*.parquet", files_per_batch=1), ckpt)
     assert_same_rows(job.read(spark), labor_src.observations(responses).toPandas())
