@@ -1,8 +1,9 @@
 """Shared fixtures: one local Spark session and the test-data folders.
 
 The folder holding the ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd``
-table sets comes from ``TEST_DATA_DIR``.  The session gets a fresh
-checkpoint folder of its own, since a local test run has no cluster folder.
+table sets comes from ``TEST_DATA_DIR``.  The session gets fresh
+checkpoint and output folders of its own, since a local test run has no
+cluster folders.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("metrolens-tests", master="local[4]", shuffle_partitions=4,
-                            extra_conf={"spark.driver.memory": "4g"})
+                            extra_conf={"spark.driver.memory": "4g",
+                                        "spark.metrolens.output.dir": tempfile.mkdtemp(prefix="metrolens-out-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="metrolens-ckpt-"))
