@@ -56,14 +56,18 @@ def ranking_history(merged: DataFrame, groups: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("name")).alias("members")).drop("group_id")
 
 
-def metro_codes(merged: DataFrame, population: DataFrame, threshold: float = 90.0) -> DataFrame:
+def metro_codes(merged: DataFrame, population: DataFrame, threshold: float = 90.0,
+                groups: DataFrame | None = None) -> DataFrame:
     """Metro code of each ranked name, matched to the population file's metro names.
 
     Population names read ``City-A-City-B, ST-ST Metro Area``; ranked names
     ``CityACityB,ST``.  Both are normalised the same way.  A name whose city
     part and one of whose states agree exactly is an ``exact`` match; the
     rest are matched on the city part within their state by whole-string
-    similarity at or above ``threshold`` (``fuzzy``).
+    similarity at or above ``threshold`` (``fuzzy``).  With ``groups`` (from
+    ``name_link_groups``), a name still unmatched takes the smallest code
+    matched by another member of its group (``group``), so a renamed metro
+    inherits the code of its earlier or later name.
     """
     metros = population.filter(F.col("LSAD") == METRO_AREA).select(
         F.col("CBSA").alias("CBSACode"),
@@ -85,6 +89,14 @@ def metro_codes(merged: DataFrame, population: DataFrame, threshold: float = 90.
         F.max("score").alias("score"))
     matched = (exact.withColumn("match_kind", F.lit("exact")).withColumn("score", F.lit(100.0))
                .unionByName(fuzzy.withColumn("match_kind", F.lit("fuzzy"))))
+    if groups is not None:
+        group_codes = (matched.join(groups, "name").groupBy("group_id")
+                       .agg(F.min("CBSACode").alias("CBSACode")))
+        inherited = (merged.select("name").join(matched.select("name"), "name", "left_anti")
+                     .join(groups, "name").join(group_codes, "group_id")
+                     .select("name", "CBSACode", F.lit("group").alias("match_kind"),
+                             F.lit(None).cast("double").alias("score")))
+        matched = matched.unionByName(inherited)
     return merged.select("name").join(matched, "name", "left").select(
         "name", "CBSACode", "match_kind", "score")
 
@@ -169,5 +181,7 @@ def fuzzy_join_editions_job(spark: SparkSession, source_dir: str, threshold: flo
 
 
 def ranking_metro_codes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Metro code of each ranked name, matched exactly or by similarity within its state."""
-    return metro_codes(_merged(spark, source_dir), read_table(spark, source_dir, "cbsa_population"))
+    """Metro code of each ranked name: exact, by similarity within its state, or from its linked group."""
+    merged = _merged(spark, source_dir).checkpoint()
+    groups = linkage.connected_groups(merged, name_pairs(merged))
+    return metro_codes(merged, read_table(spark, source_dir, "cbsa_population"), groups=groups)

@@ -73,3 +73,16 @@ def test_refresh_continues_after_a_failed_job(spark, sf001, tmp_path):
                              "national_intensity_trend", "young_firm_share_index", "knowledge_intensity_index"]
     assert outcome["regional_table"] is None
     assert all(outcome[j] and outcome[j] > 0 for j in list(outcome)[1:])
+
+
+def test_renamed_metros_inherit_codes_from_their_group(spark):
+    population = spark.createDataFrame([
+        ("10001", "Riverton, ZZ Metro Area", "Metropolitan Statistical Area")],
+        "CBSA string, NAME string, LSAD string")
+    merged = spark.createDataFrame([("Riverton,ZZ",), ("RivertonLakeside,ZZ",), ("Elsewhere,ZZ",)], "name string")
+    groups = spark.createDataFrame([("Riverton,ZZ", "Riverton,ZZ"), ("RivertonLakeside,ZZ", "Riverton,ZZ"),
+                                    ("Elsewhere,ZZ", "Elsewhere,ZZ")], "name string, group_id string")
+    got = {r["name"]: (r["CBSACode"], r["match_kind"])
+           for r in rankings.metro_codes(merged, population, 95.0, groups).collect()}
+    assert got == {"Riverton,ZZ": ("10001", "exact"), "RivertonLakeside,ZZ": ("10001", "group"),
+                   "Elsewhere,ZZ": (None, None)}
