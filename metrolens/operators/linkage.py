@@ -131,11 +131,12 @@ def fuzzy_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     """Left rows with ``matched_key`` and ``score``: the best right key scoring at least ``threshold``.
 
     Score is ``levenshtein_ratio``; ties go to the smallest right key; many
-    left rows may share a match.  Needs ``threshold > 50`` so the segment
-    filter can rule candidates out; every pair reaching the cutoff is found.
+    left rows may share a match.  Every pair reaching a positive cutoff is
+    found: when the edit budget reaches the key's length the segments are
+    single characters, and keys sharing no character score 0.
     """
-    if threshold <= 50:
-        raise ValueError("fuzzy_join needs a cutoff above 50; use closest_match for weaker matches")
+    if threshold <= 0:
+        raise ValueError("fuzzy_join needs a positive cutoff; use closest_match to rank every candidate")
     lk = left.select(F.col(left_key).alias("_l")).where(F.col("_l").isNotNull()).distinct()
     rk = right.select(F.col(right_key).alias("_r")).where(F.col("_r").isNotNull()).distinct()
     # Largest edit distance any left key may have to this right key and still reach the cutoff.

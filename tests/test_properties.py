@@ -62,7 +62,7 @@ def test_substring_pairs_equal_all_pairs(spark, seed):
     assert got == want
 
 
-@pytest.mark.parametrize("seed,threshold", [(4, 90.0), (5, 75.0), (6, 60.0)])
+@pytest.mark.parametrize("seed,threshold", [(4, 90.0), (5, 75.0), (6, 60.0), (8, 40.0), (9, 10.0)])
 def test_fuzzy_join_equals_brute_force(spark, seed, threshold):
     names = random_names(seed, 50)
     rng = random.Random(seed)
