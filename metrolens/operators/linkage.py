@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.functions.similarity import levenshtein_ratio, partial_ratio, shares_substring
+from metrolens.session import materialize
 
 GRAM = 5
 
@@ -99,17 +100,17 @@ def connected_groups(nodes: DataFrame, edges: DataFrame, node: str = "name",
     group), which shortens long chains quickly.  Rounds run until no label
     changes; every round is checkpointed.
     """
-    undirected = (edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-                  .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v")))
-                  .distinct().checkpoint())
-    labels = nodes.select(F.col(node).alias("u")).distinct().withColumn("g", F.col("u")).checkpoint()
+    undirected = materialize(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
+                             .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v")))
+                             .distinct())
+    labels = materialize(nodes.select(F.col(node).alias("u")).distinct().withColumn("g", F.col("u")))
     while True:
         offers = undirected.join(labels, "u").select(F.col("v").alias("u"), "g")
         spread = (labels.unionByName(offers).groupBy("u").agg(F.min("g").alias("g"))
                   .join(labels.select("u"), "u", "left_semi"))
         hop = spread.select(F.col("u").alias("g"), F.col("g").alias("g2"))
-        updated = (spread.join(hop, "g", "left")
-                   .select("u", F.least("g", F.coalesce("g2", "g")).alias("g")).checkpoint())
+        updated = materialize(spread.join(hop, "g", "left")
+                              .select("u", F.least("g", F.coalesce("g2", "g")).alias("g")))
         changed = updated.join(labels.withColumnRenamed("g", "old"), "u").filter(
             F.col("g") != F.col("old")).limit(1).count()
         labels = updated
@@ -210,10 +211,10 @@ def closest_match(names: DataFrame, candidates: DataFrame, name: str = "name",
     only unsettled names go on to lower levels, and the last level (any
     score above ``threshold``) sees just the names unlike every candidate.
     """
-    cands = candidates.select(F.col(name).alias("r")).where(F.col("r").isNotNull()).distinct().checkpoint()
+    cands = materialize(candidates.select(F.col(name).alias("r")).where(F.col("r").isNotNull()).distinct())
     left = names.select(F.col(name).alias("l")).where(F.col("l").isNotNull()).distinct()
     exact = left.join(cands, left["l"] == cands["r"], "left_semi")
-    open_names = left.join(cands, left["l"] == cands["r"], "left_anti").checkpoint()
+    open_names = materialize(left.join(cands, left["l"] == cands["r"], "left_anti"))
     settled = []
     for level in [lv for lv in levels if lv > threshold] + [None]:
         if open_names.isEmpty():
@@ -229,9 +230,9 @@ def closest_match(names: DataFrame, candidates: DataFrame, name: str = "name",
         scored = pairs.withColumn("score", partial_ratio("l", "r")).filter(keep)
         best = scored.groupBy("l").agg(F.min_by(F.struct("r", "score"),
                                                 F.struct(-F.col("score"), F.col("r"))).alias("m"))
-        best = best.select("l", F.col("m.r").alias("match"), F.col("m.score").alias("score")).checkpoint()
+        best = materialize(best.select("l", F.col("m.r").alias("match"), F.col("m.score").alias("score")))
         settled.append(best)
-        open_names = open_names.join(best, "l", "left_anti").checkpoint()
+        open_names = materialize(open_names.join(best, "l", "left_anti"))
     unmatched = open_names.select("l", F.lit(None).cast("string").alias("match"),
                                   F.lit(None).cast("double").alias("score"))
     exact_rows = exact.select("l", F.lit(None).cast("string").alias("match"),

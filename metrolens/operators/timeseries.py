@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrolens.functions.columns import truncate_toward_zero
-from metrolens.session import checkpoint_root
+from metrolens.session import materialize
 
 
 def growth(current: Column, previous: Column) -> Column:
@@ -34,16 +34,6 @@ def period_change(df: DataFrame, keys: list[str], time: str, value: str,
     return df.withColumn(out or f"{value}_{kind}", expr)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
-
-    Used before a table is read twice (rows and their moments), so the plan
-    that produced it runs once and the lineage is cut.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def zscore(df: DataFrame, value: str, out: str = "zscore", materialized: bool = False) -> DataFrame:
     """``(x - mean) / sample standard deviation`` over all rows of ``df``.
 

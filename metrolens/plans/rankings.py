@@ -15,7 +15,7 @@ from metrolens.functions.columns import extract_state, normalize_name
 from metrolens.operators import linkage
 from metrolens.operators.joins import broadcast_if_small
 from metrolens.schemas import METRO_AREA
-from metrolens.session import table_path
+from metrolens.session import materialize, table_path
 from metrolens.sources.rankings import EDITIONS, ranking_tables
 from metrolens.sources.sinks import write_table
 from metrolens.sources.tables import read_table
@@ -152,9 +152,9 @@ def name_link_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ranking_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Linked ranking table, also written as headered CSV (members joined by ``|``)."""
-    merged = _merged(spark, source_dir, with_presence=True).checkpoint()
+    merged = materialize(_merged(spark, source_dir, with_presence=True))
     groups = linkage.connected_groups(merged, name_pairs(merged))
-    history = ranking_history(merged, groups).checkpoint()
+    history = materialize(ranking_history(merged, groups))
     write_table(history.withColumn("members", F.array_join("members", "|")),
                 table_path(spark, "ranking_history"), fmt="csv")
     return history
@@ -182,6 +182,6 @@ def fuzzy_join_editions_job(spark: SparkSession, source_dir: str, threshold: flo
 
 def ranking_metro_codes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Metro code of each ranked name: exact, by similarity within its state, or from its linked group."""
-    merged = _merged(spark, source_dir).checkpoint()
+    merged = materialize(_merged(spark, source_dir))
     groups = linkage.connected_groups(merged, name_pairs(merged))
     return metro_codes(merged, read_table(spark, source_dir, "cbsa_population"), groups=groups)

@@ -4,16 +4,16 @@ Published tables and quarantines are written below ``spark.metrolens.output.dir`
 when set, else below the session's warehouse folder
 (``spark.sql.warehouse.dir``), where managed tables live.  Streaming
 checkpoints and lineage cuts go below the folder named by
-``spark.checkpoint.dir``.  Both must be visible to every executor.  The
-library never invents a machine-local folder: callers such as tests set the
-checkpoint folder themselves when the cluster has not.
+``spark.checkpoint.dir``, or below the output root when the cluster names
+none.  Both must be visible to every executor; the library never invents a
+machine-local temporary folder.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.metrolens.output.dir"
 
@@ -52,18 +52,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Read from the running context first (``setCheckpointDir``), then from
-    ``spark.checkpoint.dir``.  Raises when neither is set, because a job
-    that must survive executor loss needs a shared folder to write to.
+    ``spark.checkpoint.dir``.  When neither is set, the session's output
+    root (the warehouse, shared by every executor) gets a ``_checkpoints``
+    folder, which becomes the context's checkpoint folder.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-            found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach")
+        found = spark.conf.get("spark.checkpoint.dir", None) or f"{output_root(spark)}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(found)
+        found = spark.sparkContext.getCheckpointDir()
     return found.rstrip("/")
 
 
@@ -88,3 +85,14 @@ def checkpoint_path(spark: SparkSession, name: str) -> str:
 def stream_name(name: str, source: str) -> str:
     """Per-source name of a streaming job, so each landing folder keeps its own state."""
     return f"{name}-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a result is read more than once or a loop would otherwise
+    grow its lineage: the plan that produced it runs once, and a lost
+    executor recomputes from the written copy.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
