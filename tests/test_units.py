@@ -316,3 +316,26 @@ def test_quarter_spine_spans_each_entity(spark):
     df = spark.createDataFrame([("a", 2020, 3), ("a", 2021, 2), ("b", 2019, 4)], "g string, year int, quarter int")
     got = sorted((r["g"], r["year"], r["quarter"]) for r in quarter_spine(df, ["g"]).collect())
     assert got == [("a", 2020, 3), ("a", 2020, 4), ("a", 2021, 1), ("a", 2021, 2), ("b", 2019, 4)]
+
+
+def test_manifest_sync_statuses(spark):
+    from metrolens.plans.manifests import sync_status, synced_current_set
+    a = '{"quarters": ["2020.1"], "worker_attributes": {"attr2": ["E0"]}}'
+    a_reordered = '{"worker_attributes": {"attr2": ["EO"]}, "quarters": ["2020.1"]}'
+    b = '{"quarters": ["2021.1"]}'
+    c = '{"quarters": ["2022.1"]}'
+    t = [T0 + dt.timedelta(days=i) for i in range(5)]
+    files = spark.createDataFrame([
+        ("current", "one.qwi", t[0], a), ("current", "two.qwi", t[0], b),
+        ("incoming", "copy_of_one.qwi", t[1], a_reordered),   # same content, another name
+        ("incoming", "two.qwi", t[1], b), ("incoming", "two.qwi", t[2], c),   # latest copy changes it
+        ("incoming", "three.qwi", t[3], c),
+    ], "folder string, file_name string, saved_at timestamp_ntz, body string")
+    status = sync_status(files)
+    got = {r["file_name"]: (r["status"], r["all_matched"]) for r in status.collect()}
+    assert got == {"copy_of_one.qwi": ("duplicate", False), "two.qwi": ("updated", False),
+                   "three.qwi": ("new", False)}
+    saved = {r["file_name"]: r["body"] for r in synced_current_set(files, status).collect()}
+    assert saved == {"one.qwi": a, "two.qwi": c, "three.qwi": c}
+    only_copies = files.filter(~F.col("file_name").isin("two.qwi", "three.qwi"))
+    assert {r["all_matched"] for r in sync_status(only_copies).collect()} == {True}
