@@ -339,3 +339,42 @@ def test_manifest_sync_statuses(spark):
     assert saved == {"one.qwi": a, "two.qwi": c, "three.qwi": c}
     only_copies = files.filter(~F.col("file_name").isin("two.qwi", "three.qwi"))
     assert {r["all_matched"] for r in sync_status(only_copies).collect()} == {True}
+
+
+def test_regional_values_and_parameter_lookups(spark):
+    from metrolens.plans.regional import regional_growth, regional_table
+    from metrolens.sources import regional as regional_src
+
+    def body(rows):
+        return json.dumps({"BEAAPI": {"Results": {"Data": [
+            {"GeoFips": g, "GeoName": "A, ZZ", "TimePeriod": y, "DataValue": v} for g, y, v in rows]}}})
+    responses = spark.createDataFrame([
+        (1, T0, "CAGDP9", 1, "2017,2018", 200, body([("10000", "2017", "1,000"), ("10000", "2018", "(D)")])),
+        (2, T0 + dt.timedelta(hours=1), "CAGDP9", 1, "2017,2018", 200,
+         body([("10000", "2019", "1,100"), ("10000", "2017", "900")])),
+        # Made-up failed call for the test.
+        (3, T0, "CAGDP9", 1, "2017", 503, "<html>Service Unavailable</html>"),
+    ], "request_id bigint, requested_at timestamp_ntz, table_name string, line_code int, years string, "
+       "http_status int, body string")
+    obs = regional_src.observations(responses)
+    growth_rows = {r["year"]: (r["value"], r["growth"]) for r in regional_growth(obs).collect()}
+    assert growth_rows[2017] == (900.0, None) and growth_rows[2018] == (None, None)
+    assert growth_rows[2019][0] == 1100.0 and growth_rows[2019][1] is None
+    table = regional_table(obs).collect()[0]
+    assert (table["2017"], table["2018"], table["2019"]) == ("900", "(D)", "1,100")
+    assert [r["request_id"] for r in regional_src.failed_requests(responses).collect()] == [3]
+
+    lookups = spark.createDataFrame([
+        (1, "Year", json.dumps({"BEAAPI": {"Results": {"ParamValue": [{"Key": "2017"}, {"Key": "2017"}]}}})),
+        (2, "LineCode", json.dumps({"BEAAPI": {"Results": {"Error": {"APIErrorCode": "40"}}}}))],
+        "request_id bigint, parameter_name string, body string")
+    values = [(r["key"], r["description"]) for r in regional_src.parameter_values(lookups).collect()]
+    assert values == [("2017", None), ("2017", None)]
+
+
+def test_series_requests_from_repeated_counties(spark):
+    counties = spark.createDataFrame([(1001, "A", "AL"), (1001, "A", "AL"), (None, "B", "AK"), (123456, "C", "ZZ")],
+                                     "fips int, county_name string, state_abbr string")
+    got = sorted((r["series_id"], r["measure"]) for r in labor_src.series_requests(counties).collect())
+    assert got == [("ENU0100110010", "employment"), ("ENU0100150010", "wage"),
+                   ("ENU12345610010", "employment"), ("ENU12345650010", "wage")]
