@@ -38,7 +38,9 @@ class LaborStream:
         query.awaitTermination()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.table.read(spark).select(*src.OBSERVATION_KEY, "period_name", "value", "request_id")
+        """The observation table (empty before any response has landed)."""
+        empty = src.observation_rows(spark.createDataFrame([], LABOR_RESPONSES))
+        return self.table.read(spark, empty).select(*src.OBSERVATION_KEY, "period_name", "value", "request_id")
 
 
 def response_stream(spark: SparkSession, landing_dir: str, glob: str = "labor_responses*.parquet",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,5 +51,9 @@ class LogUpsert:
         write_partitions(current.select(*self.columns()), self.table_path, [self.partition])
         return touched
 
-    def read(self, spark) -> DataFrame:
-        return spark.read.parquet(self.table_path).select(*self.columns())
+    def read(self, spark, like: DataFrame) -> DataFrame:
+        """The table, or an empty one shaped like ``like`` before any batch has landed."""
+        try:
+            return spark.read.parquet(self.table_path).select(*self.columns())
+        except AnalysisException:
+            return like.limit(0).select(*self.columns())

@@ -67,7 +67,7 @@ class WorkforceStream:
         spark = valid.sparkSession
         affected = broadcast_if_small(valid.select(
             area_code("geography").alias("CBSACode"), "year").distinct())
-        panel = (self.panel.read(spark).filter(F.col("year").isin(*years))
+        panel = (self.panel.read(spark, valid).filter(F.col("year").isin(*years))
                  .withColumn("CBSACode", area_code("geography"))
                  .join(affected, ["CBSACode", "year"], "left_semi").drop("CBSACode"))
         fresh = share_history(panel, self.sizes).select(*SHARE_COLUMNS)
@@ -87,10 +87,17 @@ class WorkforceStream:
         query.awaitTermination()
 
     def read_panel(self, spark: SparkSession) -> DataFrame:
-        return self.panel.read(spark).select(*CELL, "emp", "file_name", "loaded_at")
+        """The current panel (empty before any delivery has landed)."""
+        empty = spark.createDataFrame([], WORKFORCE_EXTRACT)
+        return self.panel.read(spark, empty).select(*CELL, "emp", "file_name", "loaded_at")
 
     def read_shares(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.output_dir}/shares").select(*SHARE_COLUMNS)
+        """The current share table (empty before any delivery has landed)."""
+        try:
+            return spark.read.parquet(f"{self.output_dir}/shares").select(*SHARE_COLUMNS)
+        except AnalysisException:
+            empty = spark.createDataFrame([], WORKFORCE_EXTRACT)
+            return share_history(empty, self.sizes).select(*SHARE_COLUMNS).limit(0)
 
 
 def stream_workforce_extracts_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -57,3 +57,17 @@ def test_labor_stream_equals_batch(spark, sf001):
         responses.filter(F.col("request_id") == i).write.parquet(f"{landing}/labor_responses_{i}.parquet")
         job.run(response_stream(spark, landing, glob="*.parquet", files_per_batch=1), ckpt)
     assert_same_rows(job.read(spark), labor_src.observations(responses).toPandas())
+
+
+def test_streams_over_an_empty_landing_folder(spark, sf001):
+    from metrolens.sources import population as pop_source
+    landing = tempfile.mkdtemp(prefix="landing-")
+    sizes = pop_source.metro_size_class(read_table(spark, sf001, "cbsa_population"))
+    job = WorkforceStream(tempfile.mkdtemp(prefix="stream-out-"), sizes)
+    job.run(delivery_stream(spark, landing, glob="*.parquet"), tempfile.mkdtemp(prefix="stream-ckpt-"))
+    assert job.read_panel(spark).count() == 0 and job.read_shares(spark).count() == 0
+    assert job.read_panel(spark).columns == ["geography", "year", "quarter", "firmage_label",
+                                             "education_label", "emp", "file_name", "loaded_at"]
+    labor = LaborStream(tempfile.mkdtemp(prefix="stream-out-"))
+    labor.run(response_stream(spark, landing, glob="*.parquet"), tempfile.mkdtemp(prefix="stream-ckpt-"))
+    assert labor.read(spark).count() == 0
