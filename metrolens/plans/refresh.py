@@ -22,7 +22,7 @@ from metrolens.session import table_path
 from metrolens.sources import labor as labor_src
 from metrolens.sources import regional as regional_src
 from metrolens.sources import workforce as wf_source
-from metrolens.sources.sinks import write_and_read
+from metrolens.sources.sinks import write_and_read, write_table
 from metrolens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -113,5 +113,10 @@ class Refresh:
 
 
 def refresh_all_outputs_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run every published job in turn; one row per job with the rows it wrote (NULL if it failed)."""
-    return spark.createDataFrame(Refresh(spark, source_dir).run(), OUTCOME)
+    """Run every published job in turn; one row per job with the rows it wrote (NULL if it failed).
+
+    The outcome is also written as the ``refresh_outcomes`` table.
+    """
+    outcome = spark.createDataFrame(Refresh(spark, source_dir).run(), OUTCOME)
+    write_table(outcome, table_path(spark, "refresh_outcomes"))
+    return outcome
