@@ -9,7 +9,11 @@ metro-area indicators.  Every job is a lazy Spark DataFrame plan:
 * ``operators`` - DataFrame -> DataFrame building blocks (latest delivery,
   pivots, lags, trend projection, z-scores, record linkage)
 * ``plans``     - the published tables and data-quality reports
-* ``streaming`` - incremental versions of the panel and share jobs
+* ``streaming`` - incremental versions of the panel, share and labor jobs
+
+Every table has a ``<name>_job(spark, source_dir)`` function in ``plans`` or
+``streaming``; ``python -m metrolens JOB SOURCE_DIR`` runs one from the
+command line.
 """
 
 __version__ = "0.1.0"
