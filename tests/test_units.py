@@ -378,3 +378,26 @@ def test_series_requests_from_repeated_counties(spark):
     got = sorted((r["series_id"], r["measure"]) for r in labor_src.series_requests(counties).collect())
     assert got == [("ENU0100110010", "employment"), ("ENU0100150010", "wage"),
                    ("ENU12345610010", "employment"), ("ENU12345650010", "wage")]
+
+
+def test_column_helpers_edge_cases(spark):
+    from metrolens.functions import (
+        extract_state, normalize_name, period_date, period_label, series_id, to_number,
+    )
+    df = spark.createDataFrame([
+        (2017, "March", "12,345", "Port-\nSmith, ZZ ", 1001),
+        (2017, "Annual", "(D)", "NoComma", 99),
+        (None, None, None, None, None),
+    ], "year int, month string, value string, name string, fips int")
+    rows = df.select(
+        period_label("year", "month").alias("label"),
+        period_date(period_label("year", "month")).alias("date"),
+        to_number("value", thousands=True).alias("n"),
+        normalize_name("name").alias("norm"),
+        extract_state("name").alias("state"),
+        series_id("fips", "10010").alias("sid")).collect()
+    assert rows[0]["label"] == "2017-March" and str(rows[0]["date"]) == "2017-03-01"
+    assert rows[0]["n"] == 12345.0 and rows[0]["norm"] == "PortSmith,ZZ" and rows[0]["state"] == "ZZ"
+    assert rows[0]["sid"] == "ENU0100110010"
+    assert rows[1]["date"] is None and rows[1]["n"] is None and rows[1]["state"] is None
+    assert rows[2]["n"] is None and rows[2]["state"] is None and rows[2]["norm"] is None
