@@ -401,3 +401,17 @@ def test_column_helpers_edge_cases(spark):
     assert rows[0]["sid"] == "ENU0100110010"
     assert rows[1]["date"] is None and rows[1]["n"] is None and rows[1]["state"] is None
     assert rows[2]["n"] is None and rows[2]["state"] is None and rows[2]["norm"] is None
+
+
+def test_pivot_strict_and_union_aligned(spark):
+    from metrolens.operators.reshape import pivot_strict, union_aligned
+    rows = spark.createDataFrame([("g", "2017", "1"), ("g", "2018", "2")], "k string, p string, v string")
+    wide = pivot_strict(rows, ["k"], "p", ["2017", "2018", "2019"], "v").collect()[0]
+    assert (wide["2017"], wide["2018"], wide["2019"]) == ("1", "2", None)
+    doubled = rows.unionByName(spark.createDataFrame([("g", "2017", "9")], rows.schema))
+    with pytest.raises(Exception, match="duplicate cell"):
+        pivot_strict(doubled, ["k"], "p", ["2017"], "v").collect()
+    a = spark.createDataFrame([(1, "x")], "id int, a string")
+    b = spark.createDataFrame([(2, 3.5)], "id int, b double")
+    out = sorted(union_aligned(a, b).collect(), key=lambda r: r["id"])
+    assert [tuple(r) for r in out] == [(1, "x", None), (2, None, 3.5)]
