@@ -415,3 +415,17 @@ def test_pivot_strict_and_union_aligned(spark):
     b = spark.createDataFrame([(2, 3.5)], "id int, b double")
     out = sorted(union_aligned(a, b).collect(), key=lambda r: r["id"])
     assert [tuple(r) for r in out] == [(1, "x", None), (2, None, 3.5)]
+
+
+def test_asof_prior_skips_same_time_rows_and_null_rates_count_zero(spark):
+    from metrolens.operators.timeseries import asof_prior, compound_percent
+    df = spark.createDataFrame([("a", 2018, 1.0), ("a", 2020, 2.0), ("a", 2020, 3.0), ("a", 2021, None)],
+                               "k string, t int, v double")
+    got = sorted((r["t"], r["v"], r["prior_time"], r["prior_value"]) for r in
+                 asof_prior(df, "k", "t", "v").collect() if r["v"] != 1.0)
+    assert [(t, pt) for t, _, pt, _ in got] == [(2020, 2018), (2020, 2018), (2021, 2020)]
+    rates = spark.createDataFrame([(100.0,)], "start double").select(
+        "start", F.array(F.struct(F.lit(2020).alias("year"), F.lit(None).cast("double").alias("pct")),
+                         F.struct(F.lit(2021).alias("year"), F.lit(10.0).alias("pct"))).alias("rates"))
+    value = rates.select(compound_percent(F.col("start"), F.col("rates"), F.lit(2019), F.lit(2021))).collect()[0][0]
+    assert value == pytest.approx(110.0)
