@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metrolens.llm.sampling import sampled
+
 #: Short notices by licence family.
 NOTICES = {
     "MIT": [
@@ -54,7 +56,7 @@ WORD = re.compile(r"[^\W_]+")
 #: Words of the shingles that confirm a notice, and the share of its shingles that a paragraph must have.
 SHINGLE_WORDS, LEAST_SHARE = 5, 0.8
 LEAST_CHANCE = 0.5
-#: Ordinary paragraphs that the classifier learns from, at most.
+#: Ordinary paragraphs that the classifier learns from, about.
 MAX_SAMPLE = 5_000
 
 
@@ -134,7 +136,7 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) ->
     texts give no row, repeated rows repeated ones; other columns are
     ignored.
     """
-    lines = (docs.orderBy(F.xxhash64("text")).limit(MAX_SAMPLE).select(F.split("text", "\n")[0].alias("line"))
+    lines = (sampled(docs, "doc_id", MAX_SAMPLE).select(F.split("text", "\n")[0].alias("line"))
              .filter("line != ''").collect())
     confirming = {family: [shingles(words_of(t)) for t in texts] for family, texts in notices.items()}
     known = {s for sets in confirming.values() for one in sets for s in one}

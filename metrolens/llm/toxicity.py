@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metrolens.llm.sampling import sampled
+
 WORD = re.compile(r"[^\W\d_]+")
 #: Word beginnings of these lengths stand for words with other endings.
 STEMS = (4, 5, 6, 7, 8)
@@ -36,7 +38,7 @@ MAX_CANDIDATES = 5_000
 MIN_PRECISION = 0.8
 #: Lexicons that the found features are dealt to; each is a voter.
 LEXICONS = 6
-#: Labelled documents that the voters and the classifier are fitted on.
+#: Labelled documents that the voters and the classifier are fitted on, about.
 MAX_SAMPLE = 20_000
 TOXIC_FROM = 0.7
 #: Counts of so many features are handed on at once.
@@ -88,7 +90,7 @@ def candidates(train: DataFrame) -> tuple[list[str], float]:
     if not totals.get(1) or not totals.get(0):
         return [], 0.0
     rate = totals[1] / sum(totals.values())
-    counts = (train.mapInArrow(count, "feature string, clean long, toxic long").groupBy("feature")
+    counts = (train.select("text", "toxic").mapInArrow(count, "feature string, clean long, toxic long").groupBy("feature")
               .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
               .filter(F.col("clean") + F.col("toxic") >= MIN_DOCUMENTS))
     n = F.col("clean") + F.col("toxic")
@@ -158,13 +160,13 @@ def fit_linear(rows: list[list[int]], labels: np.ndarray, size: int) -> tuple[fl
 
 
 def fit(train: DataFrame) -> Model:
-    """Fit the model on labelled rows: text and toxic (0 or 1), other columns ignored.
+    """Fit the model on labelled rows: doc_id, text and toxic (0 or 1), other columns ignored.
 
-    The lexicons come from all rows, the rest from a fixed sample of at most
+    The lexicons come from all rows, the rest from a fixed sample of about
     20,000.  Without rows of both kinds every text scores near the share of
     toxic rows.
     """
-    train = train.filter("toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
+    train = train.filter("toxic IS NOT NULL").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     names, bar = candidates(train)
     place = {f: i for i, f in enumerate(names)}
 
@@ -175,7 +177,7 @@ def fit(train: DataFrame) -> Model:
                 "patterns": [[int(bool(p.search(t or ""))) for p in PATTERNS.values()] for t in batch["text"]],
                 "present": [in_context(t, place) for t in batch["text"]]})
 
-    sample = (train.orderBy(F.xxhash64("text")).limit(MAX_SAMPLE)
+    sample = (sampled(train, "doc_id", MAX_SAMPLE)
               .mapInPandas(look, "toxic int, patterns array<int>, present array<struct<feature: int, before: string>>").collect())
     if not sample:
         return Model(math.log(0.05), {})
