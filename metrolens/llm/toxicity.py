@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.llm.sampling import sampled
+from metrolens.session import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Word beginnings of these lengths stand for words with other endings.
@@ -162,8 +163,8 @@ def fit_linear(rows: list[list[int]], labels: np.ndarray, size: int) -> tuple[fl
 def fit(train: DataFrame) -> Model:
     """Fit the model on labelled rows: doc_id, text and toxic (0 or 1), other columns ignored.
 
-    The lexicons come from all rows, the rest from a fixed sample of about
-    20,000.  Without rows of both kinds every text scores near the share of
+    The lexicons come from all given rows, the rest from a sample of about
+    20,000 of them.  Without rows of both kinds every text scores near the share of
     toxic rows.
     """
     train = train.filter("toxic IS NOT NULL").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
@@ -227,8 +228,13 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled documents that aren't held out."""
-    return docs.select("doc_id", "text").join(labels.filter(~held_out()).select("doc_id", "toxic"), "doc_id")
+    """About 20,000 of the labelled documents that aren't held out, or all if there are fewer.
+
+    The labels are chosen first.  They are few enough to go to the documents,
+    whose texts thus aren't shuffled.
+    """
+    chosen = sampled(labels.filter(~held_out()).select("doc_id", "toxic"), "doc_id", MAX_SAMPLE)
+    return materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
