@@ -50,11 +50,11 @@ def series_id(fips: ColumnOrName, suffix: str) -> Column:
 
 
 def to_number(text: ColumnOrName, thousands: bool = False) -> Column:
-    """Text to double; text that is not a number (``-``, ``(D)``) becomes NULL."""
+    """Text in plain decimal or exponent notation to double; other text (``-``, ``(D)``, ``NaN``, ``12D``) gives NULL."""
     c = _col(text)
     if thousands:
         c = F.regexp_replace(c, ",", "")
-    return c.try_cast("double")
+    return F.when(c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), c.try_cast("double"))
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: float = 1.0) -> Column:

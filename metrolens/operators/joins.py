@@ -1,9 +1,7 @@
-"""Join helpers that broadcast a side only behind a size check.
+"""Join hints for sides whose size cannot grow with the data.
 
-``broadcast_if_small`` counts at most ``max_rows + 1`` rows of the
-candidate side (a cheap bounded job) and adds a broadcast hint only when it
-fits; otherwise the join is left to a shuffle join, with adaptive
-execution free to re-plan it at run time.
+Other joins carry no hint: adaptive execution picks the strategy from the
+sizes it measures.
 """
 
 from __future__ import annotations
@@ -11,19 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may have and still be shipped whole to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is proven small."""
-    return F.broadcast(df) if fits(df, max_rows) else df
-
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast hint for a side whose size is bounded by its key domain.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrolens.functions.columns import area_code, state_code
-from metrolens.operators.joins import bounded_broadcast, broadcast_if_small
+from metrolens.operators.joins import bounded_broadcast
 from metrolens.operators.reshape import pivot_first, pivot_sum
 from metrolens.operators.timeseries import (
     asof_prior, compound_percent, materialize, period_change, project_by_trend,
@@ -51,7 +51,7 @@ def employment_growth(panel: DataFrame, sizes: DataFrame) -> DataFrame:
     totals = panel.filter(is_all_ages() & is_all_education())
     yearly = totals.groupBy(area_code("geography").alias("CBSACode"), "year").agg(
         (F.coalesce(F.sum(emp0()), F.lit(0)) / wf.distinct_quarters()).alias("emp"))
-    metros = yearly.join(broadcast_if_small(sizes.select("CBSACode")), "CBSACode", "left_semi")
+    metros = yearly.join(sizes.select("CBSACode"), "CBSACode", "left_semi")
     return period_change(metros, ["CBSACode"], "year", "emp", "growth", "growth")
 
 
@@ -110,7 +110,7 @@ def education_mix(panel: DataFrame, sizes: DataFrame) -> DataFrame:
         area_code("geography").alias("CBSACode"), "year", "education_label", emp0().alias("e"))
     wide = pivot_sum(rows, ["CBSACode", "year"], "education_label",
                      dict(zip(EDUCATION_LABELS, EDUCATION_COLUMNS)), "e", fill=0)
-    return wide.join(broadcast_if_small(sizes.select("CBSACode")), "CBSACode", "left_semi")
+    return wide.join(sizes.select("CBSACode"), "CBSACode", "left_semi")
 
 
 def national_firm_age_wide(national: DataFrame) -> DataFrame:
@@ -189,10 +189,10 @@ def unmatched_geographies(panel: DataFrame, population: DataFrame, sizes: DataFr
     """Panel geographies the size join drops, and why."""
     geos = panel.groupBy("geography").agg(F.count(F.lit(1)).alias("rows")).withColumn(
         "CBSACode", area_code("geography"))
-    dropped = geos.join(broadcast_if_small(sizes.select("CBSACode")), "CBSACode", "left_anti")
+    dropped = geos.join(sizes.select("CBSACode"), "CBSACode", "left_anti")
     micro = (population.filter(F.col("LSAD") == MICRO_AREA)
              .select(F.col("CBSA").alias("CBSACode")).distinct().withColumn("_micro", F.lit(True)))
-    flagged = dropped.join(broadcast_if_small(micro), "CBSACode", "left")
+    flagged = dropped.join(micro, "CBSACode", "left")
     reason = F.when(F.col("_micro"), F.lit("micropolitan")).otherwise(F.lit("no population row"))
     return flagged.select("geography", "CBSACode", reason.alias("reason"), "rows")
 

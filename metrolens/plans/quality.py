@@ -24,7 +24,7 @@ def conflicting_deliveries(extract: DataFrame) -> DataFrame:
     groups = extract.groupBy(*CELL, "loaded_at").agg(
         F.array_sort(F.collect_set("emp")).alias("values"),
         F.bool_or(F.col("emp").isNull()).alias("has_null"),
-        F.count_distinct("file_name").alias("files"))
+        F.size(F.collect_set("file_name")).cast("long").alias("files"))
     distinct_values = F.size("values") + F.when(F.col("has_null"), 1).otherwise(0)
     return groups.filter(distinct_values >= 2)
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from metrolens.functions.columns import extract_state, normalize_name
 from metrolens.operators import linkage
-from metrolens.operators.joins import broadcast_if_small
 from metrolens.schemas import METRO_AREA
 from metrolens.session import materialize, table_path
 from metrolens.sources.rankings import EDITIONS, ranking_tables
@@ -77,7 +76,7 @@ def metro_codes(merged: DataFrame, population: DataFrame, threshold: float = 90.
         F.explode(F.split(F.trim(F.substring_index("n", ",", -1)), "-")).alias("state"))
     ranked = merged.select("name", F.substring_index("name", ",", 1).alias("city"),
                            extract_state("name").alias("state"))
-    lookup = broadcast_if_small(metros)
+    lookup = metros
     exact = ranked.join(lookup, ["city", "state"]).groupBy("name").agg(F.min("CBSACode").alias("CBSACode"))
     rest = ranked.join(exact, "name", "left_anti")
     keyed_rest = rest.withColumn("key", F.concat_ws("|", "state", "city"))

@@ -15,9 +15,9 @@ from metrolens.operators.reshape import pivot_strict
 from metrolens.operators.timeseries import period_change
 from metrolens.plans.metro import employment_growth
 from metrolens.plans.workforce import Inputs
-from metrolens.session import table_path
+from metrolens.session import materialize, table_path
 from metrolens.sources import regional as src
-from metrolens.sources.sinks import write_and_read, write_table
+from metrolens.sources.sinks import write_table
 from metrolens.sources.tables import read_table
 
 TABLE_YEARS = [str(y) for y in range(2017, 2023)]
@@ -56,7 +56,9 @@ def regional_observations_job(spark: SparkSession, source_dir: str) -> DataFrame
 def regional_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Metro-by-year GDP text table, written as headered CSV (overwriting)."""
     obs = src.observations(read_table(spark, source_dir, "regional_responses"))
-    return write_and_read(regional_table(obs), table_path(spark, "regional_table"), fmt="csv")
+    table = materialize(regional_table(obs))
+    write_table(table, table_path(spark, "regional_table"), fmt="csv")
+    return table
 
 
 def regional_growth_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.functions.columns import area_code, state_code
-from metrolens.operators.joins import bounded_broadcast, broadcast_if_small
+from metrolens.operators.joins import bounded_broadcast
 from metrolens.operators.timeseries import growth, period_change, project_by_trend, zscore
 from metrolens.schemas import (
     ALL_EDUCATION, ALL_FIRM_AGES, BACHELORS, CELL, EDUCATION_LEVELS, YOUNG_FIRM_AGES,
@@ -97,7 +97,7 @@ def vintage_rows(panel: DataFrame, periods: DataFrame) -> DataFrame:
 def with_sizes(rows: DataFrame, sizes: DataFrame) -> DataFrame:
     """Inner-join aggregated metro rows to the size lookup; unmatched codes drop out."""
     lookup = sizes.select("CBSACode", "MetroSize")
-    return rows.join(broadcast_if_small(lookup), "CBSACode")
+    return rows.join(lookup, "CBSACode")
 
 
 # ---------------------------------------------------------------- shares

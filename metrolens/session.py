@@ -3,7 +3,7 @@
 Published tables and quarantines are written below ``spark.metrolens.output.dir``
 when set, else below the session's warehouse folder
 (``spark.sql.warehouse.dir``), where managed tables live.  Streaming
-checkpoints and lineage cuts go below the folder named by
+jobs note their progress beside their tables.  Lineage cuts go below the folder named by
 ``spark.checkpoint.dir``, or below the output root when the cluster names
 none.  Both must be visible to every executor; the library never invents a
 machine-local temporary folder.
@@ -77,9 +77,13 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
 
 
-def checkpoint_path(spark: SparkSession, name: str) -> str:
-    """Checkpoint folder of the named streaming job."""
-    return f"{checkpoint_root(spark)}/{name}"
+def progress_path(spark: SparkSession, name: str) -> str:
+    """Where the named streaming job notes which files it has done.
+
+    It lies beside the job's tables: Spark gives every application a new
+    checkpoint folder, and a restart has to find the old notes.
+    """
+    return f"{table_path(spark, name)}/progress"
 
 
 def stream_name(name: str, source: str) -> str:

@@ -12,6 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Text comes back as written: outer spaces stay, and quotes inside a value are doubled.
+CSV = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> None:
@@ -22,7 +25,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV).csv(path)
     else:
         writer.format(fmt).save(path)
 
@@ -30,7 +33,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
 def read_written(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Read back a table written by ``write_table`` in the column order of ``like``."""
     if fmt == "csv":
-        df = spark.read.schema(like.schema).option("header", True).csv(path)
+        df = spark.read.schema(like.schema).options(**CSV, multiLine=True).csv(path)
     else:
         df = spark.read.schema(like.schema).format(fmt).load(path)
     return df.select(*like.columns)

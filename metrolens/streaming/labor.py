@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.schemas import LABOR_RESPONSES
-from metrolens.session import checkpoint_path, stream_name, table_path
+from metrolens.session import progress_path, stream_name, table_path
 from metrolens.sources import labor as src
 from metrolens.streaming.upsert import BATCH, LogUpsert, write_partitions
 
@@ -46,13 +46,13 @@ class LaborStream:
 def response_stream(spark: SparkSession, landing_dir: str, glob: str = "labor_responses*.parquet",
                     files_per_batch: int = 50) -> DataFrame:
     """Stored labor responses landing in ``landing_dir`` as a stream, a few files per micro-batch."""
-    return (spark.readStream.schema(LABOR_RESPONSES).option("pathGlobFilter", glob).option("recursiveFileLookup", True)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
+    return (spark.readStream.schema(LABOR_RESPONSES)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(f"{landing_dir.rstrip('/')}/{glob}"))
 
 
 def stream_labor_observations_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the stored responses of ``source_dir`` into the observation table."""
     name = stream_name("stream_labor_observations", source_dir)
     job = LaborStream(table_path(spark, name))
-    job.run(response_stream(spark, source_dir), checkpoint_path(spark, name))
+    job.run(response_stream(spark, source_dir), progress_path(spark, name))
     return job.read(spark)

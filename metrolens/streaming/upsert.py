@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.sources.workforce import latest_by
@@ -17,6 +17,16 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
+def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The table at ``path`` with the columns of ``like``; an empty one before anything has been written."""
+    try:
+        return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return like.limit(0)
+
+
 class LogUpsert:
     """Keep ``table_path`` equal to the latest row per key over every batch logged so far.
 
@@ -46,14 +56,11 @@ class LogUpsert:
         in_scope = part.isin(*[v for v in touched if v is not None])
         if None in touched:
             in_scope = in_scope | part.isNull()
-        scope = spark.read.parquet(self.log_path).filter(in_scope)
+        scope = spark.read.schema(batch_latest.schema).parquet(self.log_path).filter(in_scope)
         current = latest_by(scope, self.keys, self.order, self.values)
         write_partitions(current.select(*self.columns()), self.table_path, [self.partition])
         return touched
 
     def read(self, spark, like: DataFrame) -> DataFrame:
         """The table, or an empty one shaped like ``like`` before any batch has landed."""
-        try:
-            return spark.read.parquet(self.table_path).select(*self.columns())
-        except AnalysisException:
-            return like.limit(0).select(*self.columns())
+        return read_or_empty(spark, self.table_path, like.select(*self.columns()))

@@ -3,27 +3,22 @@
 Extract deliveries arrive as Parquet files; late, revised and repeated
 deliveries are all settled by the latest-delivery rule, which the log
 upsert applies across batches.  Invalid rows go to a quarantine folder per
-batch.  The share job additionally recomputes the shares of the metro-years
-a batch touched, from the updated panel, and merges them into the share
-table.
+batch.  The share job additionally recomputes the shares of the years a
+batch touched from the updated panel.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolens.functions.columns import area_code
-from metrolens.operators.joins import broadcast_if_small
-from metrolens.operators.timeseries import materialize
 from metrolens.plans.workforce import share_history
 from metrolens.schemas import CELL, WORKFORCE_EXTRACT
-from metrolens.session import checkpoint_path, stream_name, table_path
+from metrolens.session import progress_path, stream_name, table_path
 from metrolens.sources import population as pop_source
 from metrolens.sources.tables import read_table
 from metrolens.sources.workforce import split_valid
-from metrolens.streaming.upsert import BATCH, LogUpsert, write_partitions
+from metrolens.streaming.upsert import BATCH, LogUpsert, read_or_empty, write_partitions
 
 SHARE_COLUMNS = ["CBSACode", "year", "MetroSize", "young_emp", "all_emp", "YF_Emp_Share", "quarters"]
 
@@ -31,8 +26,8 @@ SHARE_COLUMNS = ["CBSACode", "year", "MetroSize", "young_emp", "all_emp", "YF_Em
 def delivery_stream(spark: SparkSession, landing_dir: str, glob: str = "qwi_extract*.parquet",
                     files_per_batch: int = 50) -> DataFrame:
     """Extract deliveries in ``landing_dir`` as a stream, a few files per micro-batch."""
-    return (spark.readStream.schema(WORKFORCE_EXTRACT).option("pathGlobFilter", glob).option("recursiveFileLookup", True)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
+    return (spark.readStream.schema(WORKFORCE_EXTRACT)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(f"{landing_dir.rstrip('/')}/{glob}"))
 
 
 class WorkforceStream:
@@ -52,33 +47,19 @@ class WorkforceStream:
                              f"{self.output_dir}/quarantine", [BATCH])
             touched = self.panel.apply(valid, batch_id)
             if self.sizes is not None:
-                self.update_shares(valid, [y for y in touched if y is not None])
+                self.update_shares(batch.sparkSession, [y for y in touched if y is not None])
         finally:
             batch.unpersist()
 
-    def update_shares(self, valid: DataFrame, years: list) -> None:
-        """Recompute the shares of the metro-years a batch touched and merge them in.
+    def update_shares(self, spark: SparkSession, years: list) -> None:
+        """Recompute the shares of the touched years from the updated panel.
 
-        Only the affected metro-years are recomputed from the updated panel;
-        the rest of each touched year is carried over from the share table.
-        The merged years are checkpointed before they overwrite their
-        partitions, since they were read from the same table.
+        Nothing is taken from the share table itself, so a replay repairs a
+        write that was interrupted.
         """
-        spark = valid.sparkSession
-        affected = broadcast_if_small(valid.select(
-            area_code("geography").alias("CBSACode"), "year").distinct())
-        panel = (self.panel.read(spark, valid).filter(F.col("year").isin(*years))
-                 .withColumn("CBSACode", area_code("geography"))
-                 .join(affected, ["CBSACode", "year"], "left_semi").drop("CBSACode"))
-        fresh = share_history(panel, self.sizes).select(*SHARE_COLUMNS)
-        shares_path = f"{self.output_dir}/shares"
-        try:
-            kept = (spark.read.parquet(shares_path).filter(F.col("year").isin(*years))
-                    .join(affected, ["CBSACode", "year"], "left_anti").select(*SHARE_COLUMNS))
-            merged = materialize(kept.unionByName(fresh))
-        except AnalysisException:
-            merged = fresh
-        write_partitions(merged, shares_path, ["year"])
+        empty = spark.createDataFrame([], WORKFORCE_EXTRACT)
+        panel = self.panel.read(spark, empty).filter(F.col("year").isin(*years))
+        write_partitions(share_history(panel, self.sizes).select(*SHARE_COLUMNS), f"{self.output_dir}/shares", ["year"])
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         """Process everything available, then stop; a rerun resumes from ``checkpoint``."""
@@ -93,18 +74,15 @@ class WorkforceStream:
 
     def read_shares(self, spark: SparkSession) -> DataFrame:
         """The current share table (empty before any delivery has landed)."""
-        try:
-            return spark.read.parquet(f"{self.output_dir}/shares").select(*SHARE_COLUMNS)
-        except AnalysisException:
-            empty = spark.createDataFrame([], WORKFORCE_EXTRACT)
-            return share_history(empty, self.sizes).select(*SHARE_COLUMNS).limit(0)
+        empty = share_history(spark.createDataFrame([], WORKFORCE_EXTRACT), self.sizes).select(*SHARE_COLUMNS)
+        return read_or_empty(spark, f"{self.output_dir}/shares", empty)
 
 
 def stream_workforce_extracts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the extract deliveries of ``source_dir`` into the current panel."""
     name = stream_name("stream_workforce_extracts", source_dir)
     job = WorkforceStream(table_path(spark, name))
-    job.run(delivery_stream(spark, source_dir), checkpoint_path(spark, name))
+    job.run(delivery_stream(spark, source_dir), progress_path(spark, name))
     return job.read_panel(spark)
 
 
@@ -113,5 +91,5 @@ def stream_metro_share_updates_job(spark: SparkSession, source_dir: str) -> Data
     name = stream_name("stream_metro_share_updates", source_dir)
     sizes = pop_source.metro_size_class(read_table(spark, source_dir, "cbsa_population"))
     job = WorkforceStream(table_path(spark, name), sizes)
-    job.run(delivery_stream(spark, source_dir), checkpoint_path(spark, name))
+    job.run(delivery_stream(spark, source_dir), progress_path(spark, name))
     return job.read_shares(spark)

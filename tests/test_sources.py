@@ -86,3 +86,17 @@ def test_renamed_metros_inherit_codes_from_their_group(spark):
            for r in rankings.metro_codes(merged, population, 95.0, groups).collect()}
     assert got == {"Riverton,ZZ": ("10001", "exact"), "RivertonLakeside,ZZ": ("10001", "group"),
                    "Elsewhere,ZZ": (None, None)}
+
+
+def test_csv_keeps_text_unchanged(spark, tmp_path):
+    from metrolens.sources.sinks import write_and_read
+    rows = [(1, " (D) "), (2, 'a "quoted", word'), (3, "two\nlines"), (4, None), (5, "1,234")]
+    back = write_and_read(spark.createDataFrame(rows, "id int, value string"), f"{tmp_path}/t", fmt="csv")
+    assert sorted(tuple(r) for r in back.collect()) == rows
+
+
+def test_only_plain_notation_is_a_number(spark):
+    from metrolens.functions.columns import to_number
+    texts = {"12": 12.0, " -1.5e3 ": -1500.0, ".5": 0.5, "12D": None, "1f": None, "NaN": None, "Infinity": None, "-": None, "": None}
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.n for r in frame.select("t", to_number("t").alias("n")).collect()} == texts

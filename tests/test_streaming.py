@@ -17,8 +17,10 @@ from metrolens.sources import labor as labor_src
 from metrolens.sources import population as pop_source
 from metrolens.sources.tables import read_table
 from metrolens.sources.workforce import current_panel
-from metrolens.streaming.labor import LaborStream, response_stream
-from metrolens.streaming.workforce import WorkforceStream, delivery_stream
+from metrolens.streaming.labor import LaborStream, response_stream, stream_labor_observations_job
+from metrolens.streaming.workforce import (
+    WorkforceStream, delivery_stream, stream_metro_share_updates_job, stream_workforce_extracts_job,
+)
 from tests.oracle import assert_same_rows
 
 
@@ -71,3 +73,35 @@ def test_streams_over_an_empty_landing_folder(spark, sf001):
     labor = LaborStream(tempfile.mkdtemp(prefix="stream-out-"))
     labor.run(response_stream(spark, landing, glob="*.parquet"), tempfile.mkdtemp(prefix="stream-ckpt-"))
     assert labor.read(spark).count() == 0
+
+
+def test_jobs_read_folder_tables_and_resume(spark, tiny, tmp_path):
+    """A restart in a new application keeps what came from files that were archived before it."""
+    read_table(spark, tiny, "cbsa_population").write.parquet(f"{tmp_path}/in/cbsa_population.parquet")
+    extract = read_table(spark, tiny, "qwi_extract")
+    early = F.xxhash64("file_name", "loaded_at") % 2 == 0
+    landed = f"{tmp_path}/in/qwi_extract_1.parquet"
+    extract.filter(early).repartition(3).write.parquet(landed)
+    stream_workforce_extracts_job(spark, f"{tmp_path}/in")
+    stream_metro_share_updates_job(spark, f"{tmp_path}/in")
+    (tmp_path / "in/qwi_extract_1.parquet").rename(tmp_path / "archived")
+    extract.filter(~early).repartition(3).write.parquet(f"{tmp_path}/in/qwi_extract_2.parquet")
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "new-application"))
+    try:
+        panel = stream_workforce_extracts_job(spark, f"{tmp_path}/in")
+        shares = stream_metro_share_updates_job(spark, f"{tmp_path}/in")
+        assert_same_rows(panel, current_panel(extract).select(*panel.columns).toPandas())
+        sizes = pop_source.metro_size_class(read_table(spark, tiny, "cbsa_population"))
+        assert_same_rows(shares, share_history(current_panel(extract), sizes).toPandas())
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+
+
+def test_first_batch_without_a_usable_row(spark, tiny, tmp_path):
+    responses = read_table(spark, tiny, "labor_responses")
+    failed = responses.limit(1).withColumn("http_status", F.lit(429)).withColumn("body", F.lit("busy"))
+    failed.write.parquet(f"{tmp_path}/labor_responses.parquet")
+    assert stream_labor_observations_job(spark, str(tmp_path)).count() == 0
+    read_table(spark, tiny, "qwi_extract").limit(0).write.parquet(f"{tmp_path}/qwi_extract.parquet")
+    assert stream_workforce_extracts_job(spark, str(tmp_path)).count() == 0
