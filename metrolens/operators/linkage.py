@@ -128,37 +128,40 @@ def _segments(key: Column, pieces: Column) -> Column:
 
 
 def fuzzy_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-               threshold: float = 90.0) -> DataFrame:
+               threshold: float = 90.0, block: str | None = None) -> DataFrame:
     """Left rows with ``matched_key`` and ``score``: the best right key scoring at least ``threshold``.
 
     Score is ``levenshtein_ratio``; ties go to the smallest right key; many
-    left rows may share a match.  Every pair reaching a positive cutoff is
-    found: when the edit budget reaches the key's length the segments are
-    single characters, and keys sharing no character score 0.
+    left rows may share a match.  With ``block``, a column of both sides,
+    only keys of the same block match; a missing block matches nothing.
+    Every pair reaching a positive cutoff is found: when the edit budget
+    reaches the key's length the segments are single characters, and keys
+    sharing no character score 0.
     """
     if threshold <= 0:
         raise ValueError("fuzzy_join needs a positive cutoff; use closest_match to rank every candidate")
-    lk = left.select(F.col(left_key).alias("_l")).where(F.col("_l").isNotNull()).distinct()
-    rk = right.select(F.col(right_key).alias("_r")).where(F.col("_r").isNotNull()).distinct()
+    group = (F.col(block) if block else F.lit("")).alias("_b")
+    lk = left.select(group, F.col(left_key).alias("_l")).dropna().distinct()
+    rk = right.select(group, F.col(right_key).alias("_r")).dropna().distinct()
     # Largest edit distance any left key may have to this right key and still reach the cutoff.
     # Written as (100 - T) * n / T so whole-number cases divide exactly.
     max_edits = F.floor(F.lit(100.0 - threshold) * F.char_length("_r") / F.lit(float(threshold))).cast("int")
     pieces = F.least(max_edits + 1, F.greatest(F.char_length("_r"), F.lit(1)))
-    segs = rk.select("_r", F.explode(F.array_distinct(_segments(F.col("_r"), pieces))).alias("seg"))
+    segs = rk.select("_b", "_r", F.explode(F.array_distinct(_segments(F.col("_r"), pieces))).alias("seg"))
     segs = segs.withColumn("seg_len", F.char_length("seg")).filter(F.col("seg_len") > 0)
     lengths = segs.select(F.array_sort(F.collect_set("seg_len"))).scalar()
     staged = lk.withColumn("_lens", lengths)
-    subs = (staged.select("_l", F.explode(F.filter("_lens", lambda n: n <= F.char_length("_l"))).alias("seg_len"))
-            .select("_l", "seg_len", F.explode(F.sequence(F.lit(1), F.char_length("_l") - F.col("seg_len") + 1)).alias("i"))
-            .select("_l", "seg_len", F.expr("substring(_l, i, seg_len)").alias("seg")).distinct())
-    exact = lk.join(rk, lk["_l"] == rk["_r"]).select("_l", "_r")
-    candidates = subs.join(segs, ["seg", "seg_len"]).select("_l", "_r").unionByName(exact).distinct()
+    subs = (staged.select("_b", "_l", F.explode(F.filter("_lens", lambda n: n <= F.char_length("_l"))).alias("seg_len"))
+            .select("*", F.explode(F.sequence(F.lit(1), F.char_length("_l") - F.col("seg_len") + 1)).alias("i"))
+            .select("_b", "_l", "seg_len", F.expr("substring(_l, i, seg_len)").alias("seg")).distinct())
+    exact = lk.join(rk.withColumn("_l", F.col("_r")), ["_b", "_l"])
+    candidates = subs.join(segs, ["_b", "seg", "seg_len"]).select("_b", "_l", "_r").unionByName(exact).distinct()
     scored = candidates.withColumn("score", levenshtein_ratio("_l", "_r")).filter(F.col("score") >= threshold)
-    best = scored.groupBy("_l").agg(F.min_by(F.struct("_r", "score"),
-                                             F.struct(-F.col("score"), F.col("_r"))).alias("m"))
-    best = best.select(F.col("_l").alias(left_key), F.col("m._r").alias("matched_key"),
-                       F.col("m.score").alias("score"))
-    return left.join(best, left_key, "left")
+    best = scored.groupBy("_b", "_l").agg(F.min_by(F.struct("_r", "score"),
+                                                   F.struct(-F.col("score"), F.col("_r"))).alias("m"))
+    keys = [F.col("_l").alias(left_key)] + ([F.col("_b").alias(block)] if block else [])
+    best = best.select(*keys, F.col("m._r").alias("matched_key"), F.col("m.score").alias("score"))
+    return left.join(best, [left_key] + ([block] if block else []), "left")
 
 
 def _segment_rows(names: DataFrame, key: str, edits: Column) -> DataFrame:

@@ -76,16 +76,12 @@ def metro_codes(merged: DataFrame, population: DataFrame, threshold: float = 90.
         F.explode(F.split(F.trim(F.substring_index("n", ",", -1)), "-")).alias("state"))
     ranked = merged.select("name", F.substring_index("name", ",", 1).alias("city"),
                            extract_state("name").alias("state"))
-    lookup = metros
-    exact = ranked.join(lookup, ["city", "state"]).groupBy("name").agg(F.min("CBSACode").alias("CBSACode"))
+    exact = ranked.join(metros,["city", "state"]).groupBy("name").agg(F.min("CBSACode").alias("CBSACode"))
     rest = ranked.join(exact, "name", "left_anti")
-    keyed_rest = rest.withColumn("key", F.concat_ws("|", "state", "city"))
-    keyed_metros = metros.withColumn("key", F.concat_ws("|", "state", "city"))
-    fuzzy = linkage.fuzzy_join(keyed_rest, keyed_metros, "key", "key", threshold)
-    fuzzy = fuzzy.join(keyed_metros.select(F.col("key").alias("matched_key"), "CBSACode"), "matched_key", "left")
-    fuzzy = fuzzy.filter(F.split("key", r"\|")[0] == F.split("matched_key", r"\|")[0]).groupBy("name").agg(
-        F.min_by("CBSACode", F.struct(-F.col("score"), F.col("CBSACode"))).alias("CBSACode"),
-        F.max("score").alias("score"))
+    fuzzy = linkage.fuzzy_join(rest, metros, "city", "city", threshold, block="state")
+    codes = metros.select("state", F.col("city").alias("matched_key"), "CBSACode")
+    fuzzy = (fuzzy.join(codes, ["state", "matched_key"]).groupBy("name")
+             .agg(F.min("CBSACode").alias("CBSACode"), F.max("score").alias("score")))
     matched = (exact.withColumn("match_kind", F.lit("exact")).withColumn("score", F.lit(100.0))
                .unionByName(fuzzy.withColumn("match_kind", F.lit("fuzzy"))))
     if groups is not None:
