@@ -64,10 +64,10 @@ s_sums AS (
     WHERE education_label = 'All Education Categories'
     GROUP BY 1, 2, 3
 ),
-s_rows AS (SELECT *, 100.0::DOUBLE * N / D AS value FROM s_sums WHERE D <> 0),
+s_rows AS (SELECT *, 100.0::DOUBLE * N / nullif(D, 0) AS value FROM s_sums),
 s_proj AS (SELECT r.CBSACode, r.MetroSize, r.D, CASE WHEN r.MetroSize <> 'SMALL' AND r.year < t.last_year THEN list_reduce(list_filter(t.s_steps, lambda s: s.year > r.year), lambda acc, s: acc * (1 + s.rate), r.value::DOUBLE) ELSE r.value END AS value FROM s_rows r, s_steps t),
 s_merged AS (
-    SELECT CBSACode, MetroSize, sum(value * D) / sum(D) AS YF_Emp_Share
+    SELECT CBSACode, MetroSize, sum(value * D) / nullif(sum(D), 0) AS YF_Emp_Share
     FROM s_proj GROUP BY CBSACode, MetroSize
 ),
 share_idx AS (SELECT CBSACode, MetroSize, YF_Emp_Share, (YF_Emp_Share - m.mean) / nullif(m.sd, 0) AS zscore

@@ -155,7 +155,7 @@ def metro_quarter_sums(panel: DataFrame, periods: DataFrame) -> DataFrame:
     * ``young_any``, ``all_any``: young and all-ages employment over every
       education row (published share);
     * ``young_tot``, ``all_tot``: the same over education-total rows only
-      (corrected share);
+      (corrected share), ``all_tot`` being NULL where there are none;
     * ``bach_any``, ``level_any``: bachelor's and four-level employment over
       all four firm-age rows (published intensity);
     * ``bach_young``, ``level_young``: the same over young bands only
@@ -168,7 +168,8 @@ def metro_quarter_sums(panel: DataFrame, periods: DataFrame) -> DataFrame:
     return vintage_rows(panel, periods).groupBy(
         area_code("geography").alias("CBSACode"), "year", "quarter").agg(
         sum0(emp0(), young).alias("young_any"), sum0(emp0(), every).alias("all_any"),
-        sum0(emp0(), young & tot).alias("young_tot"), sum0(emp0(), every & tot).alias("all_tot"),
+        sum0(emp0(), young & tot).alias("young_tot"),
+        F.sum(F.when(tot, F.when(every, emp0()).otherwise(0))).alias("all_tot"),
         sum0(emp0(), is_bachelors()).alias("bach_any"), sum0(emp0(), is_level()).alias("level_any"),
         sum0(emp0(), young & is_bachelors()).alias("bach_young"),
         sum0(emp0(), young & is_level()).alias("level_young"))
@@ -189,11 +190,10 @@ def share_index_corrected_from_sums(sums: DataFrame, sizes: DataFrame, trend: Da
     """Corrected share index from ``metro_quarter_sums`` (see ``share_index_corrected``)."""
     yearly = sums.groupBy("CBSACode", "year").agg(
         F.sum("young_tot").alias("N"), F.sum("all_tot").alias("D"))
-    rows = with_sizes(yearly, sizes).filter(F.col("D") != 0).withColumn(
-        "value", F.lit(100.0) * F.col("N") / F.col("D"))
+    rows = with_sizes(yearly.filter("D IS NOT NULL"), sizes).withColumn("value", F.try_divide(F.lit(100.0) * F.col("N"), F.col("D")))
     projected = project_by_trend(rows, trend, "value", inclusive=False, truncate=False)
     merged = projected.groupBy("CBSACode", "MetroSize").agg(
-        (F.sum(F.col("value") * F.col("D")) / F.sum("D")).alias("YF_Emp_Share"))
+        F.try_divide(F.sum(F.col("value") * F.col("D")), F.sum("D")).alias("YF_Emp_Share"))
     return zscore(merged, "YF_Emp_Share").select("CBSACode", "MetroSize", "YF_Emp_Share", "zscore")
 
 
@@ -236,7 +236,8 @@ def share_index_corrected(panel: DataFrame, periods: DataFrame, sizes: DataFrame
 
     Only education-total rows are summed; projection starts the year after
     a row's own and is not truncated; a metro's vintages are merged into one
-    value weighted by their all-ages employment.
+    value weighted by their all-ages employment.  A metro without any such
+    employment keeps its row, with NULL values.
     """
     return share_index_corrected_from_sums(metro_quarter_sums(panel, periods), sizes, trend)
 

@@ -64,10 +64,10 @@ sums AS (
     WHERE education_label = 'All Education Categories'
     GROUP BY 1, 2, 3
 ),
-rows AS (SELECT *, 100.0::DOUBLE * N / D AS value FROM sums WHERE D <> 0),
+rows AS (SELECT *, 100.0::DOUBLE * N / nullif(D, 0) AS value FROM sums),
 proj AS (SELECT r.CBSACode, r.MetroSize, r.D, CASE WHEN r.MetroSize <> 'SMALL' AND r.year < t.last_year THEN list_reduce(list_filter(t.steps, lambda s: s.year > r.year), lambda acc, s: acc * (1 + s.rate), r.value::DOUBLE) ELSE r.value END AS value FROM rows r, steps t),
 merged AS (
-    SELECT CBSACode, MetroSize, sum(value * D) / sum(D) AS YF_Emp_Share
+    SELECT CBSACode, MetroSize, sum(value * D) / nullif(sum(D), 0) AS YF_Emp_Share
     FROM proj GROUP BY CBSACode, MetroSize
 )
 SELECT CBSACode, MetroSize, YF_Emp_Share, (YF_Emp_Share - m.mean) / nullif(m.sd, 0) AS zscore
