@@ -86,6 +86,20 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .select("fingerprint", "other").distinct())
 
 
+def _row_keys() -> list[Column]:
+    """Two hashes that together tell a document's id and text from all others; neither is ever null."""
+    return [F.xxhash64("doc_id", "text").alias("key"), F.xxhash64("text", "doc_id").alias("key2")]
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' ids, row keys and fingerprints, and each fingerprint with its first id and group's root."""
+    docs = materialize(docs.select("doc_id", *_row_keys(), fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
+    prints = docs.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    roots = components(near_links(prints.select("fingerprint"), max_bits))
+    return docs, materialize(prints.join(roots, prints["fingerprint"] == roots["node"], "left")
+                             .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per document: doc_id, fingerprint (long) and component_id.
 
@@ -96,11 +110,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     never becomes a component's id unless it has no other, and other
     columns are ignored.
     """
-    docs = materialize(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
-    prints = docs.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = components(near_links(prints.select("fingerprint"), max_bits))
-    rooted = materialize(prints.join(roots, prints["fingerprint"] == roots["node"], "left")
-                         .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
+    docs, rooted = _grouped(docs, shingle_words, max_bits)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return (docs.join(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
@@ -109,13 +119,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def keep_first_of_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents, all columns unchanged, with one left of each near-duplicate group.
 
-    The document with the group's smallest doc_id stays; of rows that repeat
-    that id, one.
+    The document with the group's smallest doc_id stays; of different texts
+    under that id, and of rows that repeat both, one.  Texts are shuffled
+    once, by keys that the choice of one row shares.
     """
-    kept = (near_duplicates(docs, shingle_words, max_bits)
-            .filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct())
-    return (docs.alias("d").join(kept.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    keyed, rooted = _grouped(docs, shingle_words, max_bits)
+    # The first of each fingerprint, then of each group; null ids come last.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "key2")).alias("first")
+    chosen = (keyed.groupBy("fingerprint").agg(first).join(rooted.select("fingerprint", "root"), "fingerprint")
+              .groupBy("root").agg(F.min("first").alias("first"))
+              .select(F.col("first.key").alias("key"), F.col("first.key2").alias("key2")))
+    repeats = Window.partitionBy("key", "key2").orderBy("key")
+    return (docs.select(F.struct("*").alias("row"), *_row_keys())
+            .join(chosen, ["key", "key2"], "left_semi")
+            .withColumn("number", F.row_number().over(repeats)).filter("number = 1")
+            .select("row.*"))
 
 
 def near_duplicate_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -73,3 +73,9 @@ def test_documents_with_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or -1) for r in kept.collect()) == [-1, 3, 4, 9]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_a_repeated_id_does_not_take_another_group_along(spark):
+    rows = [(1, "one two three four", "x", 1), (2, "one two three four", "x", 1), (2, "nothing like the others here", "y", 2)]
+    kept = keep_first_of_group(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, rows[0][1]), (2, rows[2][1])]
