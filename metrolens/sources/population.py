@@ -11,8 +11,8 @@ from metrolens.sources.tables import scan_csv
 
 
 def scan_population(spark: SparkSession, path: str) -> DataFrame:
-    """Read the published Latin-1 population estimates CSV with a declared schema."""
-    return scan_csv(spark, path, POPULATION, encoding="ISO-8859-1")
+    """Read the published Latin-1 population estimates CSV, which has more columns than are used."""
+    return scan_csv(spark, path, POPULATION, encoding="ISO-8859-1").drop("_metadata")
 
 
 def population_areas(population: DataFrame) -> DataFrame:

@@ -7,11 +7,19 @@ the Parquet reader and a drifted layout fails at the scan.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metrolens.schemas import TABLES
+from metrolens.schemas import TABLES, WORKFORCE_EXTRACT
+
+#: The columns of an extract file; its name and load time come from the file itself.
+PUBLISHED_EXTRACT = T.StructType([f for f in WORKFORCE_EXTRACT if f.name not in ("file_name", "loaded_at")])
+FILE_METADATA = "struct<file_name: string, file_modification_time: timestamp>"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -19,22 +27,36 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
-             columns: list[str] | None = None, encoding: str = "UTF-8",
-             path_glob: str | None = None) -> DataFrame:
-    """Read headered CSV files with a declared schema, optionally a column subset.
+def _layouts(spark: SparkSession, path: str, included: Column | None) -> dict[str, list[str]]:
+    """The files below ``path`` by their header line; empty files have none."""
+    lines = spark.read.text(path).select("value", F.monotonically_increasing_id().alias("at"), "_metadata")
+    lines = lines.filter("_metadata.file_block_start = 0")
+    if included is not None:
+        lines = lines.filter(included)
+    headers = lines.groupBy("_metadata.file_path").agg(F.min_by("value", "at").alias("header"))
+    return {r["header"]: [unquote(f) for f in r["files"]] for r in
+            headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()}
+
+
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8",
+             included: Column | None = None) -> DataFrame:
+    """Read the columns of ``schema`` by name from headered CSV files.
 
-    ``enforceSchema=False`` makes Spark check each file's header against the
-    schema, so files whose columns are reordered fail instead of being bound
-    by position.  Latin-1 files take ``encoding='ISO-8859-1'``.
+    Files may hold further columns and order them differently; those of one
+    layout are read in one scan.  A file that lacks a column fails.
+    ``included`` is a condition on ``_metadata`` that chooses files.  Latin-1
+    files take ``encoding='ISO-8859-1'``.  The result keeps ``_metadata``.
     """
-    reader = (spark.read.schema(schema).option("header", True)
-              .option("enforceSchema", False).option("encoding", encoding)
-              .option("mode", "FAILFAST"))
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    df = reader.csv(path)
-    return df.select(*columns) if columns else df
+    wanted = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema]
+    scans = []
+    for header, files in _layouts(spark, path, included).items():
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
+        texts = T.StructType([T.StructField(name, T.StringType()) for name in names])
+        scans.append(spark.read.schema(texts).option("header", True).option("encoding", encoding)
+                     .option("escape", '"').option("mode", "FAILFAST").csv(files).select(*wanted, "_metadata"))
+    if not scans:
+        return spark.createDataFrame([], schema).withColumn("_metadata", F.lit(None).cast(FILE_METADATA))
+    return reduce(DataFrame.unionByName, scans)
 
 
 def extract_file_included(file_name) -> Column:
@@ -50,14 +72,16 @@ def extract_file_included(file_name) -> Column:
             & ~name.startswith("USA"))
 
 
-def scan_extracts(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+def scan_extracts(spark: SparkSession, folder: str, schema: T.StructType = PUBLISHED_EXTRACT) -> DataFrame:
     """Stack every metro extract CSV of a folder, tagged with file name and load time.
 
-    One multi-file scan; the file-name rule of ``extract_file_included`` is
-    applied to ``_metadata.file_name``, so excluded files never need a
-    driver-side listing loop.  The load time is the file's modification time.
+    ``extract_file_included`` chooses the files, so others are never parsed.
+    The load time is the file's modification time.  With the default schema
+    the result has all columns that the workforce panel is built from.
     """
-    df = scan_csv(spark, folder, schema, path_glob="*.csv")
-    df = (df.withColumn("file_name", F.col("_metadata.file_name"))
-          .withColumn("loaded_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz")))
-    return df.filter(extract_file_included("file_name"))
+    rows = scan_csv(spark, folder, schema, included=extract_file_included(F.col("_metadata.file_name")))
+    # Spark gives file names as they stand in a URL, where a plus sign is just that.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return rows.select(name.alias("file_name"),
+                       F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
+                       *schema.names)

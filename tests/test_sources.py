@@ -19,7 +19,7 @@ def test_csv_round_trip_keeps_codes_as_text(spark, tmp_path):
     write_table(df, str(tmp_path / "t"), fmt="csv")
     back = read_written(spark, str(tmp_path / "t"), df, fmt="csv")
     assert sorted(back.collect()) == sorted(df.collect())
-    subset = scan_csv(spark, str(tmp_path / "t"), schema, columns=["CBSACode"])
+    subset = scan_csv(spark, str(tmp_path / "t"), T.StructType(schema.fields[:1]))
     assert sorted(r[0] for r in subset.collect()) == ["01234", "99999"]
 
 
@@ -43,6 +43,34 @@ def test_scan_population_reads_latin1(spark, tmp_path):
     assert row["NAME"] == "Cañon-Élan, UT Metro Area" and row["POPESTIMATE2022"] == 3
 
 
+def test_published_files_are_read_by_column_name(spark, tmp_path):
+    from metrolens.sources.population import metro_size_class
+    from metrolens.sources.tables import PUBLISHED_EXTRACT
+    from metrolens.sources.workforce import current_panel
+    values = dict.fromkeys(PUBLISHED_EXTRACT.names, "") | {
+        "periodicity": "Q", "seasonadj": "U", "geo_level": "M", "geography": "0110040", "year": "2020", "quarter": "1",
+        "emp_status": "1", "firmage_label": "0-1 Years", "education_label": "All Education Categories",
+        "geography_label": 'Town "A", ZZ', "extra": "x"}
+    names = list(values)
+    for file, order, emp in [("first part.csv", names, "5"), ("second.csv", names[::-1], "7"), ("USA.csv", ["year"], "")]:
+        row = values | {"emp": emp, "quarter": "1" if emp == "5" else "2"}
+        cells = ['"' + row[n].replace('"', '""') + '"' if row[n] else "" for n in order]
+        (tmp_path / file).write_text(",".join(order) + "\n" + ",".join(cells) + "\n")
+    extract = scan_extracts(spark, str(tmp_path))
+    assert {r["geography_label"] for r in extract.collect()} == {'Town "A", ZZ'}
+    assert sorted((r["file_name"], r["geography"], r["quarter"], r["emp"]) for r in current_panel(extract).collect()) == [
+        ("first part.csv", "0110040", 1, 5), ("second.csv", "0110040", 2, 7)]
+    (tmp_path / "none").mkdir()
+    assert scan_extracts(spark, str(tmp_path / "none")).count() == 0
+
+    (tmp_path / "pop").mkdir()
+    (tmp_path / "pop" / "pop.csv").write_bytes((
+        "SUMLEV,POPESTIMATE2022,LSAD,NAME,STCOU,MDIV,CBSA,POPESTIMATE2020,POPESTIMATE2021\n"
+        "310,600000,Metropolitan Statistical Area,\"Cañon, ZZ\",,,01040,1,2\n").encode("latin-1"))
+    sizes = metro_size_class(scan_population(spark, str(tmp_path / "pop"))).collect()
+    assert [(r["CBSACode"], r["POPESTIMATE2022"]) for r in sizes] == [("01040", 600000)]
+
+
 def test_ranked_names_get_metro_codes(spark):
     population = spark.createDataFrame([
         ("10000", "Northfield-Lakeside, ZZ-YY Metro Area", "Metropolitan Statistical Area"),
