@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -73,6 +75,45 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + SHINGLE_WORDS]) for i in range(max(1, len(words) - SHINGLE_WORDS + 1))}
 
 
+class Wrapped:
+    """Finds notices in the words of a paragraph, wherever its lines break."""
+
+    def __init__(self, confirming: dict[str, list[set[tuple[str, ...]]]]) -> None:
+        self.notices = [(family, one) for family, sets in confirming.items() for one in sets]
+        self.having = defaultdict(list)
+        for number, (_, one) in enumerate(self.notices):
+            for s in one:
+                self.having[s].append(number)
+        self.lengths = {len(s) for s in self.having}
+
+    def places(self, words: list[str]) -> list[tuple[float, int, int, str]]:
+        """Likeness, first word, end and family of each notice; several may share words."""
+        hits, out = defaultdict(list), []
+        for n in self.lengths:
+            for k, s in enumerate(zip(*(words[i:] for i in range(n)))):
+                for number in self.having.get(s, ()):
+                    hits[number].append((k, s))
+        for number, found in hits.items():
+            family, one = self.notices[number]
+            # A notice may be longer than its model by a quarter.
+            reach = (len(one) + SHINGLE_WORDS) * 5 // 4
+
+            def near(i: int) -> tuple[float, int]:
+                own = [h for h in found[i:i + reach] if h[0] < found[i][0] + reach]
+                return len({s for _, s in own}) / len(one), len(own)
+
+            i = 0
+            while i < len(found):
+                share, count = near(i)
+                if share < LEAST_SHARE or i + 1 < len(found) and near(i + 1)[0] > share:
+                    i += 1
+                    continue
+                last, s = found[i + count - 1]
+                out.append((share, found[i][0], last + len(s), family))
+                i += count
+        return out
+
+
 class Classifier(NamedTuple):
     """Weights by n-gram, one column per family, the last for none; ``families`` names the others."""
 
@@ -129,12 +170,13 @@ def train(plain: list[str], notices: dict[str, list[str]] = NOTICES) -> Classifi
 
 
 def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
-    """One row per paragraph with a licence notice: doc_id, line (from 0), license, chance, likeness and text.
+    """One row per licence notice: doc_id, line (from 0), license, chance, likeness and text.
 
-    A paragraph is a line of the text.  ``likeness`` is the share of a
-    notice's five-word shingles that it has, at least 0.8.  Null and empty
-    texts give no row, repeated rows repeated ones; other columns are
-    ignored.
+    A notice stands in one line, or runs over several lines without a blank
+    one between them; then ``line`` is its first and ``text`` has them all.
+    ``likeness`` is the share of a model notice's five-word shingles that it
+    has, at least 0.8.  Null and empty texts give no row, repeated rows
+    repeated ones; other columns are ignored.
     """
     lines = (sampled(docs, "doc_id", MAX_SAMPLE).select(F.split("text", "\n")[0].alias("line"))
              .filter("line != ''").collect())
@@ -143,20 +185,45 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) ->
     plain = [r["line"] for r in lines if not shingles(words_of(r["line"])) & known]
     model = train(plain, notices)
 
+    wrapped = Wrapped(confirming)
+
+    def named(words: list[str]) -> tuple[str, float] | None:
+        chances = model.chances(words)
+        if chances is None or chances[:-1].max() < LEAST_CHANCE:
+            return None
+        return model.families[int(chances[:-1].argmax())], float(chances[:-1].max())
+
+    def in_paragraph(lines: list[tuple[int, str]]) -> Iterator[tuple[int, str, float, float, str]]:
+        """The notices of lines that follow each other: those within a line, then those over several."""
+        words, line_of, taken = [], [], set()
+        for at, (number, line) in enumerate(lines):
+            own = words_of(line)
+            words += own
+            line_of += [at] * len(own)
+            if not (name := named(own)):
+                continue
+            parts = {n: {tuple(own[k:k + n]) for k in range(len(own) - n + 1)} for n in range(1, SHINGLE_WORDS + 1)}
+            likeness = max(sum(s in parts[len(s)] for s in one) / len(one) for one in confirming[name[0]])
+            if likeness >= LEAST_SHARE:
+                taken.add((name[0], at))
+                yield number, *name, likeness, line
+        if len(lines) == 1:
+            return
+        for likeness, start, end, family in sorted(wrapped.places(words), key=lambda x: (-x[0], x[1] - x[2], x[1])):
+            first, last = line_of[start], line_of[end - 1]
+            over = {(family, at) for at in range(first, last + 1)}
+            if first == last or over & taken or not (name := named(words[start:end])) or name[0] != family:
+                continue
+            taken |= over
+            yield lines[first][0], *name, likeness, "\n".join(line for _, line in lines[first:last + 1])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for i, text in enumerate(batch["text"]):
-                for number, line in enumerate((text.as_py() or "").split("\n")):
-                    words = words_of(line)
-                    chances = model.chances(words)
-                    if chances is None or chances[:-1].max() < LEAST_CHANCE:
-                        continue
-                    family = model.families[int(chances[:-1].argmax())]
-                    own = {n: {tuple(words[k:k + n]) for k in range(len(words) - n + 1)} for n in range(1, SHINGLE_WORDS + 1)}
-                    likeness = max(sum(s in own[len(s)] for s in one) / len(one) for one in confirming[family])
-                    if likeness >= LEAST_SHARE:
-                        found.append((i, number, family, float(chances[:-1].max()), likeness, line))
+                for filled, lines in groupby(enumerate((text.as_py() or "").split("\n")), lambda x: bool(x[1].strip())):
+                    if filled:
+                        found += [(i, *row) for row in in_paragraph(list(lines))]
             columns = list(zip(*found)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(columns[0], pa.int32())), pa.array(columns[1], pa.int32()),

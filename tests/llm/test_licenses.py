@@ -24,3 +24,25 @@ def test_documents_with_odd_rows(spark):
     got = sorted((r.doc_id, r.line, r.license) for r in license_notices(docs).collect())
     assert got == [(2, 1, "MIT"), (3, 0, "CC-BY-NC-4.0"), (4, 0, "all rights reserved"), (6, 0, "Apache-2.0")]
     assert license_notices(docs.limit(0)).count() == 0
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+GPL = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version."""
+
+
+def test_notices_wrapped_over_lines(spark):
+    texts = [f"A title\n\n{MIT}\n\nMore.", f"{PLAIN[0]}\n{BSD}\n{PLAIN[1]}", GPL, f"{MIT}\n{PLAIN[2]}\n{MIT}\n{GPL}",
+             "Permission is hereby granted, free of charge,\n\nto any person obtaining a copy of this software"]
+    docs = spark.createDataFrame(list(enumerate(texts + PLAIN)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.line, r.license.split("-")[0]) for r in license_notices(docs).collect())
+    assert got == [(0, 2, "MIT"), (1, 1, "BSD"), (2, 0, "GPL"), (3, 0, "MIT"), (3, 7, "MIT"), (3, 13, "GPL")]
