@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from metrolens.llm.sampling import sampled
 
-#: Short notices by licence family.
+#: Short notices by licence family; # stands for any number.
 NOTICES = {
     "MIT": [
         "Released under the MIT License.",
@@ -30,31 +30,70 @@ NOTICES = {
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ],
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Released under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+    "Apache": [
+        "Licensed under the Apache License, Version #.",
+        "Released under the Apache License, Version #.",
+        "Licensed under the Apache License, Version # (the \"License\"); you may not use this file except in compliance with the License.",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Released under the GNU General Public License, version 3.",
-        "redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    **{short: [
+        f"This work is licensed under the GNU {name}, version #.",
+        f"Released under the GNU {name}, version #.",
+        f"Licensed under the GNU {name}.",
+        f"Licensed under the {short} #.",
+        f"Licensed under the {short} v#.",
+        f"Licensed under the {short}v#.",
+        f"redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation",
+    ] for short, name in (("GPL", "General Public License"), ("LGPL", "Lesser General Public License"),
+                          ("AGPL", "Affero General Public License"))},
+    "MPL": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. #.",
+        "Licensed under the Mozilla Public License, version #.",
+        "Released under the Mozilla Public License, version #.",
     ],
-    "BSD-3-Clause": [
-        "Licensed under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "EPL": [
+        "made available under the terms of the Eclipse Public License #",
+        "Licensed under the Eclipse Public License, version #.",
     ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "BSD": [
+        "Licensed under the BSD #-Clause License.",
+        "Released under the BSD #-Clause License.",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
     ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "ISC": [
+        "Licensed under the ISC License.",
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     ],
+    **{f"CC-{short}": [
+        f"Licensed under CC {short} #.",
+        f"This work is licensed under a Creative Commons {name} # International License.",
+    ] for short, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                          ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))},
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "all rights reserved": ["All rights reserved."],
 }
-WORD = re.compile(r"[^\W_]+")
+CC_NAME = r"\b(?:CC|Creative\s+Commons)" + "".join(rf"(?:\W+(?:{x}))?" for x in (
+    "BY|Attribution", "NC|NonCommercial", "SA|ShareAlike|ND|NoDerivatives"))
+#: Families that have versions, and how a text names them.
+NAMES = {
+    "Apache": r"Apache\s+License",
+    "GPL": r"GNU\s+General\s+Public\s+License|\bGPL",
+    "LGPL": r"Lesser\s+General\s+Public\s+License|\bLGPL",
+    "AGPL": r"Affero\s+General\s+Public\s+License|\bAGPL",
+    "MPL": r"Mozilla\s+Public\s+License",
+    "EPL": r"Eclipse\s+Public\s+License",
+} | {family: CC_NAME for family in NOTICES if family.startswith("CC-")}
+#: A version directly after the name, or after the word version later in the sentence.
+VERSIONED = {family: re.compile(
+    rf"(?:{name})(?:[\s,-]*|[^.]{{0,120}}?\bversion\s*)(?:v(?:ersion)?[\s.]*)?(\d(?:\.\d)?)(?!\d|\.\d)", re.IGNORECASE)
+    for family, name in NAMES.items()}
+#: What the conditions of the BSD licences' text say: the second of both, and the third of one.
+BSD_SECOND, BSD_THIRD = (re.compile(r"\W+".join(x.split()), re.IGNORECASE) for x in (
+    "redistributions in binary form must reproduce", "may be used to endorse or promote products"))
+#: Characters, and lines, in which the conditions follow the start of the BSD text.
+BSD_LENGTH, AFTER_LINES = 1_500, 30
+WORD = re.compile(r"#|\d+(?:\.\d+)*|[^\W\d_]+")
 #: Words of the shingles that confirm a notice, and the share of its shingles that a paragraph must have.
 SHINGLE_WORDS, LEAST_SHARE = 5, 0.8
 LEAST_CHANCE = 0.5
@@ -63,7 +102,21 @@ MAX_SAMPLE = 5_000
 
 
 def words_of(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    """The words in lower case, with # for each number."""
+    return ["#" if w[0].isdecimal() else w for w in WORD.findall(text.lower())]
+
+
+def with_version(family: str, notice: str, after: str) -> str:
+    """The licence's name with the version that the notice, or the text after it, names; without one, the family."""
+    if family == "BSD":
+        if named := re.search(r"BSD\W*([0-4])\W*Clause", notice, re.IGNORECASE):
+            return f"BSD-{named[1]}-Clause"
+        text = (notice + "\n" + after)[:len(notice) + BSD_LENGTH]
+        return "BSD-3-Clause" if BSD_THIRD.search(text) else "BSD-2-Clause" if BSD_SECOND.search(text) else family
+    if family not in VERSIONED:
+        return family
+    named = VERSIONED[family].search(f"{notice}\n{after[:200]}")
+    return f"{family}-{named[1] if '.' in named[1] else named[1] + '.0'}" if named else family
 
 
 def ngrams(words: list[str]) -> set[tuple[str, ...]]:
@@ -175,7 +228,7 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) ->
     A notice stands in one line, or runs over several lines without a blank
     one between them; then ``line`` is its first and ``text`` has them all.
     ``likeness`` is the share of a model notice's five-word shingles that it
-    has, at least 0.8.  Null and empty texts give no row, repeated rows
+    has, at least 0.8.  ``license`` has the version if the notice names one.  Null and empty texts give no row, repeated rows
     repeated ones; other columns are ignored.
     """
     lines = (sampled(docs, "doc_id", MAX_SAMPLE).select(F.split("text", "\n")[0].alias("line"))
@@ -193,8 +246,9 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) ->
             return None
         return model.families[int(chances[:-1].argmax())], float(chances[:-1].max())
 
-    def in_paragraph(lines: list[tuple[int, str]]) -> Iterator[tuple[int, str, float, float, str]]:
+    def in_paragraph(lines: list[tuple[int, str]], text: list[str]) -> Iterator[tuple[int, str, float, float, str]]:
         """The notices of lines that follow each other: those within a line, then those over several."""
+        after = lambda number: "\n".join(text[number + 1:number + 1 + AFTER_LINES])
         words, line_of, taken = [], [], set()
         for at, (number, line) in enumerate(lines):
             own = words_of(line)
@@ -206,7 +260,7 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) ->
             likeness = max(sum(s in parts[len(s)] for s in one) / len(one) for one in confirming[name[0]])
             if likeness >= LEAST_SHARE:
                 taken.add((name[0], at))
-                yield number, *name, likeness, line
+                yield number, with_version(name[0], line, after(number)), name[1], likeness, line
         if len(lines) == 1:
             return
         for likeness, start, end, family in sorted(wrapped.places(words), key=lambda x: (-x[0], x[1] - x[2], x[1])):
@@ -215,15 +269,17 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) ->
             if first == last or over & taken or not (name := named(words[start:end])) or name[0] != family:
                 continue
             taken |= over
-            yield lines[first][0], *name, likeness, "\n".join(line for _, line in lines[first:last + 1])
+            notice = "\n".join(line for _, line in lines[first:last + 1])
+            yield lines[first][0], with_version(family, notice, after(lines[last][0])), name[1], likeness, notice
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for i, text in enumerate(batch["text"]):
-                for filled, lines in groupby(enumerate((text.as_py() or "").split("\n")), lambda x: bool(x[1].strip())):
+                text = (text.as_py() or "").split("\n")
+                for filled, lines in groupby(enumerate(text), lambda x: bool(x[1].strip())):
                     if filled:
-                        found += [(i, *row) for row in in_paragraph(list(lines))]
+                        found += [(i, *row) for row in in_paragraph(list(lines), text)]
             columns = list(zip(*found)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(columns[0], pa.int32())), pa.array(columns[1], pa.int32()),
