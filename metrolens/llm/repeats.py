@@ -7,8 +7,10 @@ strings that start between two triggers are judged together:
 
 1. If the phrase of their trigger occurs once in the corpus, so do they.
 2. If the phrase occurs again in the same surroundings, so do they.
-3. What is left lies at the edges of repeated passages.  There each string is
-   looked up by itself, once for all places with the same surroundings.
+3. What is left lies at the edges of repeated passages.  It is cut into
+   blocks of fewer strings, once for all places with the same surroundings,
+   and judged again: first by what all strings of a block share, then by all
+   that they cover; at last string by string.
 
 Most of a corpus is settled by the first two steps, on one row per trigger.
 Rows are grouped by hashes, which bring equal strings together as a sorted
@@ -17,7 +19,8 @@ order of all suffixes would.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,30 +38,15 @@ TRIGGER_BYTES = 8
 BLOCK = 1 << 20
 #: Spreads the bytes of a trigger over its hash.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
-#: The base of the strings' rolling hash, and a random number for each byte.
-BASE = np.uint64(0xD6E8FEB86659FD93)
-BYTE_NUMBERS = np.random.default_rng(200).integers(0, 1 << 64, 256, np.uint64)
+#: How many strings the blocks hold that unsettled runs are cut into, step by step.
+BLOCK_STRINGS = (16, 1)
 #: Documents handled together by a task.
 ROWS = 500
 
 
-def digest(part: bytes) -> int:
-    """A hash as a signed 64-bit integer."""
-    return xxhash.xxh3_64_intdigest(part) - (1 << 63)
-
-
-def string_hashes(text: bytes) -> np.ndarray:
-    """A hash of the string at every start, as signed 64-bit integers.
-
-    A string's hash is a polynomial in its bytes, each replaced by a random
-    number, so that all of them follow from one running sum over the text.
-    """
-    powers = np.full(len(text) + 1, BASE)
-    powers[0] = 1
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum(BYTE_NUMBERS[np.frombuffer(text, np.uint8)] * np.cumprod(powers)[:-1], out=sums[1:])
-    powers[1:] = pow(int(BASE), -1, 1 << 64)
-    return ((sums[STRING_BYTES:] - sums[:-STRING_BYTES]) * np.cumprod(powers)[:-STRING_BYTES]).view(np.int64)
+def digests(inner: bytes, outer: bytes) -> tuple[int, int]:
+    """Hashes of both parts as signed 64-bit integers; they differ for equal parts."""
+    return xxhash.xxh3_64_intdigest(inner) - (1 << 63), xxhash.xxh3_64_intdigest(outer, 1) - (1 << 63)
 
 
 def triggers(text: bytes) -> np.ndarray:
@@ -92,78 +80,73 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return np.column_stack([spans[first, 0], ends[np.concatenate([first[1:], [True]])]])
 
 
-def surroundings(text: bytes) -> Iterator[tuple[int, int, int, int, int]]:
-    """(phrase, around, start, end, times) for each run of starts with the same trigger.
+def surroundings(text: bytes) -> Iterator[tuple[int, int, int, int, int, int]]:
+    """(phrase, around, start, end, trigger, times) for each run of starts with the same trigger.
 
     ``phrase`` and ``around`` are hashes of the trigger's phrase and of all
     bytes in the run's strings.  What occurs again within the text is given
     once, with ``times``; its other places follow as settled spans, which
     have 0 times and the hashes of some run that occurs again.
     """
-    seen: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    seen: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
     for block in range(0, len(text) - STRING_BYTES + 1, BLOCK):
         part = text[block:block + BLOCK + STRING_BYTES - 1]
         found = triggers(part)
         cuts = np.flatnonzero(np.diff(found)) + 1
         for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(found)]):
             at = int(found[start])
-            key = digest(part[at:at + PHRASE_BYTES]), digest(part[start:end + STRING_BYTES - 1])
-            seen.setdefault(key, []).append((block + start, block + end))
+            key = digests(part[at:at + PHRASE_BYTES], part[start:end + STRING_BYTES - 1])
+            seen.setdefault(key, []).append((block + start, block + end, block + at))
     again = []
     for (phrase, around), runs in seen.items():
         yield phrase, around, *runs[0], len(runs)
         if len(runs) > 1:
-            again += runs[1:]
+            again += [run[:2] for run in runs[1:]]
             known = phrase, around
     for start, end in merged(np.array(again, np.int64)).tolist():
-        yield *known, start, end, 0
+        yield *known, start, end, start, 0
 
 
-def _runs(texts: DataFrame) -> DataFrame:
-    """The surroundings of every document's triggers."""
+def blocks(text: bytes, start: int, end: int, trigger: int, size: int) -> Iterator[tuple[int, int, int, int, int, int]]:
+    """The run's strings in blocks of ``size`` starts, counted from the trigger, as ``surroundings`` gives them.
+
+    A block's phrase is what all strings have in common that can start in it.
+    """
+    first = trigger + (start - trigger) // size * size
+    for low in range(first, end, size):
+        a, b = max(low, start), min(low + size, end)
+        yield *digests(text[low + size - 1:low + STRING_BYTES], text[a:b + STRING_BYTES - 1]), a, b, trigger, 1
+
+
+def _rows(texts: DataFrame, judge: Callable[..., Iterable[tuple]]) -> DataFrame:
+    """What ``judge`` finds in each text, and in the runs beside it if there are any, with the document's keys."""
+    names = ["phrase", "around", "start", "end", "trigger", "times"]
+    kinds = [pa.int64()] * 2 + [pa.int32()] * 4
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(at, ROWS)
-                rows, found = [], []
-                for i, text in enumerate(batch.column(2)):
-                    mine = list(surroundings(text.as_py()))
+                keys, rows, found = batch.columns[:2], [], []
+                for i, values in enumerate(zip(*batch.columns[2:])):
+                    mine = list(judge(*(v.as_py() for v in values)))
                     rows += [i] * len(mine)
                     found += mine
-                names = [c.take(pa.array(rows, pa.int32())) for c in batch.columns[:2]]
-                columns = list(zip(*found)) or [()] * 5
-                yield pa.RecordBatch.from_arrays(
-                    [*names, *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.int32()] * 3))],
-                    names=["doc_id", "text_hash", "phrase", "around", "start", "end", "times"])
+                here = pa.array(rows, pa.int32())
+                columns = list(zip(*found)) or [()] * len(names)
+                yield pa.RecordBatch.from_arrays([*(k.take(here) for k in keys), *map(pa.array, columns, kinds)],
+                                                 names=["doc_id", "text_hash", *names])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(scan, f"doc_id {kind}, text_hash int, phrase long, around long, start int, end int, times int")
-
+    return texts.mapInArrow(scan, f"doc_id {kind}, text_hash int, phrase long, around long, "
+                                  "start int, end int, trigger int, times int")
 
-def _strings(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every string that starts in the ``runs``, as (phrase, string, doc_id, text_hash, start, alone)."""
-    wanted = runs.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("phrase", "start", "end", "alone")).alias("runs"))
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for i in range(whole.num_rows):
-                hashes = string_hashes(whole.column(2)[i].as_py())
-                columns = [np.asarray(c) for c in whole.column(3)[i].values.flatten()]
-                for at in range(0, len(columns[0]), ROWS):
-                    phrase, start, end, alone = (c[at:at + ROWS] for c in columns)
-                    starts = np.concatenate([np.arange(*run, dtype=np.int32) for run in zip(start, end)])
-                    here = pa.array(np.full(len(starts), i, np.int32))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.repeat(phrase, end - start)), pa.array(hashes[starts]),
-                         *(c.take(here) for c in whole.columns[:2]), pa.array(starts),
-                         pa.array(np.repeat(alone, end - start))],
-                        names=["phrase", "string", "doc_id", "text_hash", "start", "alone"])
-
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return (_joined(texts, wanted, "inner").select("t.*", "runs").mapInArrow(
-        expand, f"phrase long, string long, doc_id {kind}, text_hash int, start int, alone boolean"))
+def _blocks(texts: DataFrame, runs: DataFrame, size: int) -> DataFrame:
+    """The runs cut into blocks of ``size`` strings."""
+    wanted = runs.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end", "trigger")).alias("runs"))
+    return _rows(_joined(texts, wanted, "inner").select("t.*", "runs"),
+                 lambda text, mine: (b for run in mine for b in blocks(text, size=size, **run)))
 
 
 def _joined(texts: DataFrame, rows: DataFrame, how: str) -> DataFrame:
@@ -175,20 +158,20 @@ def _joined(texts: DataFrame, rows: DataFrame, how: str) -> DataFrame:
 def repeated_starts(texts: DataFrame) -> DataFrame:
     """Where strings start that occur again, as (doc_id, text_hash, start, end)."""
     place = ["doc_id", "text_hash", "start", "end"]
-    runs = _runs(texts)
-    phrases = (runs.groupBy("phrase")
-               .agg(F.sum("times").alias("n"), F.min("around").alias("least"), F.max("around").alias("most"))
-               .filter("n > 1").select("phrase", (F.col("least") == F.col("most")).alias("alike")))
-    again = materialize(runs.join(phrases, "phrase"))
-    edges = again.filter("NOT alike AND times > 0")
-    kinds = materialize(edges.groupBy("phrase", "around").agg(
-        F.sum("times").alias("n"), F.min(F.struct(*place)).alias("first")))
-    strings = materialize(_strings(texts, kinds.select("phrase", "first.*", (F.col("n") == 1).alias("alone"))))
-    repeated = strings.groupBy("phrase", "string").count().filter("count > 1").drop("count")
-    return (again.filter("alike OR times = 0").select(place)
-            .unionByName(edges.join(kinds.filter("n > 1").select("phrase", "around"), ["phrase", "around"]).select(place))
-            .unionByName(strings.filter("alone").join(repeated, ["phrase", "string"])
-                         .select("doc_id", "text_hash", "start", (F.col("start") + 1).alias("end"))))
+    runs, settled = _rows(texts, surroundings), []
+    for size in (*BLOCK_STRINGS, None):
+        phrases = (runs.groupBy("phrase")
+                   .agg(F.sum("times").alias("n"), F.min("around").alias("least"), F.max("around").alias("most"))
+                   .filter("n > 1").select("phrase", (F.col("least") == F.col("most")).alias("alike")))
+        again = materialize(runs.join(phrases, "phrase"))
+        edges = again.filter("NOT alike AND times > 0")
+        kinds = materialize(edges.groupBy("phrase", "around").agg(
+            F.sum("times").alias("n"), F.min(F.struct(*place, "trigger")).alias("first")))
+        settled += [again.filter("alike OR times = 0").select(place),
+                    edges.join(kinds.filter("n > 1").select("phrase", "around"), ["phrase", "around"]).select(place)]
+        if size:
+            runs = _blocks(texts, kinds.select("first.*"), size)
+    return reduce(DataFrame.unionByName, settled)
 
 
 def without_repeated_strings(docs: DataFrame) -> DataFrame:

@@ -52,8 +52,9 @@ def test_every_string_start_has_a_trigger(monkeypatch, size, phrase, block):
     texts += [texts[3][5:] + "c" + texts[4], "a" * 90]
     for name, value in (("STRING_BYTES", size), ("PHRASE_BYTES", phrase), ("BLOCK", block)):
         monkeypatch.setattr(repeats, name, value)
-    found = {t: list(repeats.surroundings(t.encode())) for t in texts}
-    assert all(sum((e - s) * max(1, n > 0) for *_, s, e, n in f) <= max(0, len(t) - size + 1) for t, f in found.items())
+    for t in texts:
+        starts = {p for _, _, start, end, _, _ in repeats.surroundings(t.encode()) for p in range(start, end)}
+        assert starts == set(range(len(t) - size + 1))
     assert all(len(repeats.triggers(t.encode())) == len(t) - size + 1 for t in texts if len(t) >= size)
 
 
