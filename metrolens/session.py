@@ -16,6 +16,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.metrolens.output.dir"
+#: Spark's setting (from 4.1 on) that removes a query's shuffle files when it ends.
+FREE_SHUFFLES_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(app_name: str = "metrolens", master: str | None = None,
@@ -96,7 +98,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used where a result is read more than once or a loop would otherwise
     grow its lineage: the plan that produced it runs once, and a lost
-    executor recomputes from the written copy.
+    executor recomputes from the written copy.  The shuffle files behind it
+    are of no more use then and are removed, where Spark can do so.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(FREE_SHUFFLES_KEY, None)
+    if before is None:
+        return df.checkpoint()
+    spark.conf.set(FREE_SHUFFLES_KEY, "true")
+    try:
+        return df.select("*").checkpoint()  # a new query, which takes the setting on
+    finally:
+        spark.conf.set(FREE_SHUFFLES_KEY, before)
