@@ -159,7 +159,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     """Where strings start that occur again, as (doc_id, text_hash, start, end)."""
     place = ["doc_id", "text_hash", "start", "end"]
     runs, settled = _rows(texts, surroundings), []
-    for size in (*BLOCK_STRINGS, None):
+    for size in BLOCK_STRINGS:
         phrases = (runs.groupBy("phrase")
                    .agg(F.sum("times").alias("n"), F.min("around").alias("least"), F.max("around").alias("most"))
                    .filter("n > 1").select("phrase", (F.col("least") == F.col("most")).alias("alike")))
@@ -167,11 +167,15 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
         edges = again.filter("NOT alike AND times > 0")
         kinds = materialize(edges.groupBy("phrase", "around").agg(
             F.sum("times").alias("n"), F.min(F.struct(*place, "trigger")).alias("first")))
-        settled += [again.filter("alike OR times = 0").select(place),
-                    edges.join(kinds.filter("n > 1").select("phrase", "around"), ["phrase", "around"]).select(place)]
-        if size:
-            runs = _blocks(texts, kinds.select("first.*"), size)
-    return reduce(DataFrame.unionByName, settled)
+        settled += [again.filter("alike OR times = 0").select(place), _found_again(edges, kinds).select(place)]
+        runs = _blocks(texts, kinds.select("first.*"), size)
+    strings = runs.groupBy("phrase", "around").agg(F.sum("times").alias("n"))
+    return reduce(DataFrame.unionByName, [*settled, _found_again(runs, strings).select(place)])
+
+
+def _found_again(runs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The runs whose surroundings occur more than once."""
+    return runs.join(kinds.filter("n > 1").select("phrase", "around"), ["phrase", "around"])
 
 
 def without_repeated_strings(docs: DataFrame) -> DataFrame:
