@@ -7,6 +7,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,8 +22,8 @@ SPACE = "\t-\r \x85\xa0  -     　"
 WORD = re.compile(f"[{SPACE}]*[^{SPACE}.,;:!?]++(?<=[^\\W_])(?=[.,;:!?])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Letters up to here are letters in every edition of Unicode that is in use.
 LAST_LATIN = "\u024f"
-#: Words whose ids are remembered by one worker, and the longest of them.
-CACHE_WORDS, CACHE_CHARS = 200_000, 64
+#: Half of the words whose ids one worker remembers, and the longest of them.
+CACHE_WORDS, CACHE_CHARS = 300_000, 64
 
 
 def default_tokenizer() -> str:
@@ -64,23 +65,27 @@ class Encoder(dict):
         self.model = self.tokenizer.model
         self.alphabet = byte_alphabet()
         self.added = [t["content"] for t in config.get("added_tokens", [])]
+        self.older: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
-        letters = word.removeprefix(" ")
-        if letters.isalpha() and max(letters) <= LAST_LATIN:  # letters are one unit of the model
-            unit = word.encode().decode("latin-1").translate(self.alphabet)
-            ids = packed([token.id for token in self.model.tokenize(unit)])
-        else:
-            ids = self.whole(word)
+        ids = self.older.get(word) or self.new_ids(word)
         if len(word) <= CACHE_CHARS:
-            if len(self) >= CACHE_WORDS:
+            if len(self) >= CACHE_WORDS:  # words that aren't met again before the next time are forgotten
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
 
+    def new_ids(self, word: str) -> bytes:
+        letters = word.removeprefix(" ")
+        if letters.isalpha() and max(letters) <= LAST_LATIN:  # letters are one unit of the model
+            unit = word.encode().decode("latin-1").translate(self.alphabet)
+            return packed([token.id for token in self.model.tokenize(unit)])
+        return self.whole(word)
+
     def ids(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids of the text."""
         text = text or ""
@@ -89,6 +94,12 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, WORD.findall(text)))
 
 
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str) -> Encoder:
+    """The encoder of this Python worker, which keeps what it remembers from task to task."""
+    return Encoder(tokenizer_json)
+
+
 def pieces(length: int, capacity: int) -> list[tuple[int, int]]:
     """(start, end) of a document's pieces: all full but perhaps the first."""
     first = length % capacity or capacity
@@ -109,13 +120,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFra
     end = struct.pack("<I", END_ID)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        remembering = encoder(shared.value)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 rows, piece, start, ids = [], [], [], []
                 for i, text in enumerate(batch.column(1)):
-                    tokens = encoder.ids(text.as_py()) + end
+                    tokens = remembering.ids(text.as_py()) + end
                     for n, (a, b) in enumerate(pieces(len(tokens) // 4, capacity)):
                         rows.append(i)
                         piece.append(n)
