@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.llm.sqltext import let, normal_words
+from metrolens.session import materialize
 
 WINDOW_WORDS = 10
 #: Windows looked for in one pass over the documents; a larger benchmark takes more passes.
 WINDOWS_PER_PASS = 100_000
+#: Words of a long text that are looked at together; Spark copies an array for every slice of it.
+BLOCK_WORDS = 2_000
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -35,7 +38,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
 
 
 def spans_sql(windows: list) -> str:
-    """SQL for the spans (start, end) of words ``w`` where any of the windows occurs.
+    """SQL for the spans (start, end, window) of words ``w`` where any of the windows occurs.
 
     Any run of n words holds a gram of half its words at a position that is
     a multiple of the number of grams in a window.  Only these positions are
@@ -50,16 +53,20 @@ def spans_sql(windows: list) -> str:
         grams = ",".join(f"{g}L" if g > -2 ** 63 else f"({g + 1}L - 1L)" for g in sorted({g for r in mine for g in r["grams"]}))
         texts = ",".join(f"'{r['window']}'" for r in mine)
         parts.append(f"""
-            CASE WHEN size(w) >= {words} THEN
-              transform(
-                filter(
+            CASE WHEN size(v) >= {words} THEN
+              filter(
+                transform(
                   flatten(transform(
-                    filter(sequence(0, size(w) - {gram}, {step}), p -> xxhash64(slice(w, p + 1, {gram})) IN ({grams})),
-                    p -> sequence(greatest(p - {step - 1}, 0), least(p, size(w) - {words})))),
-                  i -> array_join(slice(w, i + 1, {words}), ' ') IN ({texts})),
-                i -> struct(i AS start, i + {words} AS end))
+                    filter(sequence(0, size(v) - {gram}, {step}), p -> xxhash64(slice(v, p + 1, {gram})) IN ({grams})),
+                    p -> sequence(greatest(p - {step - 1}, 0), least(p, size(v) - {words})))),
+                  i -> struct(o + i AS start, o + i + {words} AS end, array_join(slice(v, i + 1, {words}), ' ') AS window)),
+                x -> x.window IN ({texts}))
             ELSE array() END""")
-    return f"concat({','.join(parts)})" if parts else "CAST(array() AS array<struct<start: int, end: int>>)"
+    if not parts:
+        return "CAST(array() AS array<struct<start: int, end: int, window: string>>)"
+    reach = BLOCK_WORDS + max(r["words"] for r in windows) - 1
+    block = let("v", f"slice(w, o + 1, {reach})", f"concat({','.join(parts)})")
+    return f"flatten(transform(sequence(0, size(w), {BLOCK_WORDS}), o -> {block}))"
 
 
 #: SQL for the number of words that lie in any of the spans ``s``.
@@ -87,42 +94,48 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
     """
     windows, passes = _passes(benchmark, window_words)
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    texts = "array_distinct(transform(s, x -> array_join(slice(w, x.start + 1, x.end - x.start), ' ')))"
-    scans = []
-    for part in passes:
-        found = let("w", normal_words("text"), let("s", spans_sql(part), f"""
-            struct(size(w) AS n_words, s AS spans, {texts} AS windows)"""))
-        scans.append(numbered.select("row", "doc_id", F.expr(found).alias("found")))
-    matches = (reduce(DataFrame.unionByName, scans)
-               .select("row", "doc_id", "found.n_words", "found.spans", F.explode_outer("found.windows").alias("window")))
+    if len(passes) > 1:
+        numbered = materialize(numbered)  # the row numbers must be the same in every pass
+    # Spans stay together in one row of each pass; only the windows' texts get rows of their own.
+    found = let("w", normal_words("text"), "struct(size(w) AS n_words, {spans} AS s)")
+    rows = """explode(concat(
+        array(struct(found.n_words, transform(found.s, x -> struct(x.start, x.end)) AS spans, '' AS window)),
+        transform(array_distinct(found.s.window), x -> struct(NULL AS n_words, NULL AS spans, x AS window))))"""
+    matches = reduce(DataFrame.unionByName, [
+        numbered.select("row", "doc_id", F.expr(found.format(spans=spans_sql(part))).alias("found"))
+        .select("row", "doc_id", F.expr(rows).alias("m")).select("row", "doc_id", "m.*") for part in passes])
     # Each pass's windows fit the query plan, so their items fit a broadcast.
     items = windows.select("window", "item_ids")
     items = F.broadcast(items) if len(passes) == 1 else items
-    spans = "flatten(collect_set(spans))"
     return (matches.join(items, "window", "left").groupBy("row", "doc_id")
             .agg(F.max("n_words").cast("long").alias("n_words"),
-                 F.expr(let("s", spans, COVERED)).alias("n_hit"),
+                 F.expr(let("s", "flatten(collect_list(spans))", COVERED)).alias("n_hit"),
                  F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"))
             .select("doc_id", "n_words", "n_hit", "item_ids", (F.col("n_hit") > 0).alias("contaminated")))
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The documents, all columns unchanged, that hold no benchmark window."""
+    """The documents, all columns unchanged, that hold no benchmark window; null and empty texts hold none."""
     for part in _passes(benchmark, window_words)[1]:
         docs = docs.filter(F.expr(let("w", normal_words("text"), f"size({spans_sql(part)}) = 0")))
     return docs
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The documents with the words of benchmark windows, and what stands before each, cut from their texts."""
-    word = "(?:[\\\\x00-\\\\x2F\\\\x3A-\\\\x40\\\\x5B-\\\\x60\\\\x7B-\\\\x7F]*)[^\\\\x00-\\\\x2F\\\\x3A-\\\\x40\\\\x5B-\\\\x60\\\\x7B-\\\\x7F]+"
-    for part in _passes(benchmark, window_words)[1]:
-        kept = f"""array_join(filter(regexp_extract_all(text, '{word}', 0),
-            (x, i) -> NOT exists(s, y -> i >= y.start AND i < y.end)), '')
-            || regexp_extract(text, '[\\\\x00-\\\\x2F\\\\x3A-\\\\x40\\\\x5B-\\\\x60\\\\x7B-\\\\x7F]*$', 0)"""
-        docs = docs.withColumn("text", F.expr(let("w", normal_words("text"), let(
-            "s", spans_sql(part), f"CASE WHEN size(s) = 0 THEN text ELSE {kept} END"))))
-    return docs
+    """The documents with the words of benchmark windows, and what stands before each, cut from their texts.
+
+    All windows are found in the text as it was, then it is cut once.  Null
+    and empty texts stay, repeated rows stay alike, and other columns are
+    unchanged.
+    """
+    other = "\\\\x00-\\\\x2F\\\\x3A-\\\\x40\\\\x5B-\\\\x60\\\\x7B-\\\\x7F"
+    spans = f"concat({','.join(spans_sql(part) for part in _passes(benchmark, window_words)[1])})"
+    hit = "flatten(transform(s, x -> sequence(x.start, x.end - 1)))"
+    places = f"array_except(sequence(0, size(w) - 1), {hit})"
+    kept = f"""array_join({let("u", f"regexp_extract_all(text, '[{other}]*[^{other}]+', 0)", f"transform({places}, i -> u[i])")}, '')
+        || regexp_extract(text, '[{other}]*$', 0)"""
+    return docs.withColumn("text", F.expr(let("w", normal_words("text"), let(
+        "s", spans, f"CASE WHEN size(s) = 0 THEN text ELSE {kept} END"))))
 
 
 def contaminated_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -68,3 +68,14 @@ def test_cut_texts_keep_the_rest(spark):
         "Start, here! The end.", None, "No. Hit!"]
     assert {r.contaminated for r in contamination(docs, benchmark.limit(0)).collect()} == {False}
     assert contamination(docs.limit(0), benchmark).count() == 0
+
+
+def test_a_long_benchmark_text_within_a_document(spark):
+    item = " ".join(str(i * 7919 % 100_003) for i in range(20_000))
+    docs = spark.createDataFrame([(1, f"before {item} after"), (2, item[:60_000])], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, item)], "item_id long, text string")
+    found = {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in contamination(docs, benchmark).collect()}
+    part = len(item[:60_000].split())
+    assert found[1] == (20_002, 20_000, ["5"])
+    assert found[2][0] == part and part - 1 <= found[2][1] <= part
+    assert without_passages(docs, benchmark).filter("doc_id = 1").first().text == "before after"
