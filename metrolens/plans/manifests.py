@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolens.session import table_path
-from metrolens.sources.manifests import content_fingerprint, parse_manifests
-from metrolens.sources.sinks import write_table
+from metrolens.session import materialize, table_path
+from metrolens.sources.manifests import content_fingerprint, parse_manifests, request_body, scan_manifests
+from metrolens.sources.sinks import write_named_files, write_table
 from metrolens.sources.tables import read_table
 
 
@@ -48,6 +48,42 @@ def synced_current_set(files: DataFrame, status: DataFrame) -> DataFrame:
     return kept.unionByName(changes)
 
 
+def next_requests(cohorts: DataFrame, saved: DataFrame) -> DataFrame:
+    """One request per vintage and one for the nation, each with its status against the saved ones.
+
+    ``cohorts`` has a row per vintage with its geo_ids and the span of all
+    vintages; ``saved`` has request files, of which those that don't parse
+    are ignored.  A request is ``saved`` if a saved one, the national aside,
+    lists the same areas and quarters in the same order; else ``changed`` if
+    its name is taken, or ``new``.
+    """
+    quarters = lambda first, last: F.flatten(F.transform(F.sequence(first, last), lambda y: F.transform(
+        F.sequence(F.lit(1), F.lit(4)), lambda q: F.concat_ws(".", y.cast("string"), q.cast("string")))))
+    vintage = F.col("vintage")
+    metros = cohorts.select(F.concat(F.lit("output_"), vintage.cast("string"), F.lit(".qwi")).alias("file_name"),
+                            "geo_ids", quarters(vintage, vintage).alias("quarters"))
+    nation = cohorts.filter(vintage == F.col("first_vintage")).select(
+        F.lit("USA_DATA.qwi").alias("file_name"), F.array(F.lit("00")).alias("geo_ids"),
+        quarters(F.col("first_vintage"), F.col("last_vintage")).alias("quarters"))
+    parsed = parse_manifests(saved)
+    contents = (parsed.filter(~F.col("file_name").startswith("USA")).select("geo_ids", "quarters").distinct()
+                .withColumn("same", F.lit(True)))
+    names = parsed.select("file_name").distinct().withColumn("named", F.lit(True))
+    status = F.when(F.col("same"), "saved").when(F.col("named"), "changed").otherwise("new")
+    return (metros.unionByName(nation).join(contents, ["geo_ids", "quarters"], "left").join(names, "file_name", "left")
+            .select("file_name", "geo_ids", "quarters", status.alias("status")))
+
+
+def prepare_next_requests(cohorts: DataFrame, saved_folder: str) -> DataFrame:
+    """The next requests; new and changed ones are written as JSON files below ``next_extract_requests``."""
+    spark = cohorts.sparkSession
+    requests = materialize(next_requests(cohorts, scan_manifests(spark, saved_folder, skip_prefix=None)))
+    files = requests.filter("status != 'saved'").select(
+        "file_name", request_body(F.col("geo_ids"), F.col("quarters")).alias("value"))
+    write_named_files(files, table_path(spark, "next_extract_requests"))
+    return requests
+
+
 # ---------------------------------------------------------------- jobs
 
 def extract_manifests_job(spark: SparkSession, source_dir: str) -> DataFrame:

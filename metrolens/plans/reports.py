@@ -10,16 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metrolens.functions.columns import area_code, truncate_toward_zero
+from metrolens.functions.columns import area_code, normalize_name, truncate_toward_zero
 from metrolens.operators.timeseries import growth, quarter_index, trend_steps
-from metrolens.plans import labor, metro, regional
+from metrolens.plans import labor, metro, rankings, regional
 from metrolens.plans.workforce import (
-    Inputs, is_all_ages, is_all_education, is_young, national_share_trend, share_history,
+    Inputs, is_all_ages, is_all_education, is_young, latest_complete_period, national_share_trend,
+    share_history, share_index_corrected,
 )
-from metrolens.schemas import CELL
+from metrolens.schemas import CELL, METRO_AREA
 from metrolens.session import materialize, table_path
 from metrolens.sources import labor as labor_source
 from metrolens.sources import regional as regional_source
+from metrolens.sources.rankings import EDITIONS
 from metrolens.sources.sinks import write_and_read
 from metrolens.sources.workforce import latest_by, split_valid
 
@@ -112,6 +114,53 @@ def ranked(indicators: DataFrame, edition: Column) -> DataFrame:
         place.cast("int").alias("rank"))
 
 
+def ranking_key(name: str) -> Column:
+    """City and first state of a metro name, however it is spaced or broken; NULL without a comma."""
+    city = normalize_name(F.regexp_replace(name, ",[^,]*$", ""))
+    state = F.substring(F.ltrim(F.substring_index(name, ",", -1)), 1, 2)
+    return F.when(F.instr(name, ",") > 0, F.concat(city, state))
+
+
+def beside_past_editions(ranking: DataFrame, population: DataFrame, history: DataFrame) -> DataFrame:
+    """The new ranking with each metro's best rank in the past editions, found by any name it had, and its move."""
+    past = [f"rank_{edition}" for edition in sorted(EDITIONS, reverse=True)]
+    metros = (population.filter(F.col("LSAD") == METRO_AREA)
+              .select(F.col("CBSA").alias("CBSACode"), ranking_key("NAME").alias("key")).distinct())
+    named = history.select(F.explode("members").alias("member"), *past).select(ranking_key("member").alias("key"), *past)
+    best = metros.join(named, "key").groupBy("CBSACode").agg(*[F.min(r).cast("int").alias(r) for r in past])
+    last = F.coalesce(*past)
+    return ranking.select("CBSACode", "rank").join(best, "CBSACode", "left").select(
+        "CBSACode", "rank", *past, last.alias("last_rank"), (last - F.col("rank")).alias("moved"))
+
+
+def release_changes(extract: DataFrame, released: Column, sizes: DataFrame, trend: DataFrame) -> DataFrame:
+    """Each metro's corrected young-firm share with and without the deliveries from ``released`` on.
+
+    Both versions of a cell come from one aggregation of the extract, whose
+    result is stored, so that neither side reads the deliveries again.
+    ``changed_cells`` counts cells whose employment differs or that only
+    one side has.
+    """
+    valid, _ = split_valid(extract)
+    delivery = F.struct("loaded_at", "file_name", "emp")
+    cells = materialize(valid.groupBy(*CELL).agg(
+        F.max(delivery).alias("after"), F.max(F.when(F.col("loaded_at") < released, delivery)).alias("before"))
+        .select(*CELL, F.col("after.emp").alias("after"), F.col("before.emp").alias("before"),
+                F.col("before").isNotNull().alias("known")))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        panel = rows.select(*CELL, F.col(name).alias("emp"))
+        return share_index_corrected(panel, latest_complete_period(panel), sizes, trend).select(
+            "CBSACode", F.col("YF_Emp_Share").alias(f"{name}_share"), F.col("zscore").alias(f"{name}_z"))
+
+    same = F.col("known") & F.col("before").eqNullSafe(F.col("after"))
+    changed = cells.groupBy(area_code("geography").alias("CBSACode")).agg(F.count_if(~same).alias("changed_cells"))
+    return (side(cells.filter("known"), "before").join(side(cells, "after"), "CBSACode", "full")
+            .join(changed, "CBSACode", "left")
+            .select("CBSACode", "before_share", "before_z", "after_share", "after_z",
+                    F.round(F.col("after_share") - F.col("before_share"), 6).alias("share_change"), "changed_cells"))
+
+
 def labor_summary(population: DataFrame, sizes: DataFrame, annual: DataFrame,
                   first: int = 2017, last: int = 2022) -> DataFrame:
     """County employment and wages summed to metros, a row for every metro and year.
@@ -174,6 +223,21 @@ def metro_dynamism_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ranking
 
 
+def ranking_with_past_editions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The year's ranking beside the published editions, written as headered CSV."""
+    out = beside_past_editions(metro_dynamism_rank_job(spark, source_dir), Inputs(spark, source_dir).table("cbsa_population"),
+                               rankings.ranking_history_job(spark, source_dir))
+    return write_and_read(out, table_path(spark, "ranking_with_past_editions"), fmt="csv")
+
+
+def index_release_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the deliveries since the start of the newest delivery's month change in the index."""
+    inp = Inputs(spark, source_dir)
+    extract = inp.table("qwi_extract")
+    month = extract.agg(F.date_trunc("month", F.max("loaded_at")).cast("timestamp_ntz")).scalar()
+    return release_changes(extract, month, inp.sizes(), national_share_trend(inp.national()))
+
+
 def metro_labor_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employment, wages, average pay, growth and county coverage per metro and year, 2017 to 2022."""
     inp = Inputs(spark, source_dir)

@@ -110,3 +110,10 @@ EDUCATION_CODES = {
     "Some college or Associate degree": "E3",
     "Bachelor's degree or advanced degree": "E4",
 }
+
+# Names of the labels in the coded panel; the education total and unknown labels have none.
+CODED_FIRM_AGES = {"0-1 Years": "Emp_0_1_years", "2-3 Years": "Emp_2_3_years", "4-5 Years": "Emp_4_5_years",
+                   "All Firm Ages": "Emp_all_years"}
+CODED_EDUCATION = {"Less than high school": "_less_high", "High school or equivalent, no college": "_high_school",
+                   "Some college or Associate degree": "_associate",
+                   "Bachelor's degree or advanced degree": "_bachelors"}

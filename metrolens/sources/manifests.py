@@ -8,10 +8,14 @@ not matter, list order does, and the education total code is spelled both
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from metrolens.sources.tables import file_name
+
 _S = T.StringType()
 _A = T.ArrayType(_S)
 MANIFEST_BODY = T.StructType([
@@ -67,14 +71,32 @@ def parse_manifests(files: DataFrame) -> DataFrame:
 
 
 def scan_manifests(spark: SparkSession, folder: str, folder_name: str = "current",
-                   skip_prefix: str = "USA") -> DataFrame:
+                   skip_prefix: str | None = "USA") -> DataFrame:
     """Read request files of a folder as ``(folder, file_name, saved_at, body)`` rows.
 
     Each file is one pretty-printed JSON document, read whole; the national
     request (files starting with ``skip_prefix``) is skipped.
     """
     files = spark.read.text(folder, wholetext=True).select(
-        F.lit(folder_name).alias("folder"), F.col("_metadata.file_name").alias("file_name"),
+        F.lit(folder_name).alias("folder"), file_name().alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("saved_at"),
         F.col("value").alias("body"))
-    return files.filter(~F.col("file_name").startswith(skip_prefix))
+    return files.filter(~F.col("file_name").startswith(skip_prefix)) if skip_prefix else files
+
+
+#: What every request asks for besides its areas and quarters: employment by firm age and education.
+REQUEST_SETTINGS = {
+    "firm_attributes": {"naics_level": "naics2", "selected_naics": ["00"], "ownership": "op", "fas": "fa",
+                        "firm_age": ["0", "1", "2", "3"], "firm_size": ["0"]},
+    "worker_attributes": {"group": "se", "attr1": ["0"], "attr2": ["E0", "E1", "E2", "E3", "E4"]},
+    "indicators": ["Emp"],
+    "export_labels": True,
+    "worker_xing": "se",
+}
+
+
+def request_body(geo_ids: Column, quarters: Column) -> Column:
+    """The JSON text of a request file for some areas and quarters."""
+    settings = F.from_json(F.lit(json.dumps(REQUEST_SETTINGS)), MANIFEST_BODY)
+    areas = F.struct(geo_ids.alias("geo_ids"))
+    return F.to_json(settings.withField("selected_areas", areas).withField("quarters", quarters), {"pretty": "true"})

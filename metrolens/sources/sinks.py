@@ -10,6 +10,9 @@ ones, instead of every shuffle partition writing a small file per year.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 #: Text comes back as written: outer spaces stay, and quotes inside a value are doubled.
@@ -44,3 +47,30 @@ def write_and_read(df: DataFrame, path: str, fmt: str = "parquet",
     """Write ``df`` and return the written table, cutting the plan's lineage."""
     write_table(df, path, fmt, partition_by)
     return read_written(df.sparkSession, path, df, fmt)
+
+
+def write_named_files(df: DataFrame, folder: str, name: str = "file_name", fmt: str = "text", **options) -> None:
+    """Write one file per value of column ``name``, called by that value, with the other columns.
+
+    Spark writes and commits the files in a staging folder of this call, so
+    a task that runs twice leaves no second copy.  They then move to
+    ``folder``, where they replace files of the same name; others stay.  A
+    name may not hold a slash.  Without rows the folder is made all the same.
+    """
+    spark = df.sparkSession
+    staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    staged = hadoop.Path(staging)
+    system = staged.getFileSystem(conf)
+    replace = spark._sc._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(system.makeQualified(staged).toUri(), conf)
+    try:
+        df.repartition(name).write.partitionBy(name).format(fmt).options(**options).save(staging)
+        for part in system.globStatus(hadoop.Path(staged, f"{name}=*/part-*")):
+            value = unquote(part.getPath().getParent().getName().removeprefix(f"{name}="))
+            if "/" in value:
+                raise ValueError(f"not a file name: {value}")
+            files.rename(part.getPath(), hadoop.Path(hadoop.Path(folder), value), replace)
+    finally:
+        system.delete(staged, True)

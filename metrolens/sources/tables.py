@@ -8,8 +8,8 @@ the Parquet reader and a drifted layout fails at the scan.
 from __future__ import annotations
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +27,34 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def _layouts(spark: SparkSession, path: str, included: Column | None) -> dict[str, list[str]]:
+def file_name() -> Column:
+    """The name of the file that a row comes from."""
+    # Spark gives it as it stands in a URL, where a plus sign is just that.
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def _first_line(spark: SparkSession, path: str, encoding: str) -> str | None:
+    """The first line of one file, of which no more is read than a buffer."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(conf).open(file)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, encoding)
+        return jvm.java.io.BufferedReader(text).readLine()
+    finally:
+        stream.close()
+
+
+def _layouts(spark: SparkSession, path: str, encoding: str, included: Column | None) -> dict[str, list[str]]:
     """The files below ``path`` by their header line; empty files have none."""
-    lines = spark.read.text(path).select("value", F.monotonically_increasing_id().alias("at"), "_metadata")
-    lines = lines.filter("_metadata.file_block_start = 0")
+    listed = spark.read.format("binaryFile").load(path)  # only the listing: no content is asked for
     if included is not None:
-        lines = lines.filter(included)
-    headers = lines.groupBy("_metadata.file_path").agg(F.min_by("value", "at").alias("header"))
-    return {r["header"]: [unquote(f) for f in r["files"]] for r in
-            headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()}
+        listed = listed.filter(included)
+    files = sorted(r["path"] for r in listed.select("path").collect())
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda file: _first_line(spark, file, encoding), files))
+    return {h: [f for f, mine in zip(files, headers) if mine == h] for h in dict.fromkeys(headers) if h is not None}
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8",
@@ -49,7 +68,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str
     """
     wanted = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema]
     scans = []
-    for header, files in _layouts(spark, path, included).items():
+    for header, files in _layouts(spark, path, encoding, included).items():
         names = next(csv.reader([header.removeprefix("\ufeff")]))
         texts = T.StructType([T.StructField(name, T.StringType()) for name in names])
         scans.append(spark.read.schema(texts).option("header", True).option("encoding", encoding)
@@ -80,8 +99,6 @@ def scan_extracts(spark: SparkSession, folder: str, schema: T.StructType = PUBLI
     the result has all columns that the workforce panel is built from.
     """
     rows = scan_csv(spark, folder, schema, included=extract_file_included(F.col("_metadata.file_name")))
-    # Spark gives file names as they stand in a URL, where a plus sign is just that.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return rows.select(name.alias("file_name"),
+    return rows.select(file_name().alias("file_name"),
                        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
                        *schema.names)
