@@ -5,6 +5,11 @@
   longer than half of ``b`` always covers ``b``'s middle character, so it
   contains one of the (at most five) 5-grams of ``b`` that cover it.  The
   join is on (block, 5-gram); the exact test then runs on the candidates.
+* ``fill_from_matches``, ``drop_donors`` and ``run_links`` use the same
+  matches without listing them.  A name matches all names that hold one of
+  its key runs, the shortest that count as shared; so what a match needs to
+  know is gathered per run first, and every name looks its own runs up.
+  Rows grow with the names, also where thousands share an ending.
 * ``connected_groups`` labels each node with the smallest node reachable
   through the edges, by min-label propagation with pointer jumping; each
   round's labels are checkpointed to the shared checkpoint folder so the
@@ -25,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrolens.functions.similarity import levenshtein_ratio, partial_ratio, shares_substring
+from metrolens.functions.similarity import common_run_length, levenshtein_ratio, partial_ratio, shares_substring
 from metrolens.session import materialize
 
 GRAM = 5
@@ -56,39 +61,68 @@ def substring_pairs(names: DataFrame, name: str = "name", block: str = "state")
     return candidates.filter(shares_substring(F.col("a"), F.col("b")))
 
 
-def fill_from_matches(rows: DataFrame, pairs: DataFrame, values: list[str],
-                      name: str = "name") -> DataFrame:
+def _key_runs(rows: DataFrame, name: str, block: str) -> DataFrame:
+    """The rows, once for each run by which others match their name."""
+    text, need = F.col(name), common_run_length(F.col(name))
+    starts = F.sequence(F.lit(1), F.char_length(text) - need + 1)
+    runs = F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, need)))
+    return (rows.filter(F.char_length(text) >= need)
+            .select(F.struct(F.col(block)).alias("block"), F.explode(runs).alias("run"), *rows.columns))
+
+
+def _held_runs(rows: DataFrame, name: str, block: str) -> DataFrame:
+    """The rows, once for each run in their name that is as long as some name's key runs."""
+    text = F.col(name)
+    lengths = [r[0] for r in rows.select(common_run_length(text)).distinct().collect() if r[0] is not None]
+    starts = lambda length: F.filter(F.sequence(F.lit(1), F.char_length(text)), lambda i: i <= F.char_length(text) - length + 1)
+    runs = F.flatten(F.transform(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda length: F.transform(
+        starts(length), lambda i: F.substring(text, i, length))))
+    return rows.filter(F.char_length(text) > 0).select(
+        F.struct(F.col(block)).alias("block"), F.explode(F.array_distinct(runs)).alias("run"), *rows.columns)
+
+
+def fill_from_matches(rows: DataFrame, values: list[str], name: str = "name", block: str = "state") -> DataFrame:
     """Fill each row's missing ``values`` from its matches, one pass over original values.
 
-    For a row ``a`` and a missing value, the donor is the largest matching
-    ``b`` (code-point order) that has the value.  Adds ``filled``.
+    For a row and a missing value, the donor is the largest name (code-point
+    order) in the same block that has the value and shares a long run of
+    itself with the row's name.  Adds ``filled``.
     """
-    donors = pairs.join(rows.withColumnRenamed(name, "b"), "b")
-    best = donors.groupBy(F.col("a").alias(name)).agg(*[
-        F.max_by(F.col(v), F.when(F.col(v).isNotNull(), F.col("b"))).alias(f"_d_{v}") for v in values])
-    joined = rows.join(best, name, "left")
-    filled = F.lit(False)
-    for v in values:
-        filled = filled | (F.col(v).isNull() & F.col(f"_d_{v}").isNotNull())
-    out = joined.select(name, *[F.coalesce(F.col(v), F.col(f"_d_{v}")).alias(v) for v in values],
-                        filled.alias("filled"))
-    return out
-
-
-def donors(rows: DataFrame, pairs: DataFrame, values: list[str], name: str = "name") -> DataFrame:
-    """Names ``b`` that gave some matching ``a`` a value ``a`` lacked."""
-    a = rows.select(F.col(name).alias("a"), *[F.col(v).alias(f"a_{v}") for v in values])
-    b = rows.select(F.col(name).alias("b"), *[F.col(v).alias(f"b_{v}") for v in values])
-    gave = F.lit(False)
-    for v in values:
-        gave = gave | (F.col(f"a_{v}").isNull() & F.col(f"b_{v}").isNotNull())
-    return pairs.join(a, "a").join(b, "b").filter(gave).select(F.col("b").alias(name)).distinct()
-
-
-def drop_donors(filled: DataFrame, rows: DataFrame, pairs: DataFrame, values: list[str],
-                name: str = "name") -> DataFrame:
+    best = [F.max(F.when(F.col(v).isNotNull(), F.struct(F.col(name).alias("donor"), F.col(v).alias("value")))).alias(f"_{v}")
+            for v in values]
+    donors = _key_runs(rows, name, block).groupBy("block", "run").agg(*best)
+    lacking = F.exists(F.array(*[F.col(v).isNull() for v in values]), lambda missing: missing)
+    found = (_held_runs(rows.filter(lacking), name, block).select("block", "run", name).join(donors, ["block", "run"])
+             .groupBy(name).agg(*[F.max(f"_{v}").alias(f"_{v}") for v in values]))
+    filled = F.exists(F.array(*[F.col(v).isNull() & F.col(f"_{v}").isNotNull() for v in values]), lambda gained: gained)
+    return rows.join(found, name, "left").select(
+        name, *[F.coalesce(F.col(v), F.col(f"_{v}.value")).alias(v) for v in values], filled.alias("filled"))
+
+
+def donors(rows: DataFrame, values: list[str], name: str = "name", block: str = "state") -> DataFrame:
+    """Names that have a value which some match of theirs lacks."""
+    lacks = _held_runs(rows, name, block).groupBy("block", "run").agg(
+        *[F.bool_or(F.col(v).isNull()).alias(f"_{v}") for v in values])
+    gave = F.exists(F.array(*[F.col(v).isNotNull() & F.col(f"_{v}") for v in values]), lambda given: given)
+    return _key_runs(rows, name, block).join(lacks, ["block", "run"]).filter(gave).select(name).distinct()
+
+
+def drop_donors(filled: DataFrame, rows: DataFrame, values: list[str], name: str = "name",
+                block: str = "state") -> DataFrame:
     """Rows of ``filled`` whose name donated nothing (donors judged on original values)."""
-    return filled.join(donors(rows, pairs, values, name), name, "left_anti")
+    return filled.join(donors(rows, values, name, block), name, "left_anti")
+
+
+def run_links(rows: DataFrame, name: str = "name", block: str = "state") -> DataFrame:
+    """Links (a, b) that connect the same names as all substring pairs do.
+
+    All names that hold a name's key run are connected with it, so each
+    needs one link only, to the smallest of them.
+    """
+    keys = _key_runs(rows, name, block).select("block", "run").distinct()
+    held = _held_runs(rows, name, block).select("block", "run", F.col(name).alias("a")).join(keys, ["block", "run"], "left_semi")
+    least = held.groupBy("block", "run").agg(F.min("a").alias("b"))
+    return held.join(least, ["block", "run"]).filter("a != b").select("a", "b").distinct()
 
 
 def connected_groups(nodes: DataFrame, edges: DataFrame, node: str = "name",

@@ -41,9 +41,24 @@ def name_pairs(merged: DataFrame) -> DataFrame:
     return linkage.substring_pairs(name_states(merged))
 
 
-def filled_ranks(merged: DataFrame, pairs: DataFrame) -> DataFrame:
+def with_state(merged: DataFrame) -> DataFrame:
+    """Merged names and ranks with the state, within which names are linked."""
+    return merged.select("name", extract_state("name").alias("state"), *RANKS)
+
+
+def filled_ranks(merged: DataFrame) -> DataFrame:
     """Merged names with missing ranks filled from their substring matches."""
-    return linkage.fill_from_matches(merged.select("name", *RANKS), pairs, RANKS)
+    return linkage.fill_from_matches(with_state(merged), RANKS)
+
+
+def unique_metros(merged: DataFrame) -> DataFrame:
+    """Filled names without those that donated a rank."""
+    return linkage.drop_donors(filled_ranks(merged), with_state(merged), RANKS)
+
+
+def name_groups(merged: DataFrame) -> DataFrame:
+    """Each name with the smallest name that substring matches connect it to."""
+    return linkage.connected_groups(merged, linkage.run_links(name_states(merged)))
 
 
 def ranking_history(merged: DataFrame, groups: DataFrame) -> DataFrame:
@@ -128,27 +143,23 @@ def substring_pairs_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fill_from_matches_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ranks filled from matching names in one pass over the original values."""
-    merged = _merged(spark, source_dir)
-    return filled_ranks(merged, name_pairs(merged))
+    return filled_ranks(_merged(spark, source_dir))
 
 
 def drop_donors_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Filled rows without the names that donated a rank."""
-    merged = _merged(spark, source_dir)
-    pairs = name_pairs(merged)
-    return linkage.drop_donors(filled_ranks(merged, pairs), merged, pairs, RANKS)
+    return unique_metros(materialize(_merged(spark, source_dir)))
 
 
 def name_link_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each ranked name with the smallest name of its connected group."""
-    merged = _merged(spark, source_dir)
-    return linkage.connected_groups(merged, name_pairs(merged))
+    return name_groups(materialize(_merged(spark, source_dir)))
 
 
 def ranking_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Linked ranking table, also written as headered CSV (members joined by ``|``)."""
     merged = materialize(_merged(spark, source_dir, with_presence=True))
-    groups = linkage.connected_groups(merged, name_pairs(merged))
+    groups = name_groups(merged)
     history = materialize(ranking_history(merged, groups))
     write_table(history.withColumn("members", F.array_join("members", "|")),
                 table_path(spark, "ranking_history"), fmt="csv")
@@ -178,5 +189,5 @@ def fuzzy_join_editions_job(spark: SparkSession, source_dir: str, threshold: flo
 def ranking_metro_codes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Metro code of each ranked name: exact, by similarity within its state, or from its linked group."""
     merged = materialize(_merged(spark, source_dir))
-    groups = linkage.connected_groups(merged, name_pairs(merged))
+    groups = name_groups(merged)
     return metro_codes(merged, read_table(spark, source_dir, "cbsa_population"), groups=groups)

@@ -167,3 +167,43 @@ def test_panel_filters_reach_the_scan(spark, sf001, capsys):
     workforce.Inputs(spark, sf001).panel().explain("formatted")
     pushed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
     assert pushed and "GreaterThanOrEqual(quarter,1)" in pushed[0] and "In(firmage_label" in pushed[0]
+
+
+def test_runs_link_names_as_all_pairs_do(spark):
+    """Filling, dropping and grouping through shared runs against a comparison of all pairs."""
+    rng = random.Random(11)
+    parts = ["Ash", "Birch", "Cedar", "Lakeside", "Oak", "é", "-"]
+    names = {"".join(rng.choices(parts, k=rng.randint(1, 5))): rng.choice(["XX", "YY", None, ""]) for _ in range(120)}
+    names["".join("abcdefghij"[i % 10] for i in range(80))] = "XX"
+    names["Ash"], names[""] = "XX", "XX"
+    ranks = {n: tuple(rng.choice([None, None, rng.randint(1, 9)]) for _ in "uv") for n in names}
+    rows = spark.createDataFrame([(n, s, *ranks[n]) for n, s in names.items()], "name string, state string, u int, v int")
+
+    def matches(a, b):
+        need = max(5, len(b) // 2 + 1)
+        return a != b and names[a] == names[b] and any(b[i:i + need] in a for i in range(len(b) - need + 1))
+
+    pairs = [(a, b) for a in names for b in names if matches(a, b)]
+    filled = {}
+    for name in names:
+        best = [max((b for a, b in pairs if a == name and ranks[b][v] is not None), default=None) for v in (0, 1)]
+        gained = [ranks[name][v] is None and best[v] is not None for v in (0, 1)]
+        filled[name] = (*[ranks[best[v]][v] if gained[v] else ranks[name][v] for v in (0, 1)], any(gained))
+    given = {b for a, b in pairs if any(ranks[a][v] is None and ranks[b][v] is not None for v in (0, 1))}
+    out = linkage.fill_from_matches(rows, ["u", "v"])
+    assert {r["name"]: tuple(r)[1:] for r in out.collect()} == filled
+    assert {r["name"] for r in linkage.drop_donors(out, rows, ["u", "v"]).collect()} == names.keys() - given
+
+    group = {n: n for n in names}
+    for _ in names:
+        for a, b in pairs:
+            group[a] = group[b] = min(group[a], group[b])
+    found = linkage.connected_groups(rows, linkage.run_links(rows)).collect()
+    assert {r["name"]: r["group_id"] for r in found} == group
+
+
+def test_a_common_ending_gives_links_in_line_with_the_names(spark):
+    rows = spark.range(2000).selectExpr("concat(hex(id * 7919), '-LakesideHarborTown') AS name", "'XX' AS state")
+    links = linkage.run_links(rows)
+    assert links.count() < 5 * 2000  # there are nearly four million pairs
+    assert linkage.connected_groups(rows, links).select("group_id").distinct().count() == 1

@@ -225,10 +225,10 @@ def test_fill_drop_and_history_of_a_renamed_metro(spark):
         "name string, rank_2019 int, rank_2020 int, rank_2021 int, in_2019 boolean, in_2020 boolean, in_2021 boolean")
     pairs = rankings.name_pairs(merged)
     assert pairs.count() == 2
-    filled = rankings.filled_ranks(merged, pairs)
+    filled = rankings.filled_ranks(merged)
     assert {(r["name"], r["rank_2019"], r["rank_2020"], r["filled"]) for r in filled.collect()} == {
         ("RivertonLakesideOak,ZZ", 5, 3, True), ("RivertonLakesideElm,ZZ", 5, 3, True)}
-    assert linkage.drop_donors(filled, merged, pairs, rankings.RANKS).count() == 0
+    assert rankings.unique_metros(merged).count() == 0
     history = rankings.ranking_history(merged, linkage.connected_groups(merged, pairs)).collect()
     assert [(r["name"], r["rank_2019"], r["rank_2020"]) for r in history] == [("RivertonLakesideElm,ZZ", 5, 3)]
 
