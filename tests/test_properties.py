@@ -203,7 +203,7 @@ def test_runs_link_names_as_all_pairs_do(spark):
 
 
 def test_a_common_ending_gives_links_in_line_with_the_names(spark):
-    rows = spark.range(2000).selectExpr("concat(hex(id * 7919), '-LakesideHarborTown') AS name", "'XX' AS state")
+    rows = spark.createDataFrame([(f"{i * 7919:X}-LakesideHarborTown", "XX") for i in range(2000)], "name string, state string")
     links = linkage.run_links(rows)
     assert links.count() < 5 * 2000  # there are nearly four million pairs
     assert linkage.connected_groups(rows, links).select("group_id").distinct().count() == 1
