@@ -53,10 +53,14 @@ def _strength(units: DataFrame, prior: str) -> float:
 def host_reputation(hosts: DataFrame) -> DataFrame:
     """host with the mean and upper bound of its share of good pages.
 
-    ``hosts`` has one row per host: host, n (labelled pages) and good.
+    ``hosts`` has one row per host: host, n (labelled pages) and good.  A
+    number address, or a name without a dot, is a domain of its own; ports
+    don't count.
     """
-    hosts = (hosts.withColumn("suffix", F.regexp_extract("host", rf"(?:^|\.)({SUFFIX})", 1))
-             .withColumn("domain", F.regexp_extract("host", rf"(?:^|\.)([^.]+\.{SUFFIX})", 1)))
+    name = F.regexp_replace("host", ":[0-9]*$", "")
+    part = lambda pattern: F.when(name.rlike(r"^[0-9.]+$"), "").otherwise(F.regexp_extract(name, rf"(?:^|\.)({pattern})", 1))
+    domain = part(rf"[^.]+\.{SUFFIX}")
+    hosts = hosts.withColumn("suffix", part(SUFFIX)).withColumn("domain", F.when(domain == "", name).otherwise(domain))
     total = hosts.agg(F.coalesce(F.sum("good"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
     units = hosts.withColumn("prior", F.lit((total[0] + 1) / (total[1] + 2)))
     for level in ("suffix", "domain"):

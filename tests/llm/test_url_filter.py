@@ -26,3 +26,13 @@ def test_few_outcomes_lean_on_the_domain(spark):
     assert got["new.bad.com"].upper < 0.5 < 0.7 < got["new.good.com"].mean
     assert got["h0.bad.com"].upper < 0.2
     assert got["b.co.uk"].upper > 0.5
+
+
+def test_bare_names_addresses_and_ports(spark):
+    hosts = [("alpha", 200, 2), ("beta", 0, 0), ("10.0.0.1", 200, 2), ("10.9.0.1:80", 0, 0), ("", 0, 0)]
+    hosts += [(f"h{i}.beta", 50, 49) for i in range(20)] + [("shop.com", 200, 2), ("www.shop.com:8080", 0, 0)]
+    got = {r.host: r.mean for r in host_reputation(spark.createDataFrame(hosts, "host string, n long, good long")).collect()}
+    assert len(got) == len(hosts)
+    assert got["alpha"] < 0.1 and got["10.0.0.1"] < 0.1 and got["www.shop.com:8080"] < 0.2
+    assert got["beta"] > 0.5
+    assert got["10.9.0.1:80"] > got["10.0.0.1"]
