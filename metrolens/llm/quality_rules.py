@@ -45,13 +45,17 @@ RULES = (
 )
 
 #: Words of ``w`` that lie in a 3-word window found twice or more.  Each window is one number: its hash above, its
-#: position below, with as many bits as the text needs; sorting brings equal windows together.
+#: position below, with as many bits as the text needs; sorting brings equal windows together.  The windows ``c``
+#: that this leaves are then sorted by their words, since a long text's positions leave the hash few bits.
 REPEATED = let("m", "shiftleft(1L, length(bin(size(w)))) - 1", let("s", """
-    sort_array(transform(sequence(0, size(w) - 3), i -> (xxhash64(w[i], w[i + 1], w[i + 2]) & ~m) | i))""", """
+    sort_array(transform(sequence(0, size(w) - 3), i -> (xxhash64(w[i], w[i + 1], w[i + 2]) & ~m) | i))""", let("c", """
+    sort_array(transform(
+        filter(s, (x, i) -> (x & ~m) = (get(s, i - 1) & ~m) OR (x & ~m) = (get(s, i + 1) & ~m)),
+        x -> struct(struct(w[x & m] AS a, w[(x & m) + 1] AS b, w[(x & m) + 2] AS c) AS words, x & m AS at)))""", """
     aggregate(array_sort(transform(
-        filter(s, (x, i) -> (x & ~m) = (get(s, i - 1) & ~m) OR (x & ~m) = (get(s, i + 1) & ~m)), x -> x & m)),
+        filter(c, (x, i) -> x.words = get(c, i - 1).words OR x.words = get(c, i + 1).words), x -> x.at)),
         struct(0L AS hit, 0L AS upto), (a, x) -> struct(a.hit + x + 3 - greatest(x, a.upto) AS hit, x + 3 AS upto),
-        a -> a.hit)"""))
+        a -> a.hit)""")))
 
 COUNTS = let("t", "coalesce(text, '')", let("w", spaced_words("text"), let("l", """
     filter(split(t, '\\n', -1), x -> x RLIKE '[^\\\\x20\\\\x09-\\\\x0D]')""", f"""

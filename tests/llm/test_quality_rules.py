@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from metrolens.llm.quality_rules import judged, text_counts
 
 
@@ -29,6 +31,12 @@ def test_counts_equal_plain_loops(spark):
     assert Counter(tuple(r)[:6] for r in got) == Counter((i, *plain(t)) for i, t, _ in rows)
 
 
+def test_a_very_long_text_has_no_false_repeats(spark):
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.expr(
+        "array_join(transform(sequence(1, 3000000), i -> CAST(i AS string)), ' ') || ' 7 8 9'").alias("text"))
+    assert text_counts(docs).first().n_repeat_words == 6
+
+
 def test_verdicts_agree_with_labels(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
