@@ -26,7 +26,10 @@ from metrolens.session import checkpoint_root, materialize
 MIN_REVISIT_BYTES = 0
 #: Repeated payloads that fit a broadcast; with more of them, pages are shuffled to find theirs.
 BROADCAST_ROWS = 100_000
-RECORDS_PER_FILE = 5_000
+#: Archives hold this many pages of up to so many bytes, 256 MiB in all; larger pages are dealt by their bytes.
+RECORDS_PER_FILE, LARGE_PAGE_BYTES = 1_024, 1 << 18
+#: Compressed bytes unpacked at once, and after a failure, to save what stands in front of the damage.
+PIECE, SMALL_PIECE = 1 << 14, 1 << 6
 RECORD_ID = "urn:page:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 VERSION, MEMBER, END = b"WARC/1.", b"\x1f\x8b\x08", b"\r\n\r\n"
@@ -69,10 +72,12 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = MIN_REVISIT_B
         .otherwise(""),
         line("Content-Type", F.lit("application/http;msgtype=response")),
         line("Content-Length", F.octet_length("block").cast("string")), F.lit("\r\n"), F.col("block"))
-    (pages.join(repeated, "digest", "left")
-     .withColumn("block", F.when(revisit, http).otherwise(F.concat(http, F.col("html"))))
-     .select(record.alias("value"))
-     .write.option("lineSep", END.decode()).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+    large = F.col("bytes") > LARGE_PAGE_BYTES
+    for part, mode in ((pages.filter(~large), "error"), (pages.filter(large).hint("rebalance"), "append")):
+        (part.join(repeated, "digest", "left")
+         .withColumn("block", F.when(revisit, http).otherwise(F.concat(http, F.col("html"))))
+         .select(record.alias("value"))
+         .write.mode(mode).option("lineSep", END.decode()).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
 
 
 class Record(NamedTuple):
@@ -107,29 +112,42 @@ def _digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _member(data: bytes, at: int) -> list[Record] | None:
-    """The valid records of the compressed member that starts here, placed where it lies."""
-    unpack = zlib.decompressobj(31)
-    try:
-        inner = unpack.decompress(data[at:])
-    except zlib.error:
-        return None
-    if not unpack.eof:
-        return None
-    size = len(data) - at - len(unpack.unused_data)
+def _unpacked(data: memoryview, at: int, piece: int = PIECE) -> tuple[bytes, int]:
+    """What the compressed member at ``at`` holds, as far as it can be read, and how many bytes that took."""
+    unpack, out, end = zlib.decompressobj(31), [], at
+    while end < len(data) and not unpack.eof:
+        try:
+            out.append(unpack.decompress(data[end:end + piece]))
+        except zlib.error:
+            if piece > SMALL_PIECE:
+                return _unpacked(data, at, SMALL_PIECE)
+            break
+        end = min(end + piece, len(data))
+    return b"".join(out), end - at - len(unpack.unused_data)
+
+
+def _member(data: memoryview, at: int) -> list[Record] | None:
+    """The valid records, and the gaps between them, of the compressed member that starts here, placed where it lies."""
+    inner, size = _unpacked(data, at)
     found = list(salvaged(inner))
-    return [r._replace(offset=at, size=size) for r in found] if found and found[0].type != "gap" else None
+    return [r._replace(offset=at, size=size) for r in found] if any(r.type != "gap" for r in found) else None
 
 
 def salvaged(data: bytes) -> Iterator[Record]:
-    """All valid records of an archive, plain or compressed by record, and the gaps between them."""
+    """All valid records of an archive, plain or compressed, and the gaps between them.
+
+    Records are usually compressed one by one.  Where one member holds many,
+    those in front of and behind a damaged one are found too; if the
+    compressed stream itself is damaged, those in front of the damage.
+    """
     at = lost = 0
+    view = memoryview(data)
     while at < len(data):
         found = None
         if data.startswith(VERSION, at):
             found = (record := _plain(data, at)) and [record]
         elif data.startswith(MEMBER, at):
-            found = _member(data, at)
+            found = _member(view, at)
         if found:
             if lost < at:
                 yield Record(lost, at - lost, "gap", {}, b"")
@@ -184,11 +202,16 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
 
 def archived_pages_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Archive all pages in the shared checkpoint folder and list them as read back."""
+    """Archive all pages in the shared checkpoint folder and list them as read back.
+
+    Bytes of the archives that hold no valid record fail the job, since a page would be missing.
+    """
     pages = spark.read.parquet(f"{source_dir}/pages.parquet")
     folder = f"{checkpoint_root(spark)}/warc-{uuid.uuid4()}"
     write_archives(pages, folder)
     page = lambda uri: F.regexp_extract(uri, f"<{RECORD_ID}(.+)>", 1).try_cast(pages.schema["page_id"].dataType)
-    return (read_archives(spark, folder, payloads=False).filter("record_type != 'gap'")
+    gap = F.raise_error(F.concat(F.lit("no record can be read in "), "path", F.lit(" at byte "), F.col("offset").cast("string")))
+    return (read_archives(spark, folder, payloads=False)
+            .withColumn("record_type", F.when(F.col("record_type") == "gap", gap).otherwise(F.col("record_type")))
             .select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                     page("refers_to").alias("refers_to")))

@@ -6,7 +6,11 @@ import base64
 import gzip
 import hashlib
 import random
+import zlib
 
+import pytest
+
+from metrolens.llm import warc
 from metrolens.llm.warc import archived_pages_job, read_archives, salvaged, write_archives
 
 SCHEMA = "page_id long, url string, html string, digest string"
@@ -63,3 +67,56 @@ def test_later_records_survive_damage():
             assert sum({r.offset: r.size for r in found}.values()) == len(data)
         cut = b"".join(parts)[: starts[11] + 20]
         assert [r.type for r in salvaged(cut)][-2:] == ["response", "gap"]
+
+
+def test_one_member_with_many_records_is_read_around_the_damage():
+    # Deliberately corrupted archives, made up for the test.
+    rng = random.Random(7)
+    parts = [record(i).replace(b"payload", rng.randbytes(40).hex().encode()) for i in range(20)]
+    parts = [p if i else p[:-9] + b"?" * 5 + p[-4:] for i, p in enumerate(map(checked, parts))]
+    ids = lambda data: [r.headers.get("warc-record-id") for r in salvaged(data)]
+    packed = gzip.compress(b"".join(parts))
+    assert ids(packed) == [None] + [f"<{i}>" for i in range(1, 20)]
+    cut = ids(packed[: len(packed) // 2])
+    assert cut[-1] is None and cut[1:-1] == [f"<{i}>" for i in range(1, len(cut) - 1)] and len(cut) > 5
+
+
+def checked(data):
+    """The record with the digest and length of its present block."""
+    head, _, block = data[:-4].partition(b"\r\n\r\n")
+    check = base64.b32encode(hashlib.sha1(block).digest())
+    lines = [b"Content-Length: %d" % len(block) if x.startswith(b"Content-Length") else
+             b"WARC-Block-Digest: sha1:" + check if x.startswith(b"WARC-Block") else x for x in head.split(b"\r\n")]
+    return b"\r\n".join(lines) + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_reading_touches_each_compressed_byte_about_once():
+    fed, real = [], zlib.decompressobj
+
+    class Unpacker:
+        def __init__(self, bits):
+            self.inner = real(bits)
+
+        def decompress(self, data):
+            fed.append(len(data))
+            return self.inner.decompress(data)
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+    body = random.Random(8).randbytes(30_000).hex().encode()
+    data = gzip.compress(checked(record(0).replace(b"payload 0", body))) * 200
+    warc.zlib.decompressobj = Unpacker
+    try:
+        assert sum(r.type == "response" for r in salvaged(data)) == 200
+    finally:
+        warc.zlib.decompressobj = real
+    assert sum(fed) < 2 * len(data)
+
+
+def test_an_unreadable_stretch_fails_the_job(spark, tmp_path, monkeypatch):
+    pages = spark.createDataFrame([(1, "http://h/", "text", "x")], SCHEMA)
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    monkeypatch.setattr(warc, "write_archives", lambda pages, folder: pages.select("html").write.text(folder))
+    with pytest.raises(Exception, match="no record can be read"):
+        archived_pages_job(spark, str(tmp_path)).collect()
