@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from metrolens.schemas import LABOR_RESPONSES
 from metrolens.session import progress_path, stream_name, table_path
 from metrolens.sources import labor as src
-from metrolens.streaming.upsert import BATCH, LogUpsert, write_partitions
+from metrolens.streaming.upsert import BATCH, VersionedUpsert, write_partitions
 
 
 class LaborStream:
     def __init__(self, output_dir: str):
         self.output_dir = output_dir
-        self.table = LogUpsert(f"{output_dir}/log", f"{output_dir}/observations", src.OBSERVATION_KEY,
+        self.table = VersionedUpsert(f"{output_dir}/versions", f"{output_dir}/observations", src.OBSERVATION_KEY,
                                ["requested_at", "request_id"], ["period_name", "value"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.sources.workforce import latest_by
 
-BATCH = "batch_id"
+BATCH, SLOT, VERSION = "batch_id", "slot", "version"
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -27,37 +27,61 @@ def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
         return like.limit(0)
 
 
-class LogUpsert:
-    """Keep ``table_path`` equal to the latest row per key over every batch logged so far.
+def one_of(column: str, values: list) -> Column:
+    """Whether the column has one of a few values, null among them; a literal list prunes partitions."""
+    hit = F.coalesce(F.col(column).isin(*[v for v in values if v is not None]), F.lit(False))
+    return hit | F.col(column).isNull() if None in values else hit
+
+
+class VersionedUpsert:
+    """Keep ``table_path`` equal to the latest row per key over every batch so far.
 
     ``keys`` identify a row, ``order`` picks the latest, ``values`` are
-    carried; ``partition`` (part of ``keys``) partitions log and table.
+    carried; ``partition`` (part of ``keys``) partitions the table.
+
+    ``versions_path`` holds the last two versions of every partition, in two
+    slots.  A batch is merged with them and replaces the older one, so its
+    work is bounded by the partitions it touches, however many batches came
+    before, and a write that breaks off leaves the newer version whole.  A
+    replayed batch replaces what it wrote before.
     """
 
-    def __init__(self, log_path: str, table_path: str, keys: list[str], order: list[str],
+    def __init__(self, versions_path: str, table_path: str, keys: list[str], order: list[str],
                  values: list[str], partition: str = "year"):
-        self.log_path, self.table_path = log_path, table_path
+        self.versions_path, self.table_path = versions_path, table_path
         self.keys, self.order, self.values, self.partition = keys, order, values, partition
 
     def columns(self) -> list[str]:
         return [*self.keys, *self.values, *self.order]
 
+    def _second_slot(self, versions: DataFrame, batch_id: int) -> list:
+        """The partitions whose next version belongs in slot 1: that of this batch, else the older or empty one."""
+        newest = {}
+        for value, slot, version, batch in (versions.groupBy(self.partition, SLOT)
+                                            .agg(F.max(VERSION), F.max(BATCH)).collect()):
+            newest.setdefault(value, {})[slot] = -1 if batch == batch_id else version
+        return [value for value, slots in newest.items() if slots.get(1, -1) < slots.get(0, -1)]
+
     def apply(self, rows: DataFrame, batch_id: int) -> list:
-        """Log ``rows`` under ``batch_id`` and rebuild the touched partitions.
+        """Merge ``rows`` into the partitions they touch and publish these.
 
         Returns the distinct partition values the batch touched (a handful of years).
         """
-        spark = rows.sparkSession
-        batch_latest = latest_by(rows, self.keys, self.order, self.values).withColumn(BATCH, F.lit(batch_id))
-        write_partitions(batch_latest, self.log_path, [self.partition, BATCH])
-        # A handful of years: a literal list gives the log scan static partition pruning.
         touched = [r[0] for r in rows.select(self.partition).distinct().collect()]
-        part = F.col(self.partition)
-        in_scope = part.isin(*[v for v in touched if v is not None])
-        if None in touched:
-            in_scope = in_scope | part.isNull()
-        scope = spark.read.schema(batch_latest.schema).parquet(self.log_path).filter(in_scope)
-        current = latest_by(scope, self.keys, self.order, self.values)
+        if not touched:
+            return touched
+        like = rows.select(*self.columns(), F.lit(0).alias(SLOT), F.lit(0).cast("long").alias(VERSION),
+                           F.lit(0).cast("long").alias(BATCH))
+        versions = read_or_empty(rows.sparkSession, self.versions_path, like).filter(one_of(self.partition, touched))
+        second = self._second_slot(versions, batch_id)
+        number = (versions.agg(F.max(VERSION)).first()[0] or 0) + 1
+        merged = latest_by(versions.select(*self.columns()).unionByName(rows.select(*self.columns())),
+                           self.keys, self.order, self.values).select(*self.columns())
+        slot = F.when(one_of(self.partition, second), 1).otherwise(0)
+        write_partitions(merged.withColumns({SLOT: slot, VERSION: F.lit(number).cast("long"), BATCH: F.lit(batch_id).cast("long")}),
+                         self.versions_path, [self.partition, SLOT])
+        written = read_or_empty(rows.sparkSession, self.versions_path, like)
+        current = written.filter(one_of(self.partition, touched) & (F.col(SLOT) == slot))
         write_partitions(current.select(*self.columns()), self.table_path, [self.partition])
         return touched
 

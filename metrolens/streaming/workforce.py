@@ -1,7 +1,7 @@
 """Streaming maintenance of the workforce panel and the metro share history.
 
 Extract deliveries arrive as Parquet files; late, revised and repeated
-deliveries are all settled by the latest-delivery rule, which the log
+deliveries are all settled by the latest-delivery rule, which the
 upsert applies across batches.  Invalid rows go to a quarantine folder per
 batch.  The share job additionally recomputes the shares of the years a
 batch touched from the updated panel.
@@ -18,7 +18,7 @@ from metrolens.session import progress_path, stream_name, table_path
 from metrolens.sources import population as pop_source
 from metrolens.sources.tables import read_table
 from metrolens.sources.workforce import split_valid
-from metrolens.streaming.upsert import BATCH, LogUpsert, read_or_empty, write_partitions
+from metrolens.streaming.upsert import BATCH, VersionedUpsert, read_or_empty, write_partitions
 
 SHARE_COLUMNS = ["CBSACode", "year", "MetroSize", "young_emp", "all_emp", "YF_Emp_Share", "quarters"]
 
@@ -35,7 +35,7 @@ class WorkforceStream:
 
     def __init__(self, output_dir: str, sizes: DataFrame | None = None):
         self.output_dir = output_dir
-        self.panel = LogUpsert(f"{output_dir}/log", f"{output_dir}/panel", CELL,
+        self.panel = VersionedUpsert(f"{output_dir}/versions", f"{output_dir}/panel", CELL,
                                ["loaded_at", "file_name"], ["emp"])
         self.sizes = sizes
 

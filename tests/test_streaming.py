@@ -21,6 +21,7 @@ from metrolens.streaming.labor import LaborStream, response_stream, stream_labor
 from metrolens.streaming.workforce import (
     WorkforceStream, delivery_stream, stream_metro_share_updates_job, stream_workforce_extracts_job,
 )
+from metrolens.streaming.upsert import VersionedUpsert
 from tests.oracle import assert_same_rows
 
 
@@ -105,3 +106,27 @@ def test_first_batch_without_a_usable_row(spark, tiny, tmp_path):
     assert stream_labor_observations_job(spark, str(tmp_path)).count() == 0
     read_table(spark, tiny, "qwi_extract").limit(0).write.parquet(f"{tmp_path}/qwi_extract.parquet")
     assert stream_workforce_extracts_job(spark, str(tmp_path)).count() == 0
+
+
+def test_upsert_keeps_two_versions_and_survives_a_broken_write(spark, tmp_path):
+    """Rows are made up for the test; a broken write is played by taking the newest version away."""
+    schema = "year int, cell string, at int, emp long"
+    versions, table = f"{tmp_path}/versions", f"{tmp_path}/table"
+    upsert = VersionedUpsert(versions, table, ["year", "cell"], ["at"], ["emp"])
+    batches = [[(2020, "a", 5, 1), (None, "n", 1, 1)], [(2020, "b", 1, 2), (2021, "a", 1, 3)], [(2020, "a", 4, 9)],
+               [(2021, "a", 2, 4), (None, "n", 2, 5)], [], [(2020, "c", 1, 6)], [(2020, "b", 3, 7)]]
+    want = {}
+    for number, rows in enumerate(batches):
+        for year, cell, at, emp in rows:
+            want[year, cell] = max(want.get((year, cell), (0, 0)), (at, emp))
+        frame = spark.createDataFrame(rows, schema)
+        upsert.apply(frame, number)
+        if number in (2, 5):
+            newest = spark.read.parquet(versions).filter(f"year = 2020 AND batch_id = {number}").select("slot").distinct().first().slot
+            (tmp_path / f"versions/year=2020/slot={newest}").rename(tmp_path / f"lost-{number}")
+        if number in (2, 3, 5):
+            upsert.apply(frame, number)
+        got = {(r.year, r.cell): (r.at, r.emp) for r in upsert.read(spark, frame).collect()}
+        assert got == want, number
+    assert spark.read.parquet(versions).count() <= 2 * len(want)
+    assert {r.batch_id for r in spark.read.parquet(versions).filter("year = 2020").select("batch_id").distinct().collect()} == {5, 6}
