@@ -55,6 +55,11 @@ RANKING_CELLS = T.StructType([
     T.StructField("cells", T.ArrayType(S)),
 ])
 
+AREA_COUNTIES = T.StructType([
+    T.StructField("county", S), T.StructField("delineation", I), T.StructField("cbsa", S),
+    T.StructField("cbsa_title", S), T.StructField("county_role", S),
+])
+
 TREND_RATE_YEARS = list(range(2017, 2024))
 AREA_TREND_RATES = _struct(("area", S), *[(f"rate_{y}", T.DoubleType()) for y in TREND_RATE_YEARS])
 
@@ -69,6 +74,7 @@ TABLES = {
     "qwi_manifests": MANIFEST_FILES,
     "ranking_cells": RANKING_CELLS,
     "area_trend_rates": AREA_TREND_RATES,
+    "area_counties": AREA_COUNTIES,
 }
 
 # Firm-age labels of the workforce extracts: the all-ages total, then the

@@ -11,7 +11,7 @@ import pandas as pd
 SQL_TABLES = [
     "qwi_extract", "qwi_national", "cbsa_population", "county_list", "labor_responses",
     "regional_responses", "bea_parameter_values", "qwi_manifests", "ranking_cells",
-    "area_trend_rates",
+    "area_trend_rates", "area_counties",
 ]
 
 
