@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
+from metrolens.llm import line_dedup
 from metrolens.llm.line_dedup import MIN_WORDS, without_repeated_lines
 
 SCHEMA = "doc_id long, text string, start int, lines string"
@@ -62,6 +65,23 @@ def test_every_repeated_passage_and_no_other(spark):
     assert cut and {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == want
 
 
+def test_equal_hashes_of_different_texts_cut_nothing(spark, monkeypatch):
+    """All chunks and all windows get the same hash, so that only their texts tell them apart."""
+    pieces = line_dedup._pieces
+    monkeypatch.setattr(line_dedup, "_pieces", lambda docs: pieces(docs).withColumn("hash", F.lit(0).cast("long")))
+    rows = [(k, "\n".join(" ".join(f"{k}x{i}y{j}" for j in range(20)) for i in range(8))) for k in range(4)]
+    docs = spark.createDataFrame([(i, t, 0, None) for i, t in rows], SCHEMA)
+    assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == dict(rows)
+
+
+def test_an_insertion_moves_no_other_chunk_border(spark):
+    lines = [" ".join(f"w{i}x{j}" for j in range(MIN_WORDS)) for i in range(200)]
+    texts = ["\n".join(lines), "\n".join(lines[:100] + ["one more"] + lines[100:])]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    found = line_dedup._pieces(docs).filter("chunk").groupBy("hash").agg(F.count("*").alias("n")).collect()
+    assert len(found) > 20 and sum(r.n == 1 for r in found) <= 4
+
+
 def test_odd_rows(spark):
     words = [f"w{i}" for i in range(MIN_WORDS)]
     short = "\n".join([" ".join(words[:20]), " ".join(words[20:40])])
