@@ -18,6 +18,9 @@ from metrolens.schemas import CELL
 from metrolens.sources.manifests import parse_manifests
 from metrolens.sources.tables import extract_file_included, read_table
 
+#: Deliveries that one task sorts by cell.
+ROWS_PER_TASK = 1_000_000
+
 
 def conflicting_deliveries(extract: DataFrame) -> DataFrame:
     """Cells loaded at the same time with two or more distinct values (NULL counts)."""
@@ -36,11 +39,13 @@ def delivery_revisions(extract: DataFrame) -> DataFrame:
     delivery count once.  A NULL next to a number is a change, two NULLs
     are not.
     """
-    # One shuffle on the cell key serves both the per-delivery dedup and the
-    # window; repeated rows are few, so a map-side combine would save little.
-    deliveries = (extract.repartition(*CELL)
-                  .groupBy(*CELL, "loaded_at", "file_name").agg(F.max("emp").alias("emp")))
-    w = Window.partitionBy(*CELL).orderBy("loaded_at", "file_name")
+    # One shuffle and one sort by cell serve all steps.  Tasks get a bounded
+    # number of rows, so that their memory doesn't grow with the table.
+    tasks = max(int(extract.sparkSession.conf.get("spark.sql.shuffle.partitions")), extract.count() // ROWS_PER_TASK + 1)
+    w = Window.partitionBy(*CELL).orderBy("loaded_at", "file_name", F.col("emp").desc_nulls_last())
+    repeats = F.lag(F.struct("loaded_at", "file_name")).over(w).eqNullSafe(F.struct("loaded_at", "file_name"))
+    deliveries = (extract.select(*CELL, "loaded_at", "file_name", "emp").repartition(tasks, *CELL)
+                  .withColumn("_repeats", repeats).filter(~F.col("_repeats")))
     flagged = deliveries.withColumn("_prev_exists", F.lag(F.lit(True)).over(w)).withColumn(
         "_changed", F.col("_prev_exists") & ~F.lag("emp").over(w).eqNullSafe(F.col("emp")))
     order = F.struct("loaded_at", "file_name")

@@ -429,3 +429,16 @@ def test_asof_prior_skips_same_time_rows_and_null_rates_count_zero(spark):
                          F.struct(F.lit(2021).alias("year"), F.lit(10.0).alias("pct"))).alias("rates"))
     value = rates.select(compound_percent(F.col("start"), F.col("rates"), F.lit(2019), F.lit(2021))).collect()[0][0]
     assert value == pytest.approx(110.0)
+
+
+def test_revision_tasks_grow_in_number_not_in_size(spark, monkeypatch):
+    """Deliveries are made up for the test; one is repeated, once without a value."""
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 10)
+    cells = [(f"{i:07}", 2020, 1, "All Firm Ages", "All Education Categories") for i in range(50)]
+    rows = [(*c, at, "f.csv", emp) for c in cells for at, emp in ((1, 5), (2, None), (2, 7), (3, 7))]
+    extract = spark.createDataFrame(rows, "geography string, year int, quarter int, firmage_label string, "
+                                          "education_label string, loaded_at int, file_name string, emp long")
+    out = quality.delivery_revisions(extract)
+    assert out.rdd.getNumPartitions() > 20
+    assert {(r.deliveries, r.changes, r.first_emp, r.last_emp) for r in out.collect()} == {(3, 1, 5, 7)}
+    assert out.count() == len(cells)
