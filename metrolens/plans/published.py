@@ -18,13 +18,20 @@ from metrolens.sources.sinks import write_and_read
 from metrolens.sources.tables import scan_extracts
 
 
+#: The columns of an extract that the coded panel is made from.
+CODED_FROM = ["file_name", "geography", "year", "quarter", "firmage_label", "education_label", "emp"]
+
+
 def coded_panel(extract: DataFrame, sizes: DataFrame) -> DataFrame:
     """Extract rows of metropolitan areas, with their size class and coded labels.
 
     Exact copies within a file count once; files are not compared with one
     another.  Areas without a size class drop out.
     """
-    rows = extract.drop("loaded_at").distinct()
+    others = [c for c in extract.columns if c not in (*CODED_FROM, "loaded_at")]
+    # A hash stands for the other columns, which would be most of the shuffle. It passes over nulls, so their places go in too.
+    rest = F.xxhash64(*others, *[F.col(c).isNull() for c in others])
+    rows = extract.select(*CODED_FROM, rest.alias("rest")).distinct()
     return with_sizes(rows.withColumn("CBSACode", area_code("geography")), sizes).select(
         "file_name", "geography", "CBSACode", "MetroSize", "year", "quarter",
         recode("firmage_label", CODED_FIRM_AGES).alias("firm_age"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from metrolens.functions.columns import recode
 from metrolens.plans import manifests, published, reports, workforce
-from metrolens.schemas import CODED_EDUCATION
+from metrolens.schemas import CODED_EDUCATION, WORKFORCE_EXTRACT
 from metrolens.sources.manifests import MANIFEST_BODY, scan_manifests
 from metrolens.sources.sinks import write_named_files
 from metrolens.sources.tables import PUBLISHED_EXTRACT, read_table, scan_csv
@@ -92,6 +92,18 @@ def test_import_reads_every_layout_by_name(spark, tmp_path):
         ("QWI_b.csv", "0110000", "10000", "MEDIUM", 2020, "Emp_0_1_years", "_bachelors", 8)]
 
 
+def test_copies_are_found_by_all_columns_without_shuffling_them(spark):
+    """Rows are made up for the test."""
+    row = {"file_name": "a.csv", "geography": "0110000", "year": 2020, "quarter": 1, "emp": 7}
+    rows = [row | {"sep": 5}, row | {"sep": 5}, row | {"hir_a": 5}, row, row | {"sep": 5, "file_name": "b.csv"}]
+    extract = spark.createDataFrame([tuple(r.get(n) for n in WORKFORCE_EXTRACT.names) for r in rows], WORKFORCE_EXTRACT)
+    sizes = spark.createDataFrame([("10000", "SMALL")], "CBSACode string, MetroSize string")
+    panel = published.coded_panel(extract, sizes)
+    assert sorted(r.file_name for r in panel.collect()) == ["a.csv", "a.csv", "a.csv", "b.csv"]
+    grouped = [line for line in panel._jdf.queryExecution().executedPlan().toString().splitlines() if "Aggregate(" in line]
+    assert grouped and not any("geography_label" in line for line in grouped)
+
+
 def test_a_file_without_a_column_fails(spark, tmp_path):
     write_csv(tmp_path / "x.csv", [{"emp": "1"}], ["emp"])
     with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
