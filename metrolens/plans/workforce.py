@@ -102,18 +102,27 @@ def with_sizes(rows: DataFrame, sizes: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- shares
 
-def share_history(panel: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pooled young-firm share per metro and year over every education row and quarter."""
-    sums = panel.groupBy(area_code("geography").alias("CBSACode"), "year").agg(
+def yearly_sums(panel: DataFrame) -> DataFrame:
+    """Young-firm and total employment per area and year over every education row and quarter."""
+    return panel.groupBy(area_code("geography").alias("CBSACode"), "year").agg(
         sum0(emp0(), is_young()).alias("young_emp"),
         sum0(emp0(), is_all_ages()).alias("all_emp"),
         distinct_quarters().alias("quarters"))
+
+
+def pooled_shares(sums: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The young-firm share of each metro's ``yearly_sums``; areas without a size class drop out."""
     share = F.try_divide(F.lit(100.0) * F.col("young_emp"), F.col("all_emp"))
     return (with_sizes(sums, sizes)
             .select("CBSACode", "year", "MetroSize", "young_emp", "all_emp",
                     share.alias("YF_Emp_Share"), "quarters"))
 
 
+def share_history(panel: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Pooled young-firm share per metro and year over every education row and quarter."""
+    return pooled_shares(yearly_sums(panel), sizes)
+
+
 def national_share_trend(national: DataFrame) -> DataFrame:
     """National young-firm share (a fraction) per year, its lag and growth."""
     totals = national.filter(is_all_education())

@@ -20,15 +20,15 @@ from metrolens.streaming.upsert import BATCH, VersionedUpsert, write_partitions
 class LaborStream:
     def __init__(self, output_dir: str):
         self.output_dir = output_dir
-        self.table = VersionedUpsert(f"{output_dir}/versions", f"{output_dir}/observations", src.OBSERVATION_KEY,
-                               ["requested_at", "request_id"], ["period_name", "value"])
+        self.table = VersionedUpsert(f"{output_dir}/observations", src.OBSERVATION_KEY,
+                                     ["requested_at", "request_id"], ["period_name", "value"], buckets=16)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             write_partitions(src.rejected_responses(batch).withColumn(BATCH, F.lit(batch_id)),
                              f"{self.output_dir}/rejects", [BATCH])
-            self.table.apply(src.observation_rows(batch), batch_id)
+            self.table.apply(src.observation_rows(batch))
         finally:
             batch.unpersist()
 

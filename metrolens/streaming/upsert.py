@@ -1,14 +1,16 @@
-"""Replay-safe upsert of micro-batches into a year-partitioned table."""
+"""Replay-safe upsert of micro-batches into a table whose rows stay grouped by key."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.sources.workforce import latest_by
 
-BATCH, SLOT, VERSION = "batch_id", "slot", "version"
+BATCH, MERGED = "batch_id", "merged"
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -27,64 +29,67 @@ def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
         return like.limit(0)
 
 
-def one_of(column: str, values: list) -> Column:
-    """Whether the column has one of a few values, null among them; a literal list prunes partitions."""
-    hit = F.coalesce(F.col(column).isin(*[v for v in values if v is not None]), F.lit(False))
-    return hit | F.col(column).isNull() if None in values else hit
-
-
 class VersionedUpsert:
-    """Keep ``table_path`` equal to the latest row per key over every batch so far.
+    """A table that holds the latest row per key over every batch so far.
 
     ``keys`` identify a row, ``order`` picks the latest, ``values`` are
-    carried; ``partition`` (part of ``keys``) partitions the table.
-
-    ``versions_path`` holds the last two versions of every partition, in two
-    slots.  A batch is merged with them and replaces the older one, so its
-    work is bounded by the partitions it touches, however many batches came
-    before, and a write that breaks off leaves the newer version whole.  A
-    replayed batch replaces what it wrote before.
+    carried.  A batch's rows are added beside the older ones, in buckets by key
+    (or by the keys in ``bucket_by``), and a reader takes the latest of each
+    bucket without a shuffle.  So a batch shuffles and writes its own rows
+    only, however large the table is.  A replayed batch adds rows that change
+    nothing.
+
+    Once more rows were added than the last merge left, they are merged into
+    the other of two slots.  The stored rows thus stay in proportion to the
+    table, and each row is rewritten a few times at most.  ``merges`` notes the
+    merges that ended; one that breaks off is done again.
+
+    A table keeps its number of ``buckets``; each is sorted by one task.
     """
 
-    def __init__(self, versions_path: str, table_path: str, keys: list[str], order: list[str],
-                 values: list[str], partition: str = "year"):
-        self.versions_path, self.table_path = versions_path, table_path
-        self.keys, self.order, self.values, self.partition = keys, order, values, partition
+    def __init__(self, path: str, keys: list[str], order: list[str], values: list[str],
+                 bucket_by: list[str] | None = None, buckets: int = 128):
+        self.path, self.keys, self.order, self.values = path, keys, order, values
+        self.bucket_by, self.buckets = bucket_by or keys, buckets
 
     def columns(self) -> list[str]:
         return [*self.keys, *self.values, *self.order]
 
-    def _second_slot(self, versions: DataFrame, batch_id: int) -> list:
-        """The partitions whose next version belongs in slot 1: that of this batch, else the older or empty one."""
-        newest = {}
-        for value, slot, version, batch in (versions.groupBy(self.partition, SLOT)
-                                            .agg(F.max(VERSION), F.max(BATCH)).collect()):
-            newest.setdefault(value, {})[slot] = -1 if batch == batch_id else version
-        return [value for value, slots in newest.items() if slots.get(1, -1) < slots.get(0, -1)]
-
-    def apply(self, rows: DataFrame, batch_id: int) -> list:
-        """Merge ``rows`` into the partitions they touch and publish these.
-
-        Returns the distinct partition values the batch touched (a handful of years).
-        """
-        touched = [r[0] for r in rows.select(self.partition).distinct().collect()]
-        if not touched:
-            return touched
-        like = rows.select(*self.columns(), F.lit(0).alias(SLOT), F.lit(0).cast("long").alias(VERSION),
-                           F.lit(0).cast("long").alias(BATCH))
-        versions = read_or_empty(rows.sparkSession, self.versions_path, like).filter(one_of(self.partition, touched))
-        second = self._second_slot(versions, batch_id)
-        number = (versions.agg(F.max(VERSION)).first()[0] or 0) + 1
-        merged = latest_by(versions.select(*self.columns()).unionByName(rows.select(*self.columns())),
-                           self.keys, self.order, self.values).select(*self.columns())
-        slot = F.when(one_of(self.partition, second), 1).otherwise(0)
-        write_partitions(merged.withColumns({SLOT: slot, VERSION: F.lit(number).cast("long"), BATCH: F.lit(batch_id).cast("long")}),
-                         self.versions_path, [self.partition, SLOT])
-        written = read_or_empty(rows.sparkSession, self.versions_path, like)
-        current = written.filter(one_of(self.partition, touched) & (F.col(SLOT) == slot))
-        write_partitions(current.select(*self.columns()), self.table_path, [self.partition])
-        return touched
-
-    def read(self, spark, like: DataFrame) -> DataFrame:
+    def _merges(self, spark: SparkSession) -> int:
+        return read_or_empty(spark, f"{self.path}/merges", spark.range(0)).agg(F.max("id")).first()[0] or 0
+
+    def _slot(self, like: DataFrame, merges: int) -> str:
+        """The catalog's name for the slot that the given merge wrote; only tables of the catalog have buckets."""
+        spark, place = like.sparkSession, f"{self.path}/slot={merges % 2}"
+        name = f"upsert_{hashlib.sha1(place.encode()).hexdigest()}"
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.select(*self.columns()).schema)
+        keys, location = ", ".join(f"`{k}`" for k in self.bucket_by), place.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({fields}, {MERGED} boolean) USING parquet "
+                  f"CLUSTERED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION '{location}'")
+        spark.catalog.refreshTable(name)  # another session may have written to it
+        return name
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        return latest_by(rows, self.keys, self.order, self.values).select(*self.columns())
+
+    def apply(self, rows: DataFrame) -> None:
+        """Add the latest row per key of a batch, after a merge if one is due."""
+        spark = rows.sparkSession
+        merges = self._merges(spark)
+        slot = self._slot(rows, merges)
+        merged, added = spark.table(slot).agg(F.count_if(MERGED), F.count_if(~F.col(MERGED))).first()
+        if added > merged:
+            following = self._slot(rows, merges + 1)
+            self.latest(spark.table(slot)).withColumn(MERGED, F.lit(True)).write.insertInto(following, overwrite=True)
+            spark.range(merges + 1, merges + 2, 1, 1).write.mode("append").parquet(f"{self.path}/merges")
+            slot = following
+        batch = self.latest(rows).repartition(self.buckets, *self.bucket_by)  # one file per bucket
+        batch.withColumn(MERGED, F.lit(merged == 0)).write.insertInto(slot)
+
+    def stored(self, spark: SparkSession, like: DataFrame) -> DataFrame:
+        """All stored rows, older ones of a key included; none before any batch has landed."""
+        return spark.table(self._slot(like, self._merges(spark))).select(*self.columns())
+
+    def read(self, spark: SparkSession, like: DataFrame) -> DataFrame:
         """The table, or an empty one shaped like ``like`` before any batch has landed."""
-        return read_or_empty(spark, self.table_path, like.select(*self.columns()))
+        return self.latest(self.stored(spark, like))

@@ -108,11 +108,15 @@ def test_first_batch_without_a_usable_row(spark, tiny, tmp_path):
     assert stream_workforce_extracts_job(spark, str(tmp_path)).count() == 0
 
 
+def written(folder) -> set:
+    return set(folder.rglob("part-*.parquet"))
+
+
 def test_upsert_keeps_two_versions_and_survives_a_broken_write(spark, tmp_path):
-    """Rows are made up for the test; a broken write is played by taking the newest version away."""
+    """Rows are made up for the test; a broken write is played by taking half of its files and its note away."""
     schema = "year int, cell string, at int, emp long"
-    versions, table = f"{tmp_path}/versions", f"{tmp_path}/table"
-    upsert = VersionedUpsert(versions, table, ["year", "cell"], ["at"], ["emp"])
+    table = tmp_path / "table"
+    upsert = VersionedUpsert(str(table), ["year", "cell"], ["at"], ["emp"], buckets=4)
     batches = [[(2020, "a", 5, 1), (None, "n", 1, 1)], [(2020, "b", 1, 2), (2021, "a", 1, 3)], [(2020, "a", 4, 9)],
                [(2021, "a", 2, 4), (None, "n", 2, 5)], [], [(2020, "c", 1, 6)], [(2020, "b", 3, 7)]]
     want = {}
@@ -120,13 +124,29 @@ def test_upsert_keeps_two_versions_and_survives_a_broken_write(spark, tmp_path):
         for year, cell, at, emp in rows:
             want[year, cell] = max(want.get((year, cell), (0, 0)), (at, emp))
         frame = spark.createDataFrame(rows, schema)
-        upsert.apply(frame, number)
-        if number in (2, 5):
-            newest = spark.read.parquet(versions).filter(f"year = 2020 AND batch_id = {number}").select("slot").distinct().first().slot
-            (tmp_path / f"versions/year=2020/slot={newest}").rename(tmp_path / f"lost-{number}")
+        before = written(table)
+        upsert.apply(frame)
         if number in (2, 3, 5):
-            upsert.apply(frame, number)
+            new = sorted(written(table) - before)
+            notes = [f for f in new if f.parent.name == "merges"]
+            for file in {*notes, *new[::2]}:
+                file.rename(tmp_path / f"lost-{number}-{file.name}")
+            upsert.apply(frame)
+            upsert.apply(frame)
         got = {(r.year, r.cell): (r.at, r.emp) for r in upsert.read(spark, frame).collect()}
         assert got == want, number
-    assert spark.read.parquet(versions).count() <= 2 * len(want)
-    assert {r.batch_id for r in spark.read.parquet(versions).filter("year = 2020").select("batch_id").distinct().collect()} == {5, 6}
+        assert upsert.stored(spark, frame).count() <= 2 * len(want) + len(rows)
+    assert {f.parent.name for f in written(table)} == {"merges", "slot=0", "slot=1"}
+
+
+def test_a_batch_shuffles_and_writes_its_own_rows_only(spark, tmp_path):
+    """Rows are made up for the test."""
+    upsert = VersionedUpsert(str(tmp_path), ["year", "cell"], ["at"], ["emp"], buckets=4)
+    frame = lambda cells, at: cells.selectExpr("2020 AS year", "string(id) AS cell", f"{at} AS at", "id AS emp")
+    upsert.apply(frame(spark.range(1000), 1))
+    before = written(tmp_path)
+    upsert.apply(frame(spark.range(3), 2))
+    assert spark.read.parquet(*map(str, written(tmp_path) - before)).count() == 3
+    current = upsert.read(spark, frame(spark.range(0), 0))
+    assert {r["at"]: r["count"] for r in current.groupBy("at").count().collect()} == {1: 997, 2: 3}
+    assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
