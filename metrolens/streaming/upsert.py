@@ -61,7 +61,7 @@ class VersionedUpsert:
     def _slot(self, like: DataFrame, merges: int) -> str:
         """The catalog's name for the slot that the given merge wrote; only tables of the catalog have buckets."""
         spark, place = like.sparkSession, f"{self.path}/slot={merges % 2}"
-        name = f"upsert_{hashlib.sha1(place.encode()).hexdigest()}"
+        name = f"spark_catalog.default.upsert_{hashlib.sha1(place.encode()).hexdigest()}"
         fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.select(*self.columns()).schema)
         keys, location = ", ".join(f"`{k}`" for k in self.bucket_by), place.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({fields}, {MERGED} boolean) USING parquet "

@@ -8,11 +8,13 @@ checkpoint.
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from metrolens.plans.workforce import share_history
+from metrolens.schemas import CELL, WORKFORCE_EXTRACT
 from metrolens.sources import labor as labor_src
 from metrolens.sources import population as pop_source
 from metrolens.sources.tables import read_table
@@ -150,3 +152,26 @@ def test_a_batch_shuffles_and_writes_its_own_rows_only(spark, tmp_path):
     current = upsert.read(spark, frame(spark.range(0), 0))
     assert {r["at"]: r["count"] for r in current.groupBy("at").count().collect()} == {1: 997, 2: 3}
     assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_late_file_adds_only_its_cells_to_the_panel(spark, tmp_path):
+    """Rows are made up for the test."""
+    def land(name: str, areas: range, day: int) -> None:
+        rows = [(f"01{10000 + a}", 2020, q, "All Firm Ages", "All Education Categories", a, "QWI_a.csv", datetime(2024, 1, day))
+                for a in areas for q in range(1, 5)]
+        known = spark.createDataFrame(rows, [*CELL, "emp", "file_name", "loaded_at"])
+        known.select(*[(F.col(f.name) if f.name in known.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in WORKFORCE_EXTRACT]).coalesce(1).write.parquet(f"{tmp_path}/in/{name}.parquet")
+
+    sizes = spark.createDataFrame([(str(10000 + a), "SMALL") for a in range(50)], "CBSACode string, MetroSize string")
+    job = WorkforceStream(f"{tmp_path}/out", sizes)
+    run = lambda: job.run(delivery_stream(spark, f"{tmp_path}/in", glob="*.parquet"), f"{tmp_path}/progress")
+    land("first", range(50), 1)
+    run()
+    before = written(tmp_path / "out/panel")
+    land("late", range(2), 2)
+    run()
+    assert spark.read.parquet(*map(str, written(tmp_path / "out/panel") - before)).count() == 8
+    assert sorted(map(tuple, job.read_panel(spark).groupBy(F.dayofmonth("loaded_at")).count().collect())) == [(1, 192), (2, 8)]
+    assert {(r.CBSACode, r.all_emp, r.quarters) for r in job.read_shares(spark).collect()} == {
+        (str(10000 + a), 4 * a, 4) for a in range(50)}
